@@ -33,7 +33,8 @@ def has_csv_name(name: str) -> Column:
 
 def is_blank(line: Column) -> Column:
     """True for a line of nothing but spaces, tabs and carriage returns."""
-    return F.ltrim(line, F.lit(WHITESPACE)) == ""
+    # Whitespace sorts before every visible character, so most lines are settled without a trim.
+    return (line < "!") & (F.ltrim(line, F.lit(WHITESPACE)) == "")
 
 
 def field_count(line: Column, delimiter: str) -> Column:
@@ -65,11 +66,16 @@ def is_integer_text(field: Column) -> Column:
     return field.rlike(rf"\A[{PADDING}]*+{_INTEGER}[{PADDING}]*+\z")
 
 
-def is_well_formed(line: Column, schema: SampleSchema) -> Column:
-    """True if a line has the schema's width and only numeric or missing fields.
+def is_plain(line: Column, delimiter: str) -> Column:
+    """True if a line has only whitespace and the characters of numbers between its delimiters.
 
-    One match per line costs far less than one per field, and nearly every line passes.
+    Over these a cast accepts exactly the numbers, and the test costs a tenth of `is_well_formed`.
     """
+    return line.rlike(rf"\A[0123456789.eE+\-{WHITESPACE}{re.escape(delimiter)}]*+\z")
+
+
+def is_well_formed(line: Column, schema: SampleSchema) -> Column:
+    """True if a line has the schema's width and only numeric or missing fields."""
     padding = f"[{PADDING.replace(schema.delimiter, '')}]*+"
     field = f"{padding}(?:{_NUMBER}|{_NAN})?+{padding}"
     others = len(schema.columns) - 1

@@ -13,7 +13,7 @@ from gradewood.sources.tables import Tables, write_tables
 def write_predictions(
     predictions: DataFrame, label: str, output: str, by: Sequence[str] = (), **others: DataFrame
 ) -> Tables:
-    """Write `predictions` and any other tables, then `metrics` taken from the stored predictions."""
+    """Write `predictions` and any other tables, then the `metrics` of what was stored."""
     spark = predictions.sparkSession
     tables = write_tables(spark, output, predictions=predictions, **others)
     metrics = score_summary(tables["predictions"], label, by)

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewood.forest import Forest
+from gradewood.functions.values import quoted
+from gradewood.jobs.inputs import Source, parse_source
+from gradewood.operators import parsing
 from gradewood.operators.features import unusable_rows, usable_rows
 from gradewood.operators.scoring import predict, predict_with_scores
 from gradewood.session import run_together, spread
-from gradewood.sources.delimited import write_delimited
+from gradewood.sources.delimited import FILE_LINE_KEY, write_delimited
 from gradewood.sources.model_store import load_forest
+from gradewood.sources.scratch import Scratch
 from gradewood.sources.tables import Table, Tables, write_tables
 
 
@@ -32,15 +36,35 @@ def export_scored(rows: DataFrame, model: str, output: str) -> Tables:
 
     A rerun replaces the export. The rows that lack a feature go to `quarantine`.
     """
-    spark = rows.sparkSession
-    forest = load_forest(spark, model)
+    forest = load_forest(rows.sparkSession, model)
     features_only = forest.schema.without_label()
-    scored = predict(usable_rows(spread(rows), features_only), forest)
+    complete = usable_rows(spread(rows), features_only)
+    return _deliver(complete, unusable_rows(rows, features_only), forest, output)
+
+
+def score_files(
+    spark: SparkSession, source: Source, model: str, output: str, *, labelled: bool = True
+) -> Tables:
+    """Deliver the valid lines of `.csv` files with their `prediction`, like `export_scored`.
+
+    Files that are not `labelled` hold only the features.
+    """
+    forest = load_forest(spark, model)
+    schema = forest.schema if labelled else forest.schema.without_label()
+    with Scratch(spark) as scratch:
+        parsed = parse_source(scratch, source, schema, csv_only=True)
+        columns = map(quoted, (*FILE_LINE_KEY, *schema.columns))
+        samples = parsing.valid_samples(parsed, schema).select(*columns)
+        return _deliver(samples, parsing.rejected_lines(parsed, schema), forest, output)
+
+
+def _deliver(samples: DataFrame, rejected: DataFrame, forest: Forest, output: str) -> Tables:
+    spark, scored = samples.sparkSession, predict(samples, forest)
     export, tables = run_together(
         spark,
         [
             partial(write_delimited, scored, f"{output}/export", forest.schema.delimiter),
-            partial(write_tables, spark, output, quarantine=unusable_rows(rows, features_only)),
+            partial(write_tables, spark, output, quarantine=rejected),
         ],
     )
     return tables | {"export": export}

@@ -114,7 +114,8 @@ def retrain_on_pool(
             ],
         )
         pool = stored.unionByName(uploaded, allowMissingColumns=True)
-        with TrainingSet(parsing.valid_samples(pool, schema), POOL_KEY, schema, seed=seed) as fitted:
+        samples = parsing.valid_samples(pool, schema)
+        with TrainingSet(samples, POOL_KEY, schema, seed=seed) as fitted:
             forest = fitted.fit(params)
         ModelStore(spark, model).publish(forest, seed=seed, n_fitted=fitted.n_fitted)
 

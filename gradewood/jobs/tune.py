@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import product
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame
 
@@ -22,10 +22,10 @@ from gradewood.schema import WINE, SampleSchema
 from gradewood.session import literal_frame, run_together, spread
 from gradewood.sources.model_store import ModelStore
 
-DEFAULT_GRID = tuple(
-    ForestParams(num_trees, max_depth, impurity)
-    for num_trees, max_depth, impurity in product((20, 30), (5, 6), ("gini", "entropy"))
-)
+GRID_TREES = (20, 30)
+GRID_DEPTHS = (5, 6)
+GRID_IMPURITIES = ("gini", "entropy")
+DEFAULT_GRID = tuple(starmap(ForestParams, product(GRID_TREES, GRID_DEPTHS, GRID_IMPURITIES)))
 DEFAULT_DEPTHS = (2, 4, 6, 8, 10)
 
 _LEADERBOARD = (

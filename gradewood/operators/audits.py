@@ -102,7 +102,7 @@ def column_types(lines: DataFrame, key: str, schema: SampleSchema = WINE) -> Dat
         count_lines(shapes, [key, "_shape"])
         .groupBy(key)
         .agg(F.sum("n_lines").alias("n_rows"), F.expr(f"array({summaries}) AS summaries"))
-        .select(key, "n_rows", F.posexplode("summaries").alias("column_no", "summary"))
+        .select(key, "n_rows", F.posexplode_outer("summaries").alias("column_no", "summary"))
         .select(
             key,
             F.get(F.lit(list(schema.columns)), "column_no").alias("column_name"),

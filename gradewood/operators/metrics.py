@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gradewood.forest import Forest
 from gradewood.functions.values import quoted
+from gradewood.functions.voting import TIE_TOLERANCE
 from gradewood.operators import scoring
 
 
@@ -81,6 +82,25 @@ def grade_scores(scored: DataFrame, label: str) -> DataFrame:
     return pooled.select(F.inline("grades"), "micro_f1")
 
 
+def confidence_curve(samples: DataFrame, forest: Forest, bands: int = 10) -> DataFrame:
+    """Accuracy per equal `band` of the winning grade's probability, from band 0.
+
+    It shows from which probability on a prediction can stand without a second opinion.
+    """
+    # The vote's own tolerance keeps a probability on the edge of a band from falling either way.
+    band = F.least(F.floor(F.col("probability") * bands + TIE_TOLERANCE), F.lit(bands - 1))
+    return (
+        scoring.predict_with_scores(samples, forest)
+        .groupBy(band.cast("int").alias("band"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(is_correct(forest.schema.label)).alias("n_correct"),
+            F.avg("probability").alias("mean_probability"),
+        )
+        .withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))
+    )
+
+
 def compare_predictions(
     samples: DataFrame, label: str, predictions: Column, n_candidates: int
 ) -> DataFrame:

@@ -14,6 +14,8 @@ A line is *parsable* without the first two faults, and *valid* without any.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,33 +50,40 @@ def is_parsable() -> Column:
 def parse_text(lines: DataFrame, schema: SampleSchema = WINE) -> DataFrame:
     """Add the schema's columns, as doubles, and `fault` to every row, without a shuffle."""
     text = F.col("line_text")
-    # On a well-formed line quotes can only be padding, and the cast skips the whitespace.
+    castable = fields.is_plain(text, schema.delimiter) | fields.is_well_formed(text, schema)
+    # On such a line a quote can only be padding, and the cast skips the whitespace.
     unquoted = fields.split_fields(F.replace(text, F.lit(fields.QUOTE)), schema.delimiter)
-    split = lines.withColumn("_fields", F.when(fields.is_well_formed(text, schema), unquoted))
-    typed = split.selectExpr(
-        "*",
-        *(
-            f"nanvl(try_cast(_fields[{position}] AS double), NULL) AS {quoted(name)}"
-            for position, name in enumerate(schema.columns)
-        ),
+    typed = lines.withColumn("_fields", F.when(castable, unquoted)).selectExpr(
+        "*", *(f"{_number_at(i)} AS {quoted(name)}" for i, name in enumerate(schema.columns))
     )
     # A filter is never pushed below a generator. Without one, a filter on `fault` would be
     # rewritten in terms of `line_text` and split each line again for every column it mentions.
     return typed.withColumn("fault", F.explode(F.array(_fault(schema)))).drop("_fields")
 
 
+def _number_at(position: int) -> str:
+    # A failed cast costs an exception, which a column that is always empty must not pay.
+    field = f"get(_fields, {position})"
+    return rf"nanvl(try_cast(if({field} IN ('', '\r'), NULL, {field}) AS double), NULL)"
+
+
 def _fault(schema: SampleSchema) -> Column:
-    wrong_width = fields.field_count(F.col("line_text"), schema.delimiter) != len(schema.columns)
-    overflows = " OR ".join(f"abs({quoted(name)}) = double('inf')" for name in schema.columns)
-    lacks_feature = " OR ".join(f"isnull({quoted(name)})" for name in schema.features)
+    text = F.col("line_text")
+    width = F.coalesce(F.array_size("_fields"), fields.field_count(text, schema.delimiter))
+    overflows = _any(schema.columns, "abs({}) = double('inf')")
+    garbled = _any(schema.columns, "isnull({})") & ~fields.is_well_formed(text, schema)
     fault = (
-        F.when(F.isnull("_fields"), F.when(wrong_width, WRONG_WIDTH).otherwise(BAD_NUMBER))
-        .when(F.expr(overflows), BAD_NUMBER)
-        .when(F.expr(lacks_feature), MISSING_FEATURE)
+        F.when(width != len(schema.columns), WRONG_WIDTH)
+        .when(garbled | overflows, BAD_NUMBER)
+        .when(_any(schema.features, "isnull({})"), MISSING_FEATURE)
     )
     return fault if schema.label is None else fault.when(~is_grade(schema.label), BAD_GRADE)
 
 
+def _any(columns: Sequence[str], condition: str) -> Column:
+    return F.expr(" OR ".join(condition.format(quoted(name)) for name in columns))
+
+
 def parse_lines(lines: DataFrame, schema: SampleSchema = WINE) -> DataFrame:
     """Parse the data lines of a lines frame."""
     return parse_text(spread(lines).where(is_data_line()), schema)

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradewood.functions.values import finite_or_null, quoted
+from gradewood.functions.values import finite_or_null
 from gradewood.operators.joins import join_lines
 from gradewood.session import literal_frame
 from gradewood.sources.scratch import materialize
@@ -49,7 +49,7 @@ def exact_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (
         values = values.union(rows.sparkSession.range(1, numPartitions=1).select(nothing))
     series = [*by, "_column_no"]
     counts = materialize(
-        values.select(*by, F.posexplode("_values").alias("_column_no", "_value"))
+        values.select(*by, F.posexplode_outer("_values").alias("_column_no", "_value"))
         .groupBy(*series, "_value")
         .agg(F.count("_value").alias("_weight"))
     )
@@ -147,7 +147,7 @@ def _summarise(rows: DataFrame, columns: Sequence[str], extra: str) -> DataFrame
     )
     return (
         values.agg(F.expr(f"array({summaries}) AS summaries"))
-        .select(F.posexplode("summaries").alias("_column_no", "summary"))
+        .select(F.posexplode_outer("summaries").alias("_column_no", "summary"))
         .select("_column_no", "summary.*")
     )
 
@@ -210,7 +210,7 @@ def _profile_small_files(samples: DataFrame, columns: Sequence[str], key: str) -
         samples.repartition(key)
         .groupBy(key)
         .agg(lists.alias("_lists"))
-        .select(key, F.posexplode("_lists").alias("_column_no", "_sorted"))
+        .select(key, F.posexplode_outer("_lists").alias("_column_no", "_sorted"))
         .selectExpr(
             "*",
             "bigint(size(_sorted)) AS n_values",
@@ -254,10 +254,39 @@ def _finish(
 
 
 def with_mean_shift(profiles: DataFrame, group: str, baseline: str) -> DataFrame:
-    """Add `mean_shift` to the profiles of a few groups: the gap to the baseline's mean, in its std."""
+    """Add `mean_shift` to a few groups' profiles: the gap to the baseline's mean, in its std."""
     same_column = Window.partitionBy("column_name")
     mean, std = (
         F.max(F.when(F.col(group) == baseline, F.col(name))).over(same_column)
         for name in ("mean", "std")
     )
     return profiles.withColumn("mean_shift", F.try_divide(F.col("mean") - mean, std))
+
+
+def largest_mean_shift(
+    rows: DataFrame, baseline: DataFrame, columns: Sequence[str], key: str
+) -> DataFrame:
+    """Per group: the column whose mean lies most baseline standard deviations from the baseline's.
+
+    The leftmost wins a tie. A column that does not vary in the baseline is never named.
+    """
+    moments = {row.column_name: row for row in moment_profile(baseline, columns).collect()}
+    shifts = (
+        F.try_divide(
+            F.avg(finite_or_null(name)) - F.lit(moments[name].mean).cast("double"),
+            F.lit(moments[name].std).cast("double"),
+        )
+        for name in columns
+    )
+    sizes = F.transform("_shifts", lambda shift: F.abs(shift))
+    position = F.array_position(sizes, F.array_max(sizes)).cast("int") - 1
+    return (
+        rows.groupBy(key)
+        .agg(F.count("*").alias("n_rows"), F.array(*shifts).alias("_shifts"))
+        .select(
+            key,
+            "n_rows",
+            F.get(F.lit(list(columns)), position).alias("column_name"),
+            F.get("_shifts", position).alias("mean_shift"),
+        )
+    )

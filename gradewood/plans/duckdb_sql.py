@@ -59,7 +59,7 @@ def parsed(lines: str, condition: str = "true") -> str:
 
 
 def walked(rows: str, model_id: str = CURRENT_MODEL) -> str:
-    """A WITH clause: `samples` numbers the rows; `walk` has every node that a complete one meets."""
+    """A WITH clause: `samples` numbers the rows; `shares` covers each node that they meet."""
     return f"""
         WITH RECURSIVE samples AS MATERIALIZED (
             SELECT *, row_number() OVER () AS row_id, {model_id} AS voter FROM {rows}

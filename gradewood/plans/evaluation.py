@@ -81,10 +81,28 @@ FROM counts
 """
 
 
+def accuracy_by_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation accuracy per tenth of the winning probability: when to trust the forest."""
+    samples = _validation_samples(spark, data_dir)
+    return metrics.confidence_curve(samples, load_forest(spark, data_dir))
+
+
+CONFIDENCE_CURVE_SQL = f"""
+SELECT least(floor(probability * 10 + 1e-9), 9)::INT AS band, count(*) AS n_rows,
+    count(*) FILTER (prediction = quality) AS n_correct, avg(probability) AS mean_probability,
+    n_correct / n_rows AS accuracy
+FROM (
+    SELECT *, totals[prediction + 1] / round(list_sum(totals)) AS probability
+    FROM {sql.scored(sql.USABLE_VALIDATION)}
+) GROUP BY band
+"""
+
+
 def select_best_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all stored forests in one pass over the validation rows; the older wins a tie."""
     registry = ModelRegistry(spark, data_dir)
-    return metrics.rank_forests(_validation_samples(spark, data_dir), registry.load(registry.history))
+    forests = registry.load(registry.history)
+    return metrics.rank_forests(_validation_samples(spark, data_dir), forests)
 
 
 _SAMPLES_PER_MODEL = f"""(
@@ -116,7 +134,10 @@ _NODE_DEPTHS = """(
         SELECT *, 0 AS depth FROM forest_nodes WHERE node_no = 0
         UNION ALL
         SELECT n.*, depth + 1
-        FROM (SELECT model_id, tree_no, unnest([left_child, right_child]) node_no, depth FROM levels)
+        FROM (
+            SELECT model_id, tree_no, unnest([left_child, right_child]) AS node_no, depth
+            FROM levels
+        )
         JOIN forest_nodes n USING (model_id, tree_no, node_no)
     ) FROM levels
 )"""
@@ -132,7 +153,9 @@ FROM stages LEFT JOIN (FROM winners JOIN samples USING (row_id)) USING (stage) G
 """
 TREE_COUNT_CURVE_SQL = f"""
 {sql.walked(sql.USABLE_VALIDATION)},
-stages AS (SELECT DISTINCT tree_no + 1 stage FROM forest_nodes WHERE model_id = {sql.CURRENT_MODEL}),
+stages AS (
+    SELECT DISTINCT tree_no + 1 AS stage FROM forest_nodes WHERE model_id = {sql.CURRENT_MODEL}
+),
 totals AS (
     SELECT row_id, grade, tree_no + 1 AS stage,
         sum(share) OVER (PARTITION BY row_id, grade ORDER BY tree_no) AS total
@@ -152,7 +175,7 @@ totals AS (
 def copy_and_describe_models(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Publish each registered forest at `<output>/<model_id>` and describe what loads from there."""
+    """Publish each registered forest at `<output>/<model_id>` and describe the loaded copy."""
     output = output or temporary_location(spark)
     registry = ModelRegistry(spark, data_dir)
 

@@ -67,3 +67,15 @@ SCORED_ARCHIVE_SQL = f"""
 SELECT {sql.FEATURES}, quality, prediction
 FROM {sql.scored("archive_samples")} WHERE {sql.IS_COMPLETE}
 """
+
+
+def score_test_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Deliver each valid line of the `.csv` test files with its prediction, as semicolon files."""
+    lines = read_table(spark, data_dir, "test_lines")
+    return score.score_files(spark, lines, data_dir, output or temporary_location(spark))["export"]
+
+
+SCORED_TEST_LINES_SQL = f"""
+SELECT object_key, line_no, {sql.FEATURES}, quality::INT AS quality, prediction
+FROM {sql.scored(sql.parsed("test_lines", "fault IS NULL AND ends_with(object_key, '.csv')"))}
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,10 +72,8 @@ FROM {sql.profiled(sql.parsed(sql.ACCEPTED_LINES, sql.IS_PARSABLE), WINE.columns
 
 
 def compare_dataset_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training, validation and test files side by side, with each mean's shift from training."""
-    parsed = _stack(
-        {name: parsing.parse_lines(read_table(spark, data_dir, f"{name}_lines")) for name in DATASETS}
-    )
+    """The training, validation and test files side by side, with their shifts from training."""
+    parsed = parsing.parse_lines(_read_datasets(spark, data_dir, DATASETS, "lines"))
     # A row without values changes no statistic, but gives an empty dataset its rows too.
     placeholders = literal_frame(spark, [(name,) for name in DATASETS], "dataset string")
     samples = parsing.parsable_samples(parsed).unionByName(placeholders, allowMissingColumns=True)
@@ -95,6 +93,28 @@ FROM profiles p JOIN profiles t ON t.column_name = p.column_name AND t.dataset =
 """
 
 
+def upload_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per accepted upload, the feature whose mean over its valid lines strays most from training.
+
+    A wrong unit or two swapped columns parse without a fault; this is where they show.
+    """
+    uploaded = parsing.valid_samples(uploads.parse_accepted(*read_uploads(spark, data_dir)))
+    trained = parsing.parse_lines(read_table(spark, data_dir, "training_lines"))
+    baseline = parsing.valid_samples(trained)
+    return profiling.largest_mean_shift(uploaded, baseline, WINE.features, uploads.UPLOAD_ID)
+
+
+UPLOAD_DRIFT_SQL = f"""
+SELECT DISTINCT ON (upload_id) upload_id, u.n_values AS n_rows,
+    if(t.std > 0, column_name, NULL) AS column_name, (u.mean - t.mean) / nullif(t.std, 0) mean_shift
+FROM {sql.profiled(sql.parsed(sql.ACCEPTED_LINES, "fault IS NULL"), WINE.features, "upload_id")} u
+JOIN {sql.profiled(sql.parsed("training_lines", "fault IS NULL"), WINE.features)} t
+    USING (column_name)
+ORDER BY upload_id, abs(mean_shift) DESC NULLS LAST,
+    list_position({sql.COLUMN_NAMES}, t.column_name)
+"""
+
+
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's row count, and each column's type and its present and missing values."""
     return audits.completeness(read_table(spark, data_dir, "archive_samples"))
@@ -113,9 +133,7 @@ COMPLETENESS_SQL = " UNION ALL ".join(
 
 def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class sizes, labels that cannot be classes, and the majority share that a model must beat."""
-    samples = _stack(
-        {name: read_table(spark, data_dir, f"{name}_samples") for name in ("training", "validation")}
-    )
+    samples = _read_datasets(spark, data_dir, ("training", "validation"), "samples")
     return audits.label_distribution(samples, WINE.label, by=["dataset"])
 
 
@@ -133,6 +151,12 @@ FROM (
 """
 
 
-def _stack(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    named = (frame.withColumn("dataset", F.lit(name)) for name, frame in datasets.items())
-    return reduce(DataFrame.unionByName, named)
+def _read_datasets(
+    spark: SparkSession, data_dir: str, datasets: Sequence[str], kind: str
+) -> DataFrame:
+    """The tables `<dataset>_<kind>` as one, told apart by `dataset`."""
+    tables = (
+        read_table(spark, data_dir, f"{name}_{kind}").withColumn("dataset", F.lit(name))
+        for name in datasets
+    )
+    return reduce(DataFrame.unionByName, tables)

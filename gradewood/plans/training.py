@@ -75,7 +75,8 @@ def deepen_forest_until_plateau(
 ) -> DataFrame:
     """Ever deeper forests until validation micro-F1 stops improving; the best is stored."""
     model = f"{output or temporary_location(spark)}/model"
-    tried = tune.deepen_until_plateau(*_graded_tables(spark, data_dir), SAMPLE_KEY, model, seed=seed)
+    training, validation = _graded_tables(spark, data_dir)
+    tried = tune.deepen_until_plateau(training, validation, SAMPLE_KEY, model, seed=seed)
     return tried.select("max_depth", "n_rows", "n_correct", "micro_f1", "is_best")
 
 

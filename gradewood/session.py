@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gradewood.functions.values import quoted
+
 T = TypeVar("T")
 
 # The compressed input per core between which a scan is worth spreading; see `spread`.
@@ -57,4 +59,4 @@ def spread(scan: DataFrame) -> DataFrame:
     tasks = min(cores, size // MIN_SPREAD_BYTES)
     if tasks < 2 or size > cores * MAX_SPREAD_BYTES or len(scan.inputFiles()) >= tasks:
         return scan
-    return scan.repartition(tasks)
+    return scan.repartition(tasks, *map(quoted, scan.columns))

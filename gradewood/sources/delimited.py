@@ -98,4 +98,5 @@ def write_delimited(rows: DataFrame, location: str, delimiter: str = ";") -> Dat
     `Table(spark, location).folders()` names the folder that holds the current files.
     """
     table = Table(rows.sparkSession, location)
-    return table.replace(rows, file_format="csv", sep=delimiter, header="true")
+    unchanged = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return table.replace(rows, file_format="csv", sep=delimiter, header="true", **unchanged)

@@ -118,7 +118,7 @@ def live_jobs(
     inbox: str | None = None,
     policy: RetrainPolicy = RetrainPolicy(),
 ) -> tuple[UploadScoring, Retraining]:
-    """The scorer and the trainer, ready to start. An empty store gets the registry's model first."""
+    """The scorer and the trainer, ready to start. An empty store gets the registry's model."""
     store = ModelStore(spark, model)
     if store.version() == 0:
         store.publish(load_forest(spark, data_dir))

@@ -160,8 +160,8 @@ class RunningUploadF1(StreamJob):
             self.seen.upsert(arrived, batch_id)
             touched = accepted.join(arrived.select(UPLOAD_ID).distinct(), UPLOAD_ID, "left_semi")
             so_far = uploads.within_id_range(self.seen.read(), arrived)
-            tallies = count_masks(so_far, [UPLOAD_ID], TALLIES).join(touched, UPLOAD_ID, "left_semi")
-            self.results.upsert(with_rates(tallies).drop("accuracy"), batch_id)
+            tallies = with_rates(count_masks(so_far, [UPLOAD_ID], TALLIES)).drop("accuracy")
+            self.results.upsert(tallies.join(touched, UPLOAD_ID, "left_semi"), batch_id)
 
 
 def _newest_tallies(results: DataFrame) -> DataFrame:
