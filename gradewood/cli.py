@@ -27,9 +27,10 @@ from gradewood.plans import (
 )
 from gradewood.schema import WINE, SampleSchema
 from gradewood.sources.catalog import SAMPLE_KEY
+from gradewood.sources.mllib import save_mllib_forest
 from gradewood.sources.model_store import load_forest
 from gradewood.sources.tables import Tables, write_tables
-from gradewood.streaming.base import StreamJob
+from gradewood.streaming.base import StreamJob, run_streams
 from gradewood.streaming.landing import LandingFolder
 from gradewood.streaming.measurements import LatestPredictions, RunningProfile
 from gradewood.streaming.retraining import live_jobs
@@ -139,6 +140,12 @@ def _rescore(spark: SparkSession, args: Namespace) -> Tables:
     return {"changed": stored.rescore(load_forest(spark, args.model))}
 
 
+def _export_model(spark: SparkSession, args: Namespace) -> Tables:
+    """Save a model in MLlib's format, at a location that does not exist yet."""
+    save_mllib_forest(spark, load_forest(spark, args.model), args.output)
+    return {}
+
+
 def _answer(spark: SparkSession, args: Namespace) -> Tables:
     """Check and score all uploads of a data folder."""
     return uploads.answer_uploads(spark, args.input, args.model, args.output)
@@ -146,10 +153,7 @@ def _answer(spark: SparkSession, args: Namespace) -> Tables:
 
 def _stream(spark: SparkSession, args: Namespace) -> Tables:
     """Follow a landing folder (files) or the tables of a data folder (all other jobs)."""
-    running = [job.start(args.interval) for job in _stream_jobs(spark, args)]
-    # Waiting on each in turn, briefly, lets the failure of any of them end the command.
-    while running:
-        running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+    run_streams(_stream_jobs(spark, args), args.interval)
     return {}
 
 
@@ -205,6 +209,7 @@ def _parser() -> ArgumentParser:
     command("test", _test, "input model output")
     command("answer", _answer, "input model output")
     command("rescore", _rescore, "table model")
+    command("export-model", _export_model, "model output")
 
     options = command("train", _train, "input model output", forest, strict)
     options.add_argument("--oversample", type=float, default=DEFAULT_FRACTION)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gradewood.forest import Forest
 from gradewood.functions.values import quoted
 from gradewood.operators.joins import join_lines
-from gradewood.operators.uploads import UPLOAD_ID, accepted, score_sound_uploads, within_id_range
+from gradewood.operators.uploads import UPLOAD_ID, accepted, in_id_range, score_sound_uploads
 from gradewood.sources.catalog import read_uploads
 from gradewood.sources.model_store import load_forest
 from gradewood.sources.scratch import Scratch
@@ -56,7 +56,7 @@ class ScoredFiles:
         claims = _claims(accepted(uploads), stored=False).union(_claims(standing, stored=True))
         with Scratch(uploads.sparkSession) as scratch:
             winners = scratch.keep(_latest(claims).where(~F.col("stored")).drop("stored"))
-            own_lines, label = within_id_range(lines, winners), self._forest.schema.label
+            own_lines, label = lines.where(in_id_range(winners)), self._forest.schema.label
             rows, _ = score_sound_uploads(scratch, winners, own_lines, self._forest, [label])
             named = join_lines(rows.drop("upload_f1"), winners.drop("received_at"), UPLOAD_ID)
             new_claims = winners.withColumn("line_no", F.lit(_CLAIM_LINE_NO).cast("bigint"))

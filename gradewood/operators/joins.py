@@ -5,27 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradewood.session import estimated_bytes
+from gradewood.session import can_broadcast
 
-MAX_BROADCAST_BYTES = 8 * 1024**2
-# A segment is a run of 2**SEGMENT_BITS consecutive line numbers of one file.
-SEGMENT_BITS = 16
-
-
-def can_broadcast(frame: DataFrame) -> bool:
-    """True if a frame is known to be small enough to send to every executor."""
-    return estimated_bytes(frame) <= MAX_BROADCAST_BYTES
+# Each run of 2**RUN_BITS consecutive lines takes the next of this many salts.
+RUN_BITS = 8
+SALTS = 65_521
 
 
 def join_lines(lines: DataFrame, files: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join distinct lines to at most one row per file, without gathering a file in one task.
 
-    A small `files` side is broadcast. Otherwise the join is salted with the line's segment: no
-    key then has more lines than a segment holds, and a file's row is repeated only once for each
-    segment that the file really has, which for nearly all files is once.
+    A small `files` side is broadcast. Otherwise the join is salted by line number, and a file's
+    row is repeated only for the salts that its lines really have: once for nearly all files, and
+    `SALTS` times at most for a huge one.
     """
     if can_broadcast(files):
         return lines.join(F.broadcast(files), key, how)
-    salted = lines.withColumn("_segment", F.shiftright("line_no", SEGMENT_BITS))
-    per_segment = salted.select(key, "_segment").distinct().join(files, key)
-    return salted.join(per_segment, [key, "_segment"], how).drop("_segment")
+    salted = lines.withColumn("_salt", F.shiftright("line_no", RUN_BITS) % SALTS)
+    per_salt = salted.select(key, "_salt").distinct().join(files, key)
+    return salted.join(per_salt, [key, "_salt"], how).drop("_salt")

@@ -134,6 +134,7 @@ def rank_forests(samples: DataFrame, forests: Mapping[int, Forest]) -> DataFrame
     """Give forests, by `model_id`, their `place` from 1. The one listed earlier wins a tie."""
     scores = compare_forests(samples, list(forests.values()))
     entry = F.struct(-F.col("n_correct"), "candidate", "n_rows", "n_correct", "micro_f1")
+    # The list holds one entry per forest.
     ranked = scores.agg(F.sort_array(F.collect_list(entry)).alias("entries")).select(
         F.posexplode("entries").alias("position", "entry")
     )

@@ -50,26 +50,26 @@ def is_parsable() -> Column:
 def parse_text(lines: DataFrame, schema: SampleSchema = WINE) -> DataFrame:
     """Add the schema's columns, as doubles, and `fault` to every row, without a shuffle."""
     text = F.col("line_text")
-    castable = fields.is_plain(text, schema.delimiter) | fields.is_well_formed(text, schema)
-    # On such a line a quote can only be padding, and the cast skips the whitespace.
-    unquoted = fields.split_fields(F.replace(text, F.lit(fields.QUOTE)), schema.delimiter)
-    typed = lines.withColumn("_fields", F.when(castable, unquoted)).selectExpr(
-        "*", *(f"{_number_at(i)} AS {quoted(name)}" for i, name in enumerate(schema.columns))
+    # On a well-formed line a quote can only be padding, and the cast skips the whitespace.
+    castable = F.when(fields.is_plain(text, schema.delimiter), text).when(
+        fields.is_well_formed(text, schema), F.replace(text, F.lit(fields.QUOTE))
+    )
+    numbers = fields.split_fields(castable, schema.delimiter).try_cast("array<double>")
+    typed = lines.withColumn("_numbers", numbers).selectExpr(
+        "*",
+        *(
+            f"nanvl(get(_numbers, {position}), NULL) AS {quoted(name)}"
+            for position, name in enumerate(schema.columns)
+        ),
     )
     # A filter is never pushed below a generator. Without one, a filter on `fault` would be
     # rewritten in terms of `line_text` and split each line again for every column it mentions.
-    return typed.withColumn("fault", F.explode(F.array(_fault(schema)))).drop("_fields")
-
-
-def _number_at(position: int) -> str:
-    # A failed cast costs an exception, which a column that is always empty must not pay.
-    field = f"get(_fields, {position})"
-    return rf"nanvl(try_cast(if({field} IN ('', '\r'), NULL, {field}) AS double), NULL)"
+    return typed.withColumn("fault", F.explode(F.array(_fault(schema)))).drop("_numbers")
 
 
 def _fault(schema: SampleSchema) -> Column:
     text = F.col("line_text")
-    width = F.coalesce(F.array_size("_fields"), fields.field_count(text, schema.delimiter))
+    width = F.coalesce(F.array_size("_numbers"), fields.field_count(text, schema.delimiter))
     overflows = _any(schema.columns, "abs({}) = double('inf')")
     garbled = _any(schema.columns, "isnull({})") & ~fields.is_well_formed(text, schema)
     fault = (

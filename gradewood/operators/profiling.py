@@ -16,11 +16,12 @@ Spark's own exact `percentile` is avoided, as it gathers a column's values in on
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradewood.functions.draws import DEFAULT_SEED
 from gradewood.functions.values import finite_or_null
 from gradewood.operators.joins import join_lines
 from gradewood.session import literal_frame
@@ -33,8 +34,8 @@ STATISTICS = ("n_values", "mean", "std", "min_value", *QUARTILES, "max_value")
 SLICE_BITS = 19
 # The values of a file with at most this many rows are sorted as one array.
 MAX_LISTED_ROWS = 50_000
-# `continuous_profile` brackets each quartile by this share of the ranks on either side.
-BRACKET_MARGIN = 0.002
+# `continuous_profile` brackets a quartile by this many standard errors of its sampled rank.
+BRACKET_ERRORS = 5
 
 
 def exact_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -48,6 +49,8 @@ def exact_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (
         nothing = F.array_repeat(F.lit(None).cast("double"), len(columns))
         values = values.union(rows.sparkSession.range(1, numPartitions=1).select(nothing))
     series = [*by, "_column_no"]
+    # The outer form of explode keeps the optimizer from deriving a filter that the array is not
+    # empty, which would recompute every input column, parser and all, next to the scan.
     counts = materialize(
         values.select(*by, F.posexplode_outer("_values").alias("_column_no", "_value"))
         .groupBy(*series, "_value")
@@ -118,71 +121,95 @@ def _accumulate(parts: DataFrame, series: Sequence[str], order: str, total: Colu
 
 def approx_profile(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Profile in one scan and no row shuffle. Only the quartiles err, by `rank_error` at most."""
-    summary = _sketch(rows, columns, list(QUARTILES.values()), rank_error / 2)
-    quartiles = {name: F.col("quantiles")[index] for index, name in enumerate(QUARTILES)}
+    shares, accuracy = F.lit(list(QUARTILES.values())), math.ceil(2 / rank_error)
+    summary = _summarise(rows, columns, lambda _, v: F.percentile_approx(v, shares, accuracy))
+    quartiles = {name: F.col("_extra")[index] for index, name in enumerate(QUARTILES)}
     return _finish(summary.withColumns(quartiles), columns)
 
 
 def moment_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A profile without quartiles but with `n_missing`. It is one aggregate, so it can stream."""
-    summary = _summarise(rows, columns, "count_if({v} IS NULL) AS n_missing")
+    summary = _summarise(rows, columns, lambda _, v: F.count_if(F.isnull(v)))
     statistics = ("n_values", "n_missing", "mean", "std", "min_value", "max_value")
-    return _finish(summary, columns, statistics=statistics)
+    return _finish(summary.withColumnRenamed("_extra", "n_missing"), columns, (), statistics)
 
 
-def _sketch(
-    rows: DataFrame, columns: Sequence[str], shares: Sequence[float], rank_error: float
+def _summarise(
+    rows: DataFrame, columns: Sequence[str], extra: Callable[[int, Column], Column]
 ) -> DataFrame:
-    at, accuracy = ", ".join(f"{share!r}D" for share in shares), math.ceil(1 / rank_error)
-    return _summarise(rows, columns, f"approx_percentile({{v}}, array({at}), {accuracy}) quantiles")
-
-
-def _summarise(rows: DataFrame, columns: Sequence[str], extra: str) -> DataFrame:
-    """Per column: exact moments and extremes, and an `extra` SQL aggregate of its values `{v}`."""
+    """Per column: exact moments and extremes, and an `_extra` aggregate of its number and value."""
     values = rows.select(*(finite_or_null(name).alias(f"v{i}") for i, name in enumerate(columns)))
-    summaries = ", ".join(
-        f"struct(count({v}) AS n_values, avg({v}) AS mean, stddev_samp({v}) AS std, "
-        f"min({v}) AS min_value, max({v}) AS max_value, {extra.format(v=v)})"
-        for v in values.columns
+    summaries = (
+        F.struct(
+            F.expr(
+                f"struct(count({v}) AS n_values, avg({v}) AS mean, stddev_samp({v}) AS std, "
+                f"min({v}) AS min_value, max({v}) AS max_value) AS moments"
+            ),
+            extra(column_no, F.col(v)).alias("_extra"),
+        )
+        for column_no, v in enumerate(values.columns)
     )
     return (
-        values.agg(F.expr(f"array({summaries}) AS summaries"))
+        values.agg(F.array(*summaries).alias("summaries"))
         .select(F.posexplode_outer("summaries").alias("_column_no", "summary"))
-        .select("_column_no", "summary.*")
+        .select("_column_no", "summary.moments.*", "summary._extra")
     )
 
 
 def continuous_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Profile columns of mostly distinct values exactly, in two scans and a small shuffle.
+    """Profile columns of mostly distinct values exactly, with scans in place of a large shuffle.
 
-    The first scan takes the moments and sketches a narrow bracket around each quartile. The
-    second moves all other values to the edge of a bracket. That changes no quartile, as it keeps
-    the order, but it leaves only about 1% of the distinct values to be counted and ranked.
+    As in Floyd and Rivest's selection, a sample puts a narrow bracket around each quartile. All
+    other values are then moved to the edge of a bracket. That keeps their order, and so the
+    quartiles, but leaves few distinct values to count and rank. The scan that takes the moments
+    also checks the brackets; a column whose sample misled is ranked in full.
     """
-    edges = [p + side * BRACKET_MARGIN for p in QUARTILES.values() for side in (-1, 1)]
-    sketches = sorted(_sketch(rows, columns, edges, BRACKET_MARGIN / 4).collect())
-    squeezed = rows.select(
-        *(
-            _squeeze(finite_or_null(name), sketch.n_values, sketch.quantiles).alias(name)
-            for name, sketch in zip(columns, sketches)
+    brackets = _sample_brackets(rows, columns)
+
+    def rank_brackets(column_no: int, value: Column) -> Column:
+        spans = (
+            F.array(F.count_if(value < low), F.count_if(value <= high))
+            for low, high in brackets[column_no]
         )
-    )
+        return F.array(*spans)
+
+    summaries = sorted(_summarise(rows, columns, rank_brackets).collect())
+    narrowed = []
+    for name, own_brackets, summary in zip(columns, brackets, summaries):
+        positions = (p * (summary.n_values - 1) for p in QUARTILES.values())
+        held = all(first <= at <= end - 1 for at, (first, end) in zip(positions, summary["_extra"]))
+        value = finite_or_null(name)
+        narrowed.append((_squeeze(value, own_brackets) if held else value).alias(name))
+    quartiles = exact_profile(rows.select(*narrowed), columns).select("column_name", *QUARTILES)
     moments = literal_frame(
         rows.sparkSession,
-        [(name, *sketch[:-1]) for name, sketch in zip(columns, sketches)],
+        [(name, *summary[:-1]) for name, summary in zip(columns, summaries)],
         "column_name string, _column_no int, n_values bigint, mean double, std double, "
         "min_value double, max_value double",
     )
-    quartiles = exact_profile(squeezed, columns).select("column_name", *QUARTILES)
     return _finish(quartiles.join(moments, "column_name"), columns)
 
 
-def _squeeze(value: Column, n_values: int, edges: Sequence[float] | None) -> Column:
-    # The margin must span several ranks to cover both neighbours of an interpolated quartile.
-    if n_values * BRACKET_MARGIN < 8:
-        return value
-    squeezed = F.when(value > edges[-1], edges[-1])
-    for low, high in zip(edges[::2], edges[1::2]):
+def _sample_brackets(rows: DataFrame, columns: Sequence[str]) -> list[list[tuple[float, float]]]:
+    """Per column and quartile, the lowest and highest value that the quartile is likely to be."""
+    n_rows = max(rows.count(), 1)
+    n_sampled = min(n_rows, 8 * n_rows ** (2 / 3))
+    margin = min(BRACKET_ERRORS * 0.5 / math.sqrt(n_sampled), 0.125)
+    shares = F.lit([p + side * margin for p in QUARTILES.values() for side in (-1, 1)])
+    accuracy = math.ceil(4 * math.sqrt(n_sampled))
+    sketches = (F.percentile_approx(finite_or_null(name), shares, accuracy) for name in columns)
+    sample = rows.sample(fraction=n_sampled / n_rows, seed=DEFAULT_SEED)
+    anything = [(-math.inf, math.inf)] * len(QUARTILES)
+    return [
+        list(zip(edges[::2], edges[1::2])) if edges else anything
+        for edges in sample.agg(*sketches).first()
+    ]
+
+
+def _squeeze(value: Column, brackets: Sequence[tuple[float, float]]) -> Column:
+    top = brackets[-1][1]
+    squeezed = F.when(value > top, top)
+    for low, high in brackets:
         squeezed = squeezed.when(value <= high, F.greatest(value, F.lit(low)))
     return squeezed
 

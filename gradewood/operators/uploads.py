@@ -15,12 +15,12 @@ from gradewood.forest import Forest
 from gradewood.functions.fields import field_count, has_csv_name
 from gradewood.functions.values import quoted
 from gradewood.operators import parsing, verdicts
-from gradewood.operators.joins import can_broadcast, join_lines
+from gradewood.operators.joins import join_lines
 from gradewood.operators.metrics import confusion_counts
 from gradewood.operators.redelivery import count_lines
 from gradewood.operators.scoring import predict, predict_by_model
 from gradewood.schema import WINE, SampleSchema
-from gradewood.session import spread
+from gradewood.session import can_broadcast, spread
 from gradewood.sources.scratch import Scratch
 
 UPLOAD_ID = "upload_id"
@@ -43,10 +43,10 @@ def distinct_data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(parsing.is_data_line()).distinct()
 
 
-def within_id_range(rows: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Cut `rows` to the id range of a load of uploads, so that its scan can skip the other data."""
-    lowest, highest = uploads.agg(F.min(UPLOAD_ID), F.max(UPLOAD_ID)).first()
-    return rows.where(F.col(UPLOAD_ID).between(F.lit(lowest), F.lit(highest)))
+def in_id_range(load: DataFrame) -> Column:
+    """True within the upload ids of a load. As a filter it lets a scan skip most other data."""
+    lowest, highest = load.agg(F.min(UPLOAD_ID), F.max(UPLOAD_ID)).first()
+    return F.col(UPLOAD_ID).between(F.lit(lowest), F.lit(highest))
 
 
 def parse_accepted(uploads: DataFrame, lines: DataFrame, schema: SampleSchema = WINE) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from gradewood.functions.values import quoted
 T = TypeVar("T")
 
 # The compressed input per core between which a scan is worth spreading; see `spread`.
-MIN_SPREAD_BYTES = 192 * 1024
+MIN_SPREAD_BYTES = 240 * 1024
 MAX_SPREAD_BYTES = 32 * 1024**2
 
 
@@ -41,11 +42,35 @@ def run_together(
         return [future.result() for future in running]
 
 
+@contextmanager
+def bounded_listing(spark: SparkSession) -> Iterator[None]:
+    """List files in one task per core, unless the session has its own setting for that.
+
+    By default a stream looks up each file of a batch in a task of its own, which for small files
+    takes several times longer than scoring them.
+    """
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's size estimate: the file sizes for a scan, a pessimistic guess for a join."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def can_broadcast(frame: DataFrame) -> bool:
+    """True if a frame is known to be within the session's limit for broadcast joins."""
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of a few modest files out to all cores, ahead of costly per-row work.
 
@@ -57,6 +82,6 @@ def spread(scan: DataFrame) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(scan)
     tasks = min(cores, size // MIN_SPREAD_BYTES)
-    if tasks < 2 or size > cores * MAX_SPREAD_BYTES or len(scan.inputFiles()) >= tasks:
+    if tasks <= 2 or size > cores * MAX_SPREAD_BYTES or len(scan.inputFiles()) >= tasks:
         return scan
     return scan.repartition(tasks, *map(quoted, scan.columns))

@@ -1,8 +1,9 @@
-"""Read random forests that MLlib saved, bare or as the last stage of a pipeline."""
+"""Exchange random forests with other Spark applications, in the format that MLlib saves."""
 
 from __future__ import annotations
 
 import json
+import time
 from dataclasses import replace
 from typing import Any
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradewood.errors import ModelError
 from gradewood.forest import Forest, collect_nodes
 from gradewood.schema import WINE, SampleSchema
+from gradewood.session import literal_frame
 from gradewood.sources.filesystem import Location, literal_glob
 
 # The part of MLlib's saved node layout that a forest over numeric features uses.
@@ -63,6 +65,52 @@ def load_mllib_forest(spark: SparkSession, location: str, schema: SampleSchema =
     return Forest.from_mllib(metadata, collect_nodes(read_mllib_nodes(spark, location)), schema)
 
 
+def save_mllib_forest(spark: SparkSession, forest: Forest, location: str) -> None:
+    """Write a new folder for `RandomForestClassificationModel.load`.
+
+    The format has no feature names, so its reader must assemble `forest.schema.features` in order.
+    """
+    folder = Location(spark, location)
+    if folder.exists():
+        raise ModelError(f"{location} already exists")
+    forest.node_frame(spark).selectExpr(
+        "tree_no AS treeID",
+        """struct(
+            node_no AS id,
+            double(array_position(class_counts, array_max(class_counts)) - 1) AS prediction,
+            impurity, class_counts AS impurityStats, raw_count AS rawCount, gain,
+            left_child AS leftChild, right_child AS rightChild,
+            struct(
+                feature_index AS featureIndex,
+                array(threshold) AS leftCategoriesOrThreshold,
+                -1 AS numCategories
+            ) AS split
+        ) AS nodeData""",
+    ).write.parquet(f"{location}/data")
+
+    def metadata(kind: str, **details: Any) -> str:
+        common = {
+            "class": f"org.apache.spark.ml.classification.{kind}ClassificationModel",
+            "timestamp": time.time_ns() // 10**6,
+            "sparkVersion": spark.version,
+            "uid": forest.uid,
+            "defaultParamMap": {},
+        }
+        return json.dumps(common | details)
+
+    trees = [(n, metadata("DecisionTree", paramMap={}), 1.0) for n in range(forest.num_trees)]
+    listed = literal_frame(spark, trees, "treeID int, metadata string, weights double")
+    listed.write.parquet(f"{location}/treesMetadata")
+    description = metadata(
+        "RandomForest",
+        paramMap=forest.params.to_mllib() | {"labelCol": forest.schema.label},
+        numFeatures=forest.num_features,
+        numClasses=forest.num_classes,
+        numTrees=forest.num_trees,
+    )
+    (folder / "metadata/part-00000").publish_text(description)
+
+
 def _read_metadata(spark: SparkSession, location: str) -> dict[str, Any]:
     return json.loads(spark.read.text(literal_glob(f"{location}/metadata")).first().value)
 

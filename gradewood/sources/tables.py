@@ -105,6 +105,12 @@ class Table:
         if not self._is_replay(head, batch_id):
             self._add(replace(head, last_batch=batch_id, properties=dict(properties or {})), rows)
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder, between the runs of its writer. No row changes."""
+        head = self.head()
+        if len(head.folders) > 1:
+            self._add(replace(head, folders={}, needs_merge=False), self.read(head))
+
     def _merge(self, rows: DataFrame) -> DataFrame:
         raise GradewoodError(f"{self.location} holds upserts; read it through the job that owns it")
 

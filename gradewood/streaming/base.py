@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gradewood.session import bounded_listing
 from gradewood.sources.catalog import DEFAULT_FILES_PER_BATCH
 
 
@@ -47,4 +50,19 @@ class StreamJob(ABC):
 
     def catch_up(self, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> None:
         """Process all that has arrived since the last run, and return."""
-        self.start(files_per_batch=files_per_batch).awaitTermination()
+        run_streams([self], files_per_batch=files_per_batch)
+
+
+def run_streams(
+    jobs: Sequence[StreamJob],
+    interval: str | None = None,
+    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+) -> None:
+    """Run jobs side by side until all have ended. If one fails, the others are stopped."""
+    with bounded_listing(jobs[0].spark), ExitStack() as cleanup:
+        running = []
+        for job in jobs:
+            running.append(job.start(interval, files_per_batch))
+            cleanup.callback(running[-1].stop)
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]

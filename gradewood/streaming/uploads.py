@@ -49,7 +49,8 @@ class ArrivingUploads(StreamJob):
 
     def lines_for(self, batch: DataFrame) -> DataFrame:
         """The part of `upload_lines` that can belong to a batch of uploads."""
-        return uploads.within_id_range(read_table(self.spark, self.data_dir, "upload_lines"), batch)
+        lines = read_table(self.spark, self.data_dir, "upload_lines")
+        return lines.where(uploads.in_id_range(batch))
 
 
 class UploadScoring(ArrivingUploads):
@@ -158,10 +159,14 @@ class RunningUploadF1(StreamJob):
         with Scratch(self.spark) as scratch:
             arrived = scratch.keep(line_masks(scored, [UPLOAD_ID], line_kinds(schema.label)))
             self.seen.upsert(arrived, batch_id)
-            touched = accepted.join(arrived.select(UPLOAD_ID).distinct(), UPLOAD_ID, "left_semi")
-            so_far = uploads.within_id_range(self.seen.read(), arrived)
-            tallies = with_rates(count_masks(so_far, [UPLOAD_ID], TALLIES)).drop("accuracy")
-            self.results.upsert(tallies.join(touched, UPLOAD_ID, "left_semi"), batch_id)
+            nearby = uploads.in_id_range(arrived)
+            touched = arrived.select(UPLOAD_ID).distinct()
+            tallies = (
+                count_masks(self.seen.read().where(nearby), [UPLOAD_ID], TALLIES)
+                .join(touched, UPLOAD_ID, "left_semi")
+                .join(accepted.where(nearby), UPLOAD_ID, "left_semi")
+            )
+            self.results.upsert(with_rates(tallies).drop("accuracy"), batch_id)
 
 
 def _newest_tallies(results: DataFrame) -> DataFrame:

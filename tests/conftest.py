@@ -49,8 +49,7 @@ def any_data(request):
 def as_if_huge(spark, monkeypatch):
     """Shrink every size limit, so that a few rows take the paths that are meant for billions."""
     for name, value in {
-        "joins.MAX_BROADCAST_BYTES": -1,
-        "joins.SEGMENT_BITS": 1,
+        "joins.RUN_BITS": 1,
         "profiling.SLICE_BITS": 2,
         "profiling.MAX_LISTED_ROWS": 5,
         "sampling.BUCKET_BITS": 2,

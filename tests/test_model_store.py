@@ -4,9 +4,10 @@ import shutil
 
 import pytest
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 
 from gradewood import WINE, Forest, ForestParams, SampleSchema
 from gradewood.errors import ModelError
@@ -15,9 +16,10 @@ from gradewood.operators.metrics import score_summary
 from gradewood.operators.scoring import predict_with_scores
 from gradewood.sources.catalog import read_table
 from gradewood.sources.filesystem import Location
+from gradewood.sources.mllib import save_mllib_forest
 from gradewood.sources.model_store import ModelStore, load_forest
 from tests.odd_tables import ONLY_A_ROOT
-from tests.support import node_table, stump
+from tests.support import features, node_table, plain_vote, stump
 
 TREE = stump(1, 0.5, {0: 1}, {1: 1})
 
@@ -103,3 +105,13 @@ def test_a_model_saved_by_mllib_scores_as_mllib_does(spark, tmp_path, sample_dat
     shutil.copytree(bare / "metadata", tmp_path / "partial/metadata")
     with pytest.raises(ModelError, match="no tree data"):
         load_forest(spark, str(tmp_path / "partial"))
+
+
+def test_an_exported_model_loads_in_mllib_and_votes_the_same(spark, tmp_path, sample_data):
+    forest, location = load_forest(spark, sample_data), str(tmp_path / "model")
+    save_mllib_forest(spark, forest, location)
+    assert load_forest(spark, location).fingerprint == forest.fingerprint
+    totals = RandomForestClassificationModel.load(location).predictRaw(Vectors.dense(features()))
+    assert list(totals) == pytest.approx(plain_vote(forest.nodes.to_pylist(), features())[1])
+    with pytest.raises(ModelError, match="already exists"):
+        save_mllib_forest(spark, forest, location)

@@ -46,16 +46,16 @@ def test_upload_reports_shuffle_masks_and_no_text(spark, sample_data, query):
     assert not any("line_text" in key for key in keys)
 
 
-def test_a_large_table_of_files_is_joined_by_segment(spark, sample_data, as_if_huge):
+def test_a_large_table_of_files_is_joined_with_salts(spark, sample_data, as_if_huge):
     submitted, lines = read_uploads(spark, sample_data)
     joined = joins.join_lines(lines, submitted, "upload_id")
     assert "Broadcast" not in physical_plan(joined)
-    assert shuffle_keys(joined)[0] == "upload_id, _segment"
+    assert shuffle_keys(joined)[0] == "upload_id, _salt"
 
 
 def test_a_load_of_uploads_pushes_its_id_range_into_the_scan(spark, sample_data):
     submitted, lines = read_uploads(spark, sample_data)
-    plan = physical_plan(uploads.within_id_range(lines, submitted))
+    plan = physical_plan(lines.where(uploads.in_id_range(submitted)))
     assert "GreaterThanOrEqual(upload_id" in plan
 
 

@@ -67,6 +67,12 @@ def test_exact_profiles_match_pandas(spark, request, awkward, profile, sliced):
         assert_described(row, awkward[row.column_name])
 
 
+def test_a_misleading_sample_costs_time_but_not_exactness(spark, awkward, monkeypatch):
+    monkeypatch.setattr(profiling, "BRACKET_ERRORS", 0)
+    for row in profiling.continuous_profile(spark.createDataFrame(awkward), COLUMNS).collect():
+        assert_described(row, awkward[row.column_name])
+
+
 def test_a_null_group_survives_slicing(spark, as_if_huge):
     rows = spark.range(21).selectExpr("if(id < 11, NULL, 'b') AS part", "id")
     profile = profiling.exact_profile(rows, ["id"], by=["part"])

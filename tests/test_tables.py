@@ -70,6 +70,10 @@ def test_small_upserts_leave_a_large_table_in_place_and_few_folders(spark, tmp_p
     with pytest.raises(GradewoodError, match="upserts"):
         Table(spark, str(tmp_path)).read()
 
+    table.compact()
+    table.upsert(literal_frame(spark, [("7", 10)], COUNTS), 8)
+    assert rows_of(Table(spark, str(tmp_path)).read().where("n > 1")) == [("7", 81)]
+
 
 def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
     with Scratch(spark) as other:
