@@ -87,12 +87,14 @@ def deepen_until_plateau(
 
     Publishes the best of those that were fitted, and lists them.
     """
-    trials: list[Trial] = []
     with TrainingSet(usable_rows(training, schema), key, schema, seed=seed) as fitted:
-        for depth in depths:
-            trials += _judge([fitted.fit(replace(params, max_depth=depth))], validation)
-            if len(trials) > 1 and trials[-1].gain_over(trials[-2]) < min_gain:
+        fits = [partial(fitted.fit, replace(params, max_depth=depth)) for depth in depths]
+        # A gain takes two forests to measure, so the first two need not wait for each other.
+        trials = _judge(run_together(training.sparkSession, fits[:2]), validation)
+        for fit in fits[2:]:
+            if trials[-1].gain_over(trials[-2]) < min_gain:
                 break
+            trials += _judge([fit()], validation)
     return _publish_best(trials, fitted, model)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -14,18 +15,22 @@ from gradewood.errors import NoTrainingDataError, RejectedDataError
 from gradewood.forest import Forest, ForestParams, collect_nodes
 from gradewood.functions.draws import DEFAULT_SEED
 from gradewood.functions.values import is_usable, quoted
-from gradewood.operators.features import feature_vector
+from gradewood.operators.features import feature_vector, unusable_rows
 from gradewood.operators.sampling import DEFAULT_FRACTION, exact_draw
 from gradewood.schema import WINE, SampleSchema
 from gradewood.sources.mllib import read_mllib_nodes
 from gradewood.sources.scratch import Scratch
 
-MIN_ROWS_PER_PARTITION = 4_000
+log = logging.getLogger(__name__)
+
+MIN_ROWS_PER_PARTITION = 8_000
 MAX_ROWS_PER_PARTITION = 1_000_000
+# Beyond this depth it pays to remember each row's node rather than walk down again at each level.
+MAX_REWALKED_DEPTH = 6
 
 
 class TrainingSet:
-    """Usable samples, checked, oversampled and cached once for any number of fits.
+    """Usable samples, oversampled, checked and cached once for any number of fits.
 
     Use it in a `with` block, which releases the cache. `key` must be unique in `samples`.
     `oversample` is the exact fraction of the rows that is appended again, whatever their grade.
@@ -40,15 +45,21 @@ class TrainingSet:
         oversample: float = DEFAULT_FRACTION,
         seed: int = DEFAULT_SEED,
     ) -> None:
+        if schema.label is None:
+            raise ValueError("a forest cannot be fitted without a label")
+        draw = exact_draw(samples, key, oversample, seed)
+        if draw.n_rows == 0:
+            raise NoTrainingDataError("there is no usable row to fit on")
         self.schema = schema
         self.seed = seed
-        grade_sizes = _count_grades(samples, schema)
-        self.grades = sorted(grade_sizes)
-        self.rows, self.n_fitted = samples, sum(grade_sizes.values())
-        if oversample:
-            draw = exact_draw(samples, key, oversample, seed)
-            self.rows, self.n_fitted = draw.oversample(), draw.n_rows + draw.n_drawn
+        self.rows = draw.oversample()
+        self.n_fitted = draw.n_rows + draw.n_drawn
         self._instances = self._lay_out([quoted(name) for name in key]).persist()
+        try:
+            self.grades = self._checked_grades()
+        except BaseException:
+            self._instances.unpersist()
+            raise
 
     def __enter__(self) -> TrainingSet:
         return self
@@ -57,15 +68,25 @@ class TrainingSet:
         self._instances.unpersist()
 
     def fit(self, params: ForestParams = ForestParams()) -> Forest:
-        """Grow a forest. Several threads may fit on one set at once."""
+        """Grow a forest. Several threads may fit on one set at once.
+
+        MLlib's histograms have a slot for every class up to the highest, so one stray grade of 99
+        would make them all ten times larger. It therefore gets the grades numbered without gaps,
+        and its counts are spread out by grade again afterwards.
+        """
+        log.info("fitting %s on %d rows", params, self.n_fitted)
         spark = self._instances.sparkSession
+        class_index = F.array_position(F.lit(self.grades), F.col("grade")) - 1.0
         # With the class count in the metadata, MLlib skips a pass to find it.
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(self.grades))}}
         instances = self._instances.select(
-            F.col("label").alias("label", metadata=classes),
+            class_index.alias("label", metadata=classes),
             array_to_vector("features").alias("features"),
         )
-        model = RandomForestClassifier(seed=self.seed, **params.to_mllib()).fit(instances)
+        model = RandomForestClassifier(
+            seed=self.seed, cacheNodeIds=params.max_depth > MAX_REWALKED_DEPTH, **params.to_mllib()
+        ).fit(instances)
+
         by_grade = ", ".join(
             f"class_counts[{self.grades.index(grade)}]" if grade in self.grades else "0D"
             for grade in range(self.grades[-1] + 1)
@@ -78,23 +99,25 @@ class TrainingSet:
         return Forest(model.uid, self.schema, params, nodes)
 
     def _lay_out(self, key: Sequence[str]) -> DataFrame:
-        """Give each row a place that depends on the data alone, and its class as a dense index.
+        """Give each row a place that depends on the data alone. An unusable row gets no grade.
 
         MLlib draws its bootstrap by partition and position, so a seed by itself repeats nothing.
-        Its histograms have a slot for every class up to the highest, so one stray grade of 99
-        would make them all ten times larger if grades were used as they are.
         """
-        grade = F.col(quoted(self.schema.label)).cast("int")
-        class_index = F.array_position(F.lit(self.grades), grade) - 1
+        grade = F.when(is_usable(self.schema), F.col(quoted(self.schema.label)).try_cast("int"))
         return (
             self.rows.repartition(partition_count(self.n_fitted), *key)
             .sortWithinPartitions(*key)
-            .select(
-                class_index.cast("double").alias("label"),
-                feature_vector(self.schema).alias("features"),
-            )
+            .select(grade.alias("grade"), feature_vector(self.schema).alias("features"))
         )
 
+    def _checked_grades(self) -> list[int]:
+        """The grades that occur, a hundred at most. The pass that finds them fills the cache."""
+        sizes = dict(self._instances.groupBy("grade").count().collect())
+        if None in sizes:
+            unusable = unusable_rows(self.rows.where("copy_no = 0"), self.schema).count()
+            raise RejectedDataError(f"{unusable} training rows lack a feature or a grade")
+        return sorted(sizes)
+
 
 def partition_count(n_rows: int) -> int:
     """How many partitions to fit on. It ignores the cluster's size, or the trees would not.
@@ -106,19 +129,6 @@ def partition_count(n_rows: int) -> int:
     return max(2 ** math.ceil(math.log2(balanced)), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
 
 
-def _count_grades(samples: DataFrame, schema: SampleSchema) -> dict[int, int]:
-    """The rows per grade, of which there are at most a hundred. Fails unless all are usable."""
-    if schema.label is None:
-        raise ValueError("a forest cannot be fitted without a label")
-    grade = F.when(is_usable(schema), F.col(quoted(schema.label)).try_cast("int"))
-    sizes = dict(samples.groupBy(grade).count().collect())
-    if None in sizes:
-        raise RejectedDataError(f"{sizes[None]} training rows lack a feature or a grade")
-    if not sizes:
-        raise NoTrainingDataError("there is no usable row to fit on")
-    return sizes
-
-
 def train_forest(
     samples: DataFrame,
     key: Sequence[str],

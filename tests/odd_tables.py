@@ -125,7 +125,7 @@ STORED_FILES = [
     *numbered("b/header only.csv", HEADER),
     *numbered("b/notes.txt", HEADER, line(), "junk"),
     *numbered("b/upper.CSV", HEADER, line()),
-    *numbered("_hidden/a+b:c%20[1].csv", line(), line(6)),
+    *numbered("_hidden/a+b:c%20[1]*\u00e9.csv", line(), line(6)),
     ("c/.csv", 4, line(6, 11)),
 ]
 

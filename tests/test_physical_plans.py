@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from gradewood.operators import joins, parsing, scoring, uploads
+from gradewood import SampleSchema
+from gradewood.operators import features, joins, parsing, scoring, uploads
 from gradewood.plans import ingestion, profiles, samples, submissions
 from gradewood.sources.catalog import read_table, read_uploads
 from gradewood.sources.model_store import load_forest
@@ -59,6 +60,16 @@ def test_a_load_of_uploads_pushes_its_id_range_into_the_scan(spark, sample_data)
     assert "GreaterThanOrEqual(upload_id" in plan
 
 
+def test_checks_on_many_derived_columns_stay_cheap_to_plan(spark):
+    def constraint_count(frame):
+        return frame._jdf.queryExecution().optimizedPlan().constraints().size()
+
+    schema = SampleSchema([f"f{n}" for n in range(12)], "id")
+    rows = spark.range(5).selectExpr("id", *(f"sqrt(id + {n}) AS f{n}" for n in range(12)))
+    for check in (features.usable_rows, features.unusable_rows):
+        assert constraint_count(check(rows, schema)) < 100
+
+
 def test_the_label_check_reads_only_the_label(spark, sample_data):
     plan = physical_plan(profiles.grade_distribution(spark, sample_data))
     assert set(re.findall(r"ReadSchema: (\S+)", plan)) == {"struct<quality:int>"}
