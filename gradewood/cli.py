@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -49,6 +50,8 @@ _SCORING_STREAMS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, print the head of each table that it produced, and return the exit code."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("gradewood").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"gradewood {args.command}").getOrCreate()
     try:
         for name, table in args.run(spark, args).items():

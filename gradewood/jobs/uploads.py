@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from gradewood.forest import Forest
 from gradewood.functions.values import quoted
 from gradewood.operators.joins import join_lines
-from gradewood.operators.uploads import UPLOAD_ID, accepted, in_id_range, score_sound_uploads
+from gradewood.operators.uploads import (
+    UPLOAD_ID,
+    accepted,
+    in_id_range,
+    parse_accepted,
+    parse_distinct,
+    score_sound_uploads,
+)
 from gradewood.sources.catalog import read_uploads
 from gradewood.sources.model_store import load_forest
 from gradewood.sources.scratch import Scratch
@@ -26,8 +33,10 @@ def answer_uploads(spark: SparkSession, data_dir: str, model: str, output: str)
     """
     forest = load_forest(spark, model)
     uploads, lines = read_uploads(spark, data_dir)
+    # Most uploads are accepted, so scoring the others' lines costs less than a join to drop them.
+    parsed = parse_distinct(lines, forest.schema)
     with Scratch(spark) as scratch:
-        rows, report = score_sound_uploads(scratch, uploads, lines, forest, forest.schema.columns)
+        rows, report = score_sound_uploads(scratch, uploads, parsed, forest, forest.schema.columns)
         return write_tables(spark, output, scored=rows.drop("upload_f1"), report=report)
 
 
@@ -52,12 +61,13 @@ class ScoredFiles:
 
         Only the uploads that take a name over are parsed and scored.
         """
+        schema = self._forest.schema
         standing = self._table.read().where(F.col("line_no") == _CLAIM_LINE_NO)
         claims = _claims(accepted(uploads), stored=False).union(_claims(standing, stored=True))
         with Scratch(uploads.sparkSession) as scratch:
             winners = scratch.keep(_latest(claims).where(~F.col("stored")).drop("stored"))
-            own_lines, label = lines.where(in_id_range(winners)), self._forest.schema.label
-            rows, _ = score_sound_uploads(scratch, winners, own_lines, self._forest, [label])
+            parsed = parse_accepted(winners, lines.where(in_id_range(winners)), schema)
+            rows, _ = score_sound_uploads(scratch, winners, parsed, self._forest, [schema.label])
             named = join_lines(rows.drop("upload_f1"), winners.drop("received_at"), UPLOAD_ID)
             new_claims = winners.withColumn("line_no", F.lit(_CLAIM_LINE_NO).cast("bigint"))
             self._table.upsert(named.unionByName(new_claims, allowMissingColumns=True))

@@ -49,6 +49,11 @@ def in_id_range(load: DataFrame) -> Column:
     return F.col(UPLOAD_ID).between(F.lit(lowest), F.lit(highest))
 
 
+def parse_distinct(lines: DataFrame, schema: SampleSchema = WINE) -> DataFrame:
+    """Each data line once, parsed, whatever its upload's name."""
+    return parsing.parse_text(distinct_data_lines(lines), schema)
+
+
 def parse_accepted(uploads: DataFrame, lines: DataFrame, schema: SampleSchema = WINE) -> DataFrame:
     """Each data line of the accepted uploads once, parsed."""
     wanted = accepted(uploads).select(UPLOAD_ID)
@@ -86,17 +91,17 @@ def _judge(uploads: DataFrame, parsed: DataFrame, forest: Forest) -> DataFrame:
 
 
 def score_sound_uploads(
-    scratch: Scratch, uploads: DataFrame, lines: DataFrame, forest: Forest, columns: Sequence[str]
+    scratch: Scratch, uploads: DataFrame, parsed: DataFrame, forest: Forest, columns: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Score the uploads that pass every check; return their rows, and a verdict on every upload.
 
-    A row has its key, the sample's `columns`, `prediction` and its upload's `upload_f1`. Each line
-    is parsed and scored once. Both frames read from `scratch`.
+    `parsed` has each of their data lines once, and may have other uploads' too. A row has its key,
+    the sample's `columns`, `prediction` and its upload's `upload_f1`. Each line is parsed and
+    scored once, and both frames read from `scratch`.
     """
     schema = forest.schema
     kept = [quoted(name) for name in schema.columns if name in (*columns, schema.label)]
-    scored = predict(parse_accepted(uploads, lines, schema), forest)
-    scored = scratch.keep(scored.select(*LINE_KEY, *kept, "fault", "prediction"))
+    scored = scratch.keep(predict(parsed, forest).select(*LINE_KEY, *kept, "fault", "prediction"))
     tallies = verdicts.tally_lines(scored, schema.label, [UPLOAD_ID])
     report = scratch.keep(verdicts.judge_files(uploads, tallies, UPLOAD_ID, refusal()))
     sound = report.where(verdicts.is_scored()).selectExpr(UPLOAD_ID, "micro_f1 AS upload_f1")

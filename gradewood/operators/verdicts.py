@@ -49,7 +49,9 @@ def judge_files(files: DataFrame, tallies: DataFrame, key: str, refusal: Column)
         "status", F.coalesce(refusal, verdict, F.lit(SCORED))
     )
     counts = {name: F.when(is_scored(), F.col(name)) for name in ("n_rows", "n_correct")}
-    return with_rates(judged.withColumns(counts))
+    details = (name for name in tallies.columns if name != key and name not in counts)
+    faults = {name: F.when(refusal.isNull(), F.col(name)) for name in details}
+    return with_rates(judged.withColumns(counts | faults))
 
 
 def is_scored() -> Column:

@@ -54,9 +54,8 @@ ORDER_LINE_PROFILE_SQL = f"FROM {sql.profiled('lineitem', ORDER_LINE_AMOUNTS)}"
 
 def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """All parsable uploaded lines together, with quartiles that err by at most 0.1% in rank."""
-    lines = uploads.distinct_data_lines(read_table(spark, data_dir, "upload_lines"))
-    samples = parsing.parsable_samples(parsing.parse_text(lines))
-    return profiling.approx_profile(samples, WINE.columns)
+    parsed = uploads.parse_distinct(read_table(spark, data_dir, "upload_lines"))
+    return profiling.approx_profile(parsing.parsable_samples(parsed), WINE.columns)
 
 
 def profile_per_upload(spark: SparkSession, data_dir: str) -> DataFrame:

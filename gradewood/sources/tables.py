@@ -14,6 +14,7 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
@@ -27,6 +28,8 @@ from gradewood.errors import CommitConflictError, GradewoodError, InputNotFoundE
 from gradewood.session import literal_frame, run_together
 from gradewood.sources.filesystem import Location, literal_glob
 
+log = logging.getLogger(__name__)
+
 Tables = dict[str, DataFrame]
 
 
@@ -142,6 +145,7 @@ class Table:
         commit = replace(base, version=version, folders=folders, schema=rows.schema.jsonValue())
         if not self._commit_file(version).publish_text(json.dumps(asdict(commit))):
             raise CommitConflictError(f"another writer has changed {self.location}")
+        log.info("%s is at version %d after %d more bytes", self.location, version, folders[name])
         return commit
 
     def _commit_file(self, version: int) -> Location:

@@ -81,9 +81,10 @@ class UploadScoring(ArrivingUploads):
         if version not in self._loaded:
             self._loaded = {version: self._store.load(version)}
         forest = self._loaded[version]
+        parsed = uploads.parse_accepted(batch, self.lines_for(batch), forest.schema)
         with Scratch(self.spark) as scratch:
             rows, report = uploads.score_sound_uploads(
-                scratch, batch, self.lines_for(batch), forest, [forest.schema.label]
+                scratch, batch, parsed, forest, [forest.schema.label]
             )
             report = report.withColumn("model_version", F.lit(version))
             self.report.append(report, batch_id, {"model_version": version})
