@@ -163,5 +163,7 @@ class Forest:
                 raise ModelError(f"the nodes of model {self.uid} do not form trees")
 
         counts = pc.list_flatten(self.nodes["class_counts"]).to_numpy().reshape(len(node), -1)
+        if not counts.any():
+            raise ModelError(f"no tree of model {self.uid} has seen a row")
         threshold = self.nodes["threshold"].to_numpy()
         return Voter(roots, depth, children, feature.clip(min=0), threshold, counts)

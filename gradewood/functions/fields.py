@@ -21,6 +21,7 @@ PADDING = WHITESPACE + QUOTE
 
 # Possessive quantifiers keep matching linear on junk that is many kilobytes long.
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_NUMBER_CHARACTERS = "0123456789.eE+-"
 _NAN = "[nN][aA][nN]"
 # Eighteen digits always fit a 64-bit integer.
 _INTEGER = r"[+-]?+[0-9]{1,18}+"
@@ -63,7 +64,7 @@ def field_kind(stripped: Column) -> Column:
 
 def is_integer_text(field: Column) -> Column:
     """True if a padded field is written as an integer; `5.0` is not."""
-    return field.rlike(rf"\A[{PADDING}]*+{_INTEGER}[{PADDING}]*+\z")
+    return field.rlike(rf"\A{_run_of(PADDING)}{_INTEGER}{_run_of(PADDING)}\z")
 
 
 def is_plain(line: Column, delimiter: str) -> Column:
@@ -71,12 +72,18 @@ def is_plain(line: Column, delimiter: str) -> Column:
 
     Over these a cast accepts exactly the numbers, and the test costs a tenth of `is_well_formed`.
     """
-    return line.rlike(rf"\A[0123456789.eE+\-{WHITESPACE}{re.escape(delimiter)}]*+\z")
+    return line.rlike(rf"\A{_run_of(_NUMBER_CHARACTERS + WHITESPACE + delimiter)}\z")
 
 
 def is_well_formed(line: Column, schema: SampleSchema) -> Column:
     """True if a line has the schema's width and only numeric or missing fields."""
-    padding = f"[{PADDING.replace(schema.delimiter, '')}]*+"
+    padding = _run_of(PADDING.replace(schema.delimiter, ""))
     field = f"{padding}(?:{_NUMBER}|{_NAN})?+{padding}"
     others = len(schema.columns) - 1
     return line.rlike(rf"\A{field}(?:{re.escape(schema.delimiter)}{field}){{{others}}}+\z")
+
+
+def _run_of(characters: str) -> str:
+    """A pattern for any number of these characters, spelled so that it prints on one line."""
+    spelled = {"\t": r"\t", "\r": r"\r"}
+    return "[" + "".join(spelled.get(each, re.escape(each)) for each in characters) + "]*+"

@@ -55,7 +55,10 @@ class Voter:
         self.threshold = threshold
         self.num_classes = class_counts.shape[1]
         self.grades = np.flatnonzero(class_counts.any(axis=0)).astype(np.int32)
-        shares = class_counts[:, self.grades] / class_counts.sum(axis=1, keepdims=True)
+        # On a handful of rows a tree's bootstrap can be empty. Such a tree abstains.
+        weights = class_counts.sum(axis=1, keepdims=True)
+        self.num_votes = int(np.count_nonzero(weights[roots]))
+        shares = class_counts[:, self.grades] / np.where(weights > 0, weights, 1)
         self.shares = np.ascontiguousarray(shares)
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:

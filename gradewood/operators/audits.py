@@ -83,6 +83,7 @@ def column_types(lines: DataFrame, key: str, schema: SampleSchema = WINE) -> Dat
     # A line's shape has one letter per column: m(issing), i(nteger) or f(loat).
     letters = (
         F.when(F.isnull(quoted(name)), "m")
+        .when(F.expr(f"{quoted(name)} != rint({quoted(name)})"), "f")
         .when(fields.is_integer_text(F.col("_fields")[position]), "i")
         .otherwise("f")
         for position, name in enumerate(schema.columns)

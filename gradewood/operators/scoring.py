@@ -2,6 +2,9 @@
 
 A row with a null, NaN or infinite feature gets null results; nothing is imputed. No label is
 needed, and features are found by name.
+
+The vote runs in NumPy because it is several times faster there than in MLlib's row-by-row
+`transform` or in nested SQL conditions, which also take seconds to plan.
 """
 
 from __future__ import annotations
@@ -53,7 +56,7 @@ def predict_with_scores(rows: DataFrame, forest: Forest) -> DataFrame:
 
     vote = _apply(soft_vote, "prediction int, raw_scores array<double>", forest)
     voted = rows.withColumn("_vote", vote).select("*", "_vote.*").drop("_vote")
-    return voted.withColumn("probability", F.get("raw_scores", "prediction") / forest.num_trees)
+    return voted.withColumn("probability", F.get("raw_scores", "prediction") / voter.num_votes)
 
 
 def grade_probabilities(rows: DataFrame, forest: Forest, key: str) -> DataFrame:
@@ -65,7 +68,7 @@ def grade_probabilities(rows: DataFrame, forest: Forest, key: str) -> DataFrame:
         key,
         "grade",
         "raw_score",
-        (F.col("raw_score") / forest.num_trees).alias("probability"),
+        (F.col("raw_score") / forest.voter.num_votes).alias("probability"),
         (F.col("grade") == F.col("prediction")).alias("is_prediction"),
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewood.forest import Forest
-from gradewood.functions.fields import field_count, has_csv_name
+from gradewood.functions.fields import CSV_SUFFIX, field_count, has_csv_name
 from gradewood.functions.values import quoted
 from gradewood.operators import parsing, verdicts
 from gradewood.operators.joins import join_lines
@@ -29,7 +29,7 @@ LINE_KEY = (UPLOAD_ID, "line_no")
 
 def accepted(uploads: DataFrame) -> DataFrame:
     """The uploads whose file name ends in exactly `.csv`."""
-    return uploads.where(has_csv_name("file_name"))
+    return uploads.where(F.col("file_name").endswith(CSV_SUFFIX))
 
 
 def refusal() -> Column:
@@ -57,8 +57,9 @@ def parse_distinct(lines: DataFrame, schema: SampleSchema = WINE) -> DataFrame:
 def parse_accepted(uploads: DataFrame, lines: DataFrame, schema: SampleSchema = WINE) -> DataFrame:
     """Each data line of the accepted uploads once, parsed."""
     wanted = accepted(uploads).select(UPLOAD_ID)
-    own_lines = join_lines(distinct_data_lines(lines), wanted, UPLOAD_ID, "left_semi")
-    return parsing.parse_text(own_lines, schema)
+    # Filtering after the join lets it find its salts without reading any text.
+    own_lines = join_lines(lines.distinct(), wanted, UPLOAD_ID, "left_semi")
+    return parsing.parse_text(own_lines.where(parsing.is_data_line()), schema)
 
 
 def _parse_with_repeats(uploads: DataFrame, lines: DataFrame, schema: SampleSchema) -> DataFrame:
@@ -66,11 +67,9 @@ def _parse_with_repeats(uploads: DataFrame, lines: DataFrame, schema: SampleSche
 
     Repeats are dropped only ahead of a shuffled join, where they would all meet in one task.
     """
-    if can_broadcast(uploads):
-        lines = spread(lines).where(parsing.is_data_line())
-    else:
-        lines = distinct_data_lines(lines)
-    return parsing.parse_text(join_lines(lines, uploads, UPLOAD_ID), schema)
+    lines = spread(lines) if can_broadcast(uploads) else lines.distinct()
+    own_lines = join_lines(lines, uploads, UPLOAD_ID)
+    return parsing.parse_text(own_lines.where(parsing.is_data_line()), schema)
 
 
 def judge_uploads(uploads: DataFrame, lines: DataFrame, forest: Forest) -> DataFrame:

@@ -14,7 +14,7 @@ from gradewood.errors import InputNotFoundError
 from gradewood.functions.fields import CSV_SUFFIX
 from gradewood.operators import parsing
 from gradewood.schema import WINE, SampleSchema
-from gradewood.session import literal_frame
+from gradewood.session import can_broadcast, literal_frame
 from gradewood.sources.catalog import DEFAULT_FILES_PER_BATCH, file_stream
 from gradewood.sources.filesystem import Location, literal_glob
 from gradewood.sources.scratch import Scratch
@@ -69,15 +69,16 @@ class DelimitedFiles:
         parsed = scratch.keep(parsing.drop_valid_text(parsing.parse_text(in_order, schema)))
         blocks = parsed.groupBy(*_BLOCK).agg(F.count("*").alias("n"), F.max("_row").alias("last"))
         last_line_no = F.sum("n").over(Window.partitionBy("_file").orderBy("_block"))
-        shifts = blocks.select(
-            *_BLOCK, self._object_key(), (last_line_no - F.col("last")).alias("_shift")
-        )
-        return (
-            parsed.join(scratch.keep(shifts), _BLOCK)
+        shift = (last_line_no - F.col("last")).alias("_shift")
+        shifts = scratch.keep(blocks.select(*_BLOCK, self._object_key(), shift))
+        numbered = (
+            parsed.join(shifts, _BLOCK)
             .withColumn("line_no", F.col("_row") + F.col("_shift"))
             .drop(*_BLOCK, "_row", "_shift")
             .where(parsing.is_data_line())
         )
+        # With too many blocks to broadcast the join shuffles, which its readers should not repeat.
+        return numbered if can_broadcast(shifts) else scratch.keep(numbered)
 
     def _object_key(self) -> Column:
         path = F.regexp_replace("_file", r"^[^:/]+:(//[^/]*)?", "")

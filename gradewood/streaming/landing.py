@@ -41,11 +41,13 @@ class LandingFolder(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         schema = self._forest.schema
         with Scratch(self.spark) as scratch:
-            scored = scratch.keep(predict(self._files.parse(batch, scratch, schema), self._forest))
+            parsed = self._files.parse(batch, scratch, schema)
+            # Two tables need the predictions, but voting twice is cheaper than another copy.
+            scored = predict(parsed, self._forest)
             tallies = with_rates(tally_lines(scored, schema.label, [OBJECT_KEY]))
             loads = {
                 self.scored: parsing.valid_samples(scored, schema),
-                self.quarantine: parsing.rejected_lines(scored.drop("prediction"), schema),
+                self.quarantine: parsing.rejected_lines(parsed, schema),
                 self.results: tallies.select(OBJECT_KEY, *TALLIES, "micro_f1"),
             }
             appends = [partial(table.append, rows, batch_id) for table, rows in loads.items()]

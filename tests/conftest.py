@@ -15,7 +15,7 @@ def spark():
     os.environ.setdefault("JAVA_TOOL_OPTIONS", quick_start)
     # A zone far from UTC shows up any result that depends on the session's zone.
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4,2]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.codegen.cache.maxEntries", "1000")

@@ -36,14 +36,17 @@ def test_a_scan_takes_csv_files_whatever_their_header_and_line_ends(spark, tmp_p
     ]
 
 
-def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_path):
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path, request, shuffled):
+    if shuffled:
+        request.getfixturevalue("as_if_huge")
     for name in ("a.csv", "b.csv"):
         write_file(tmp_path / name, *(line(alcohol=n) if n % 7 else "" for n in range(1, 200)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
     try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
         with Scratch(spark) as scratch:
             parsed = DelimitedFiles(spark, f"file://{tmp_path}").read(scratch)
-            assert len(parsed.inputFiles()) > 10
             found = rows_of(parsed, "object_key", "line_no", "alcohol")
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")

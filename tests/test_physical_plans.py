@@ -5,7 +5,7 @@ import re
 import pytest
 
 from gradewood import SampleSchema
-from gradewood.operators import features, joins, parsing, scoring, uploads
+from gradewood.operators import features, parsing, scoring, uploads
 from gradewood.plans import ingestion, profiles, samples, submissions
 from gradewood.sources.catalog import read_table, read_uploads
 from gradewood.sources.model_store import load_forest
@@ -48,8 +48,8 @@ def test_upload_reports_shuffle_masks_and_no_text(spark, sample_data, query):
 
 
 def test_a_large_table_of_files_is_joined_with_salts(spark, sample_data, as_if_huge):
-    submitted, lines = read_uploads(spark, sample_data)
-    joined = joins.join_lines(lines, submitted, "upload_id")
+    joined = uploads.parse_accepted(*read_uploads(spark, sample_data))
+    assert "ReadSchema: struct<upload_id:bigint,line_no:bigint>" in physical_plan(joined)
     assert "Broadcast" not in physical_plan(joined)
     assert shuffle_keys(joined)[0] == "upload_id, _salt"
 

@@ -4,12 +4,14 @@ import math
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gradewood import WINE
 from gradewood.errors import NoTrainingDataError, RejectedDataError
 from gradewood.jobs import experiments, train, tune
 from gradewood.operators.features import usable_rows
+from gradewood.operators.scoring import predict_with_scores
 from gradewood.operators.training import MAX_ROWS_PER_PARTITION, partition_count, train_forest
 from gradewood.plans import duckdb_sql, training
 from gradewood.session import literal_frame
@@ -51,6 +53,25 @@ def test_the_same_rows_and_seed_give_the_same_trees_in_any_layout(spark):
     assert first == second != reseeded
 
 
+def test_retried_tasks_give_the_same_trees(spark):
+    def fail_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
+            raise RuntimeError("executor lost")
+
+    samples = table_of(spark, learnable_samples(500))
+    flaky = samples.mapInArrow(fail_at_first_attempt, samples.schema)
+    calm, rough = (train_forest(rows, SAMPLE_KEY, params=SMALL_FOREST) for rows in (samples, flaky))
+    assert calm.fingerprint == rough.fingerprint
+
+
+@pytest.mark.parametrize("size", [1, 2])
+def test_a_tiny_table_gives_a_forest_that_votes(spark, size):
+    samples = table_of(spark, [[*features(9.0 + n), 6] for n in range(size)])
+    scored = predict_with_scores(samples, train_forest(samples, SAMPLE_KEY))
+    assert rows_of(scored, "prediction", "probability") == [(6, 1.0)] * size
+
+
 @pytest.mark.parametrize("grades", [(0, 99), (6, 6)])
 def test_a_grade_is_its_own_class_index(spark, grades):
     samples = [[*features(9.0 + side), grades[side]] for side in (0, 1) * 20]
