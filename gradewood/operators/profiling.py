@@ -36,6 +36,9 @@ SLICE_BITS = 19
 MAX_LISTED_ROWS = 50_000
 # `continuous_profile` brackets a quartile by this many standard errors of its sampled rank.
 BRACKET_ERRORS = 5
+MAX_BRACKET_SAMPLE = 1_000_000
+# `approx_profile` merges the tasks' sketches in this many groups before it merges the groups.
+MERGE_GROUPS = 256
 
 
 def exact_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -44,15 +47,11 @@ def exact_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     The scan reduces each column to its distinct values and their counts, map-side, so a dominant
     value or group costs nothing extra. Ranks are running sums of these counts.
     """
-    values = rows.select(*by, F.array(*map(finite_or_null, columns)).alias("_values"))
-    if not by:
-        nothing = F.array_repeat(F.lit(None).cast("double"), len(columns))
-        values = values.union(rows.sparkSession.range(1, numPartitions=1).select(nothing))
+    values = F.posexplode(F.array(*map(finite_or_null, columns)))
     series = [*by, "_column_no"]
-    # The outer form of explode keeps the optimizer from deriving a filter that the array is not
-    # empty, which would recompute every input column, parser and all, next to the scan.
     counts = materialize(
-        values.select(*by, F.posexplode_outer("_values").alias("_column_no", "_value"))
+        (rows if by else _with_null_row(rows))
+        .select(*by, values.alias("_column_no", "_value"))
         .groupBy(*series, "_value")
         .agg(F.count("_value").alias("_weight"))
     )
@@ -72,6 +71,12 @@ def exact_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     return _finish(summary, columns, by)
 
 
+def _with_null_row(rows: DataFrame) -> DataFrame:
+    """A row of nulls changes no statistic, but lets even an empty input report on its columns."""
+    one_row = rows.sparkSession.range(1, numPartitions=1).select()
+    return rows.unionByName(one_row, allowMissingColumns=True)
+
+
 def _rank_whole(counts: DataFrame, series: Sequence[str]) -> DataFrame:
     """Add each value's first `_rank`, from 0, and its series' size `_n` and `_mean`."""
     return _accumulate(counts, series, "_value", F.col("_value") * F.col("_weight"))
@@ -120,10 +125,35 @@ def _accumulate(parts: DataFrame, series: Sequence[str], order: str, total: Colu
 
 
 def approx_profile(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
-    """Profile in one scan and no row shuffle. Only the quartiles err, by `rank_error` at most."""
-    shares, accuracy = F.lit(list(QUARTILES.values())), math.ceil(2 / rank_error)
-    summary = _summarise(rows, columns, lambda _, v: F.percentile_approx(v, shares, accuracy))
-    quartiles = {name: F.col("_extra")[index] for index, name in enumerate(QUARTILES)}
+    """Profile in one scan and no row shuffle. Only the quartiles err, within `rank_error`.
+
+    They come from KLL sketches, sized so that `rank_error` is about seven standard errors. The
+    sketches are merged in two steps, because one task could not take those of a whole cluster.
+    """
+    size = math.ceil(8 / rank_error)
+    merge_group = F.spark_partition_id() % MERGE_GROUPS
+    partials = _summarise(
+        _with_null_row(rows), columns, lambda _, v: F.kll_sketch_agg_double(v, size), merge_group
+    )
+    n, same_column = F.col("n_values"), Window.partitionBy("_column_no")
+    mean = F.try_divide(F.sum(n * F.col("mean")).over(same_column), F.sum(n).over(same_column))
+    squares = "(n_values - 1) * coalesce(std * std, 0) + n_values * pow(mean - _mean, 2)"
+    summary = (
+        partials.withColumn("_mean", mean)
+        .groupBy("_column_no")
+        .agg(
+            F.expr("sum(n_values) AS n_values"),
+            F.expr("max(_mean) AS mean"),
+            F.expr(f"sqrt(try_divide(sum({squares}), sum(n_values) - 1)) AS std"),
+            F.expr("min(min_value) AS min_value"),
+            F.expr("max(max_value) AS max_value"),
+            F.kll_merge_agg_double("_extra", size).alias("_sketch"),
+        )
+    )
+    quartiles = {
+        name: F.when(n > 0, F.kll_sketch_get_quantile_double("_sketch", F.lit(p)))
+        for name, p in QUARTILES.items()
+    }
     return _finish(summary.withColumns(quartiles), columns)
 
 
@@ -135,7 +165,7 @@ def moment_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _summarise(
-    rows: DataFrame, columns: Sequence[str], extra: Callable[[int, Column], Column]
+    rows: DataFrame, columns: Sequence[str], extra: Callable[[int, Column], Column], *by: Column
 ) -> DataFrame:
     """Per column: exact moments and extremes, and an `_extra` aggregate of its number and value."""
     values = rows.select(*(finite_or_null(name).alias(f"v{i}") for i, name in enumerate(columns)))
@@ -150,7 +180,8 @@ def _summarise(
         for column_no, v in enumerate(values.columns)
     )
     return (
-        values.agg(F.array(*summaries).alias("summaries"))
+        values.groupBy(*by)
+        .agg(F.array(*summaries).alias("summaries"))
         .select(F.posexplode_outer("summaries").alias("_column_no", "summary"))
         .select("_column_no", "summary.moments.*", "summary._extra")
     )
@@ -193,7 +224,7 @@ def continuous_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _sample_brackets(rows: DataFrame, columns: Sequence[str]) -> list[list[tuple[float, float]]]:
     """Per column and quartile, the lowest and highest value that the quartile is likely to be."""
     n_rows = max(rows.count(), 1)
-    n_sampled = min(n_rows, 8 * n_rows ** (2 / 3))
+    n_sampled = min(n_rows, 8 * n_rows ** (2 / 3), MAX_BRACKET_SAMPLE)
     margin = min(BRACKET_ERRORS * 0.5 / math.sqrt(n_sampled), 0.125)
     shares = F.lit([p + side * margin for p in QUARTILES.values() for side in (-1, 1)])
     accuracy = math.ceil(4 * math.sqrt(n_sampled))

@@ -39,13 +39,14 @@ class RetrainPolicy:
     `min_growth` since the last one. Geometric steps keep the cost of all fits together within a
     constant factor of the last. The challenger has seen fresher data, so it is published unless
     its micro-F1 on the `holdout` share is more than `max_regression` below the incumbent's.
+    Its trees are deeper than the first model's, because the pool is several times as large.
     """
 
     min_new_samples: int = 100
     min_growth: float = 0.5
     holdout: float = 0.2
     max_regression: float = 0.01
-    params: ForestParams = ForestParams()
+    params: ForestParams = ForestParams(max_depth=8)
     seed: int = DEFAULT_SEED
 
     def is_due(self, n_uploaded: int, n_at_last_fit: int) -> bool:

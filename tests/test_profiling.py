@@ -88,6 +88,14 @@ def test_tiny_files_and_a_huge_one_each_get_their_profile(spark, awkward, as_if_
             assert_described(row, awkward[awkward.file == row.file][row.column_name])
 
 
+def test_merged_sketches_of_sorted_distinct_values_keep_their_rank_error(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "MERGE_GROUPS", 3)
+    size = 1_000_000
+    (row,) = profiling.approx_profile(spark.range(size, numPartitions=20), ["id"]).collect()
+    assert (row.mean, row.std) == pytest.approx(((size - 1) / 2, np.arange(size).std(ddof=1)))
+    assert all(abs(row[name] / size - p) <= 0.001 for name, p in profiling.QUARTILES.items())
+
+
 def test_approximate_quartiles_keep_their_rank_error(spark, any_data):
     parsable = duckdb_sql.parsed(duckdb_sql.UPLOAD_LINES, duckdb_sql.IS_PARSABLE)
     samples = run_sql(f"SELECT {', '.join(WINE.columns)} FROM {parsable}", any_data).to_pandas()
