@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
@@ -138,6 +138,11 @@ class Forest:
         parts = voter.children, voter.feature, voter.threshold, voter.grades, voter.shares
         return hashlib.sha256(b"".join(part.tobytes() for part in parts)).hexdigest()
 
+    def first_trees(self, num_trees: int) -> Forest:
+        """The first trees as a forest. Trees grow independently, so a refit is no better."""
+        nodes = self.nodes.filter(pc.field("tree_no") < num_trees)
+        return Forest(self.uid, self.schema, replace(self.params, num_trees=num_trees), nodes)
+
     def node_frame(self, spark: SparkSession) -> DataFrame:
         """The trees as a DataFrame, one row per node."""
         return spark.createDataFrame(self.nodes)

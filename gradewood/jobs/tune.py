@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import product, starmap
 
 from pyspark.sql import DataFrame
@@ -19,7 +18,7 @@ from gradewood.operators.features import usable_rows
 from gradewood.operators.metrics import compare_forests
 from gradewood.operators.training import TrainingSet
 from gradewood.schema import WINE, SampleSchema
-from gradewood.session import literal_frame, run_together, spread
+from gradewood.session import literal_frame, spread
 from gradewood.sources.model_store import ModelStore
 
 GRID_TREES = (20, 30)
@@ -66,8 +65,7 @@ def search_grid(
 ) -> DataFrame:
     """Fit every candidate, judge all in one validation pass, publish the best and list them."""
     with TrainingSet(usable_rows(training, schema), key, schema, seed=seed) as fitted:
-        fits = [partial(fitted.fit, params) for params in candidates]
-        forests = run_together(training.sparkSession, fits, parallelism)
+        forests = fitted.fit_all(candidates, parallelism)
     return _publish_best(_judge(forests, validation), fitted, model)
 
 
@@ -88,13 +86,13 @@ def deepen_until_plateau(
     Publishes the best of those that were fitted, and lists them.
     """
     with TrainingSet(usable_rows(training, schema), key, schema, seed=seed) as fitted:
-        fits = [partial(fitted.fit, replace(params, max_depth=depth)) for depth in depths]
+        candidates = [replace(params, max_depth=depth) for depth in depths]
         # A gain takes two forests to measure, so the first two need not wait for each other.
-        trials = _judge(run_together(training.sparkSession, fits[:2]), validation)
-        for fit in fits[2:]:
+        trials = _judge(fitted.fit_all(candidates[:2]), validation)
+        for deeper in candidates[2:]:
             if trials[-1].gain_over(trials[-2]) < min_gain:
                 break
-            trials += _judge([fit()], validation)
+            trials += _judge([fitted.fit(deeper)], validation)
     return _publish_best(trials, fitted, model)
 
 

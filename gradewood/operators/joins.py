@@ -12,15 +12,22 @@ RUN_BITS = 8
 SALTS = 65_521
 
 
-def join_lines(lines: DataFrame, files: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join distinct lines to at most one row per file, without gathering a file in one task.
+def join_lines(
+    lines: DataFrame, files: DataFrame, key: str, how: str = "inner", has_repeats: bool = False
+) -> DataFrame:
+    """Join lines to at most one row per file, without gathering a file in one task.
 
     A small `files` side is broadcast. Otherwise the join is salted by line number, and a file's
     row is repeated only for the salts that its lines really have: once for nearly all files, and
     `SALTS` times at most for a huge one.
+
+    No salt separates the repeats of a line. If `lines` `has_repeats`, they are therefore dropped
+    ahead of a salted join, but not of a broadcast one; the caller must be indifferent to them.
     """
     if can_broadcast(files):
         return lines.join(F.broadcast(files), key, how)
+    if has_repeats:
+        lines = lines.distinct()
     salted = lines.withColumn("_salt", F.shiftright("line_no", RUN_BITS) % SALTS)
     per_salt = salted.select(key, "_salt").distinct().join(files, key)
     return salted.join(per_salt, [key, "_salt"], how).drop("_salt")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -18,6 +20,7 @@ from gradewood.functions.values import is_usable, quoted
 from gradewood.operators.features import feature_vector, unusable_rows
 from gradewood.operators.sampling import DEFAULT_FRACTION, exact_draw
 from gradewood.schema import WINE, SampleSchema
+from gradewood.session import run_together
 from gradewood.sources.mllib import read_mllib_nodes
 from gradewood.sources.scratch import Scratch
 
@@ -98,6 +101,19 @@ class TrainingSet:
             nodes = collect_nodes(nodes.withColumn("class_counts", F.expr(f"array({by_grade})")))
         return Forest(model.uid, self.schema, params, nodes)
 
+    def fit_all(self, candidates: Sequence[ForestParams], parallelism: int = 4) -> list[Forest]:
+        """Grow a forest for each candidate, side by side.
+
+        Candidates that differ only in their number of trees share the trees that they have in
+        common. That saves growing them twice, and keeps luck out of their comparison.
+        """
+        largest: dict[ForestParams, ForestParams] = {}
+        for params in sorted(candidates, key=lambda params: params.num_trees):
+            largest[replace(params, num_trees=0)] = params
+        fits = [partial(self.fit, params) for params in largest.values()]
+        grown = dict(zip(largest, run_together(self.rows.sparkSession, fits, parallelism)))
+        return [grown[replace(p, num_trees=0)].first_trees(p.num_trees) for p in candidates]
+
     def _lay_out(self, key: Sequence[str]) -> DataFrame:
         """Give each row a place that depends on the data alone. An unusable row gets no grade.
 

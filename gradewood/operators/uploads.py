@@ -20,7 +20,7 @@ from gradewood.operators.metrics import confusion_counts
 from gradewood.operators.redelivery import count_lines
 from gradewood.operators.scoring import predict, predict_by_model
 from gradewood.schema import WINE, SampleSchema
-from gradewood.session import can_broadcast, spread
+from gradewood.session import spread
 from gradewood.sources.scratch import Scratch
 
 UPLOAD_ID = "upload_id"
@@ -63,12 +63,8 @@ def parse_accepted(uploads: DataFrame, lines: DataFrame, schema: SampleSchema =
 
 
 def _parse_with_repeats(uploads: DataFrame, lines: DataFrame, schema: SampleSchema) -> DataFrame:
-    """The parsed data lines of `uploads`, with its columns, for counts that ignore repeats.
-
-    Repeats are dropped only ahead of a shuffled join, where they would all meet in one task.
-    """
-    lines = spread(lines) if can_broadcast(uploads) else lines.distinct()
-    own_lines = join_lines(lines, uploads, UPLOAD_ID)
+    """The parsed data lines of `uploads`, with its columns, for counts that ignore repeats."""
+    own_lines = join_lines(spread(lines), uploads, UPLOAD_ID, has_repeats=True)
     return parsing.parse_text(own_lines.where(parsing.is_data_line()), schema)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewood.functions.values import is_grade
-from gradewood.operators import audits, parsing, profiling, uploads
+from gradewood.operators import audits, drift, parsing, profiling, uploads
 from gradewood.plans import duckdb_sql as sql
 from gradewood.schema import WINE
 from gradewood.session import literal_frame
@@ -77,7 +77,7 @@ def compare_dataset_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     placeholders = literal_frame(spark, [(name,) for name in DATASETS], "dataset string")
     samples = parsing.parsable_samples(parsed).unionByName(placeholders, allowMissingColumns=True)
     profiles = profiling.exact_profile(samples, WINE.columns, by=["dataset"])
-    return profiling.with_mean_shift(profiles, "dataset", baseline="training")
+    return drift.with_mean_shift(profiles, "dataset", baseline="training")
 
 
 _DATASET_SAMPLES = " UNION ALL BY NAME ".join(
@@ -100,7 +100,7 @@ def upload_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     uploaded = parsing.valid_samples(uploads.parse_accepted(*read_uploads(spark, data_dir)))
     trained = parsing.parse_lines(read_table(spark, data_dir, "training_lines"))
     baseline = parsing.valid_samples(trained)
-    return profiling.largest_mean_shift(uploaded, baseline, WINE.features, uploads.UPLOAD_ID)
+    return drift.largest_mean_shift(uploaded, baseline, WINE.features, uploads.UPLOAD_ID)
 
 
 UPLOAD_DRIFT_SQL = f"""

@@ -6,6 +6,8 @@ from dataclasses import dataclass, replace
 
 # A grade is its own class index, so this also bounds the width of every class histogram.
 MAX_GRADE = 99
+# Columns that parsing, oversampling and scoring add beside a sample's own.
+RESERVED_NAMES = frozenset({"object_key", "line_no", "line_text", "fault", "copy_no", "prediction"})
 
 
 @dataclass(frozen=True)
@@ -20,8 +22,11 @@ class SampleSchema:
         object.__setattr__(self, "features", tuple(self.features))
         if not self.features:
             raise ValueError("a sample needs at least one feature")
-        if len({name.lower() for name in self.columns}) != len(self.columns):
+        names = {name.lower() for name in self.columns}
+        if len(names) != len(self.columns):
             raise ValueError(f"column names must differ: {self.columns}")
+        if names & RESERVED_NAMES:
+            raise ValueError(f"these column names are reserved: {sorted(names & RESERVED_NAMES)}")
         if len(self.delimiter) != 1 or self.delimiter.isalnum() or self.delimiter in '+-."':
             raise ValueError(f"{self.delimiter!r} cannot separate numbers")
 

@@ -17,6 +17,7 @@ from gradewood.functions.values import quoted
 
 T = TypeVar("T")
 
+MAX_BROADCAST_ROWS = 2_000_000
 # The compressed input per core between which a scan is worth spreading; see `spread`.
 MIN_SPREAD_BYTES = 240 * 1024
 MAX_SPREAD_BYTES = 32 * 1024**2
@@ -66,9 +67,12 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def can_broadcast(frame: DataFrame) -> bool:
-    """True if a frame is known to be within the session's limit for broadcast joins."""
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+    """True if a frame is within the session's limit for broadcast joins, and has few enough rows.
+
+    The estimate is of compressed bytes and by itself bounds nothing, but it makes the count cheap.
+    """
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= limit and frame.count() <= MAX_BROADCAST_ROWS
 
 
 def spread(scan: DataFrame) -> DataFrame:

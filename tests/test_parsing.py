@@ -81,7 +81,8 @@ def test_other_columns_and_delimiters(spark, delimiter):
 
 
 @pytest.mark.parametrize(
-    "arguments", [([], "y"), (["a", "A"], "y"), (["a"], "a"), (["a"], "y", "."), (["a"], "y", "")]
+    "arguments",
+    [([],), (["a", "A"],), (["a"], "a"), (["Fault"],), (["a"], "y", "."), (["a"], "y", "")],
 )
 def test_ambiguous_schemas_are_refused(arguments):
     with pytest.raises(ValueError):

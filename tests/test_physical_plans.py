@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from gradewood import SampleSchema
+from gradewood import SampleSchema, session
 from gradewood.operators import features, parsing, scoring, uploads
 from gradewood.plans import ingestion, profiles, samples, submissions
 from gradewood.sources.catalog import read_table, read_uploads
@@ -54,6 +54,13 @@ def test_a_large_table_of_files_is_joined_with_salts(spark, sample_data, as_if_h
     assert shuffle_keys(joined)[0] == "upload_id, _salt"
 
 
+def test_files_that_compress_well_are_counted_before_a_broadcast(spark, sample_data, monkeypatch):
+    submitted = read_table(spark, sample_data, "uploads")
+    assert session.can_broadcast(submitted)
+    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", submitted.count() - 1)
+    assert not session.can_broadcast(submitted)
+
+
 def test_a_load_of_uploads_pushes_its_id_range_into_the_scan(spark, sample_data):
     submitted, lines = read_uploads(spark, sample_data)
     plan = physical_plan(lines.where(uploads.in_id_range(submitted)))

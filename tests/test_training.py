@@ -12,7 +12,12 @@ from gradewood.errors import NoTrainingDataError, RejectedDataError
 from gradewood.jobs import experiments, train, tune
 from gradewood.operators.features import usable_rows
 from gradewood.operators.scoring import predict_with_scores
-from gradewood.operators.training import MAX_ROWS_PER_PARTITION, partition_count, train_forest
+from gradewood.operators.training import (
+    MAX_ROWS_PER_PARTITION,
+    TrainingSet,
+    partition_count,
+    train_forest,
+)
 from gradewood.plans import duckdb_sql, training
 from gradewood.session import literal_frame
 from gradewood.sources.catalog import SAMPLE_KEY, SCHEMAS, read_table
@@ -81,6 +86,16 @@ def test_a_grade_is_its_own_class_index(spark, grades):
     assert tuple(plain_vote(nodes, features(alcohol))[0] for alcohol in (9.0, 10.0)) == grades
 
 
+def test_candidates_get_their_own_parameters_and_share_only_common_trees(spark):
+    changes = {}, {"max_depth": 1}, {"num_trees": 5}
+    candidates = [replace(SMALL_FOREST, **change) for change in changes]
+    with TrainingSet(table_of(spark, learnable_samples(200)), SAMPLE_KEY) as prepared:
+        small, shallow, large = forests = prepared.fit_all(candidates)
+    assert [forest.params for forest in forests] == candidates
+    assert (small.num_trees, shallow.depth, large.num_trees) == (3, 1, 5)
+    assert large.nodes.slice(0, len(small.nodes)) == small.nodes
+
+
 def test_rows_are_checked_before_fitting(spark):
     with pytest.raises(NoTrainingDataError):
         train_forest(table_of(spark, []), SAMPLE_KEY)
