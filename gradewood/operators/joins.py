@@ -2,32 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewood.session import can_broadcast
 
-# Each run of 2**RUN_BITS consecutive lines takes the next of this many salts.
+# A run is 2**RUN_BITS consecutive line numbers of a file. Most files are a single run.
 RUN_BITS = 8
+# Each run of a file takes the next of this many salts.
 SALTS = 65_521
 
 
-def join_lines(
-    lines: DataFrame, files: DataFrame, key: str, how: str = "inner", has_repeats: bool = False
-) -> DataFrame:
-    """Join lines to at most one row per file, without gathering a file in one task.
+def run_number() -> Column:
+    """The run of its file that a line belongs to."""
+    return F.shiftright("line_no", RUN_BITS)
 
-    A small `files` side is broadcast. Otherwise the join is salted by line number, and a file's
-    row is repeated only for the salts that its lines really have: once for nearly all files, and
-    `SALTS` times at most for a huge one.
 
-    No salt separates the repeats of a line. If `lines` `has_repeats`, they are therefore dropped
-    ahead of a salted join, but not of a broadcast one; the caller must be indifferent to them.
-    """
+def join_lines(lines: DataFrame, files: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join distinct lines to at most one row per file, without gathering a file in one task."""
     if can_broadcast(files):
         return lines.join(F.broadcast(files), key, how)
-    if has_repeats:
-        lines = lines.distinct()
-    salted = lines.withColumn("_salt", F.shiftright("line_no", RUN_BITS) % SALTS)
+    return salted_join(lines, run_number(), files, key, how)
+
+
+def salted_join(
+    rows: DataFrame, run: Column, files: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
+    """Join by file and by a salt taken from each row's `run`.
+
+    A file's row is repeated only for the salts that it really has: once for nearly all files, and
+    `SALTS` times at most for a huge one.
+    """
+    salted = rows.withColumn("_salt", run % SALTS)
     per_salt = salted.select(key, "_salt").distinct().join(files, key)
     return salted.join(per_salt, [key, "_salt"], how).drop("_salt")

@@ -1,8 +1,9 @@
-"""Counting each line once although it may be delivered many times, without shuffling its text.
+"""Taking each line once, although it may be delivered any number of times.
 
-A line sets one bit in a 64-bit word of its file. Setting a bit again changes nothing, so the words
-can be combined map-side, across tasks and across stream batches, in any order. For a typical file
-a single row of masks crosses the shuffle in place of all its lines.
+Jobs that need the lines themselves shuffle their text once, in *bundles*: the distinct lines of one
+run of a file. Jobs that only count lines shuffle no text at all. A line sets one bit in a 64-bit
+*mask* of its file, and setting a bit again changes nothing, so masks can be combined map-side,
+across tasks and across stream batches, in any order.
 """
 
 from __future__ import annotations
@@ -12,6 +13,45 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradewood.operators.joins import run_number, salted_join
+from gradewood.session import can_broadcast, spread
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each line once.
+
+    Like `distinct`, this drops repeats map-side and spreads a huge file evenly. Unlike it, this
+    keeps a small file's lines together, so that what follows can still combine them map-side.
+    """
+    return _unbundle(_bundle(lines))
+
+
+def lines_of(files: DataFrame, lines: DataFrame, key: str, may_repeat: bool = False) -> DataFrame:
+    """Each line of `files` once, with its file's columns. The text is shuffled once at most.
+
+    A caller that counts by masks can allow lines to repeat; for few files that saves the shuffle.
+    """
+    if can_broadcast(files):
+        if may_repeat:
+            return spread(lines).join(F.broadcast(files), key)
+        return distinct_lines(lines.join(F.broadcast(files), key))
+    runs = lines.select(key, run_number().alias("_run")).distinct()
+    per_run = salted_join(runs, F.col("_run"), files, key)
+    # The bundles are already partitioned by these keys, so only the small side moves.
+    return _unbundle(_bundle(lines).join(per_run, [key, "_run"]))
+
+
+def _bundle(lines: DataFrame) -> DataFrame:
+    """One row per file and run, whose set of lines is bounded by the length of a run."""
+    file_columns = lines.drop("line_no", "line_text").columns
+    return lines.groupBy(*file_columns, run_number().alias("_run")).agg(
+        F.collect_set(F.struct("line_no", "line_text")).alias("_lines")
+    )
+
+
+def _unbundle(bundles: DataFrame) -> DataFrame:
+    return bundles.select("*", F.inline_outer("_lines")).drop("_run", "_lines")
+
 
 def line_masks(lines: DataFrame, by: Sequence[str], kinds: Mapping[str, Column]) -> DataFrame:
     """Per group and `word`, a mask of the lines of each kind. `by` must include the file's key."""

@@ -17,10 +17,9 @@ from gradewood.functions.values import quoted
 from gradewood.operators import parsing, verdicts
 from gradewood.operators.joins import join_lines
 from gradewood.operators.metrics import confusion_counts
-from gradewood.operators.redelivery import count_lines
+from gradewood.operators.redelivery import count_lines, distinct_lines, lines_of
 from gradewood.operators.scoring import predict, predict_by_model
 from gradewood.schema import WINE, SampleSchema
-from gradewood.session import spread
 from gradewood.sources.scratch import Scratch
 
 UPLOAD_ID = "upload_id"
@@ -39,8 +38,8 @@ def refusal() -> Column:
 
 
 def distinct_data_lines(lines: DataFrame) -> DataFrame:
-    """Each data line once. The shuffle key includes the line number, so no upload is a hot key."""
-    return lines.where(parsing.is_data_line()).distinct()
+    """Each data line once."""
+    return distinct_lines(lines.where(parsing.is_data_line()))
 
 
 def in_id_range(load: DataFrame) -> Column:
@@ -56,15 +55,14 @@ def parse_distinct(lines: DataFrame, schema: SampleSchema = WINE) -> DataFrame:
 
 def parse_accepted(uploads: DataFrame, lines: DataFrame, schema: SampleSchema = WINE) -> DataFrame:
     """Each data line of the accepted uploads once, parsed."""
-    wanted = accepted(uploads).select(UPLOAD_ID)
-    # Filtering after the join lets it find its salts without reading any text.
-    own_lines = join_lines(lines.distinct(), wanted, UPLOAD_ID, "left_semi")
-    return parsing.parse_text(own_lines.where(parsing.is_data_line()), schema)
+    return _parse_own(accepted(uploads).select(UPLOAD_ID), lines, schema, may_repeat=False)
 
 
-def _parse_with_repeats(uploads: DataFrame, lines: DataFrame, schema: SampleSchema) -> DataFrame:
-    """The parsed data lines of `uploads`, with its columns, for counts that ignore repeats."""
-    own_lines = join_lines(spread(lines), uploads, UPLOAD_ID, has_repeats=True)
+def _parse_own(
+    uploads: DataFrame, lines: DataFrame, schema: SampleSchema, may_repeat: bool
+) -> DataFrame:
+    # Filtering after the join lets it find each upload's runs without reading any text.
+    own_lines = lines_of(uploads, lines, UPLOAD_ID, may_repeat)
     return parsing.parse_text(own_lines.where(parsing.is_data_line()), schema)
 
 
@@ -76,7 +74,7 @@ def judge_uploads(uploads: DataFrame, lines: DataFrame, forest: Forest) -> DataF
 def judge_load(uploads: DataFrame, lines: DataFrame, forest: Forest) -> DataFrame:
     """`judge_uploads` for a load that owns only some of `lines`; the rest is never parsed."""
     wanted = accepted(uploads).select(UPLOAD_ID)
-    return _judge(uploads, _parse_with_repeats(wanted, lines, forest.schema), forest)
+    return _judge(uploads, _parse_own(wanted, lines, forest.schema, may_repeat=True), forest)
 
 
 def _judge(uploads: DataFrame, parsed: DataFrame, forest: Forest) -> DataFrame:
@@ -113,7 +111,8 @@ def judge_by_model(
     """
     schema = next(iter(forests.values())).schema
     routes = accepted(uploads).select(UPLOAD_ID, model_id.alias("model_id"))
-    scored = predict_by_model(_parse_with_repeats(routes, lines, schema), forests, "model_id")
+    parsed = _parse_own(routes, lines, schema, may_repeat=True)
+    scored = predict_by_model(parsed, forests, "model_id")
     n_correct = F.when(F.col("model_id").isNotNull(), F.col("n_correct"))
     return (
         verdicts.tally_redelivered_lines(scored, schema.label, [UPLOAD_ID, "model_id"])

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from gradewood import SampleSchema, session
-from gradewood.operators import features, parsing, scoring, uploads
+from gradewood.operators import features, joins, parsing, scoring, uploads
 from gradewood.plans import ingestion, profiles, samples, submissions
 from gradewood.sources.catalog import read_table, read_uploads
 from gradewood.sources.model_store import load_forest
@@ -48,12 +48,24 @@ def test_upload_reports_shuffle_masks_and_no_text(spark, sample_data, query):
 
 
 def test_a_large_table_of_files_is_joined_with_salts(spark, sample_data, as_if_huge):
-    joined = uploads.parse_accepted(*read_uploads(spark, sample_data))
-    assert "ReadSchema: struct<upload_id:bigint,line_no:bigint>" in physical_plan(joined)
+    submitted, lines = read_uploads(spark, sample_data)
+    joined = joins.join_lines(lines, submitted, "upload_id")
     assert "Broadcast" not in physical_plan(joined)
     assert shuffle_keys(joined)[0] == "upload_id, _salt"
 
 
+def test_dropping_repeats_and_joining_share_one_shuffle_of_the_text(spark, sample_data, as_if_huge):
+    def text_shuffles(node):
+        has_text = re.search("string|binary", node.schemaString()) is not None
+        children = (node.children().apply(n) for n in range(node.children().size()))
+        return (has_text and node.nodeName() == "Exchange") + sum(map(text_shuffles, children))
+
+    parsed = uploads.parse_accepted(*read_uploads(spark, sample_data))
+    assert text_shuffles(parsed._jdf.queryExecution().executedPlan().initialPlan()) == 1
+    assert "ReadSchema: struct<upload_id:bigint,line_no:bigint>" in physical_plan(parsed)
+    assert "Broadcast" not in physical_plan(parsed)
+
+
 def test_files_that_compress_well_are_counted_before_a_broadcast(spark, sample_data, monkeypatch):
     submitted = read_table(spark, sample_data, "uploads")
     assert session.can_broadcast(submitted)
