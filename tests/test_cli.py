@@ -3,8 +3,20 @@
 import pytest
 
 from gradewood.cli import main
+from gradewood.plans.submissions import SCORED_UPLOADS_SQL
+from gradewood.sources.model_store import load_forest
 from gradewood.sources.tables import Table
-from tests.support import HEADER, learnable_lines, line, rows_of, write_file
+from tests.odd_tables import UPLOADS
+from tests.support import (
+    HEADER,
+    add_rows,
+    assert_matches_sql,
+    learnable_lines,
+    learnable_samples,
+    line,
+    rows_of,
+    write_file,
+)
 
 
 @pytest.fixture
@@ -34,6 +46,21 @@ def test_train_then_validate_test_score_and_watch(spark, tmp_path, run, capsys):
     assert rows_of(stored("scored/export"), "object_key", "prediction") == [("c.csv", 7)]
 
 
+def test_tune_then_export_answer_and_rescore(spark, tmp_path, odd_data, run):
+    add_rows(tmp_path, "training_samples", [(n, *s) for n, s in enumerate(learnable_samples(200))])
+    tables = "--training @training_samples.parquet --validation @training_samples.parquet"
+    assert run(f"tune {tables} --model @model --trees 4 --depth 1 5 --impurity gini") == 0
+    assert run("export-model --model @model --output @exported") == 0
+    tuned = load_forest(spark, f"{tmp_path}/exported")
+    assert tuned.params.max_depth == 5
+
+    assert run(f"answer --input {odd_data} --model @exported --output @answers") == 0
+    assert Table(spark, f"{tmp_path}/answers/report").read().count() == len(UPLOADS)
+    assert run(f"rescore --table @answers/scored --model {odd_data}") == 0
+    rescored = Table(spark, f"{tmp_path}/answers/scored").read().drop("old_prediction")
+    assert_matches_sql(rescored, SCORED_UPLOADS_SQL, odd_data)
+
+
 def test_a_named_query_stores_its_result(spark, tmp_path, odd_data, run):
     assert run(f"query grade_distribution --input {odd_data} --output @out") == 0
     assert Table(spark, f"{tmp_path}/out/result").read().where("is_majority").count() == 2

@@ -5,6 +5,7 @@ import threading
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gradewood import ForestParams
 from gradewood.plans import streams
 from gradewood.sources.filesystem import Location
 from gradewood.sources.model_store import ModelStore
@@ -145,6 +146,32 @@ def test_scoring_goes_on_during_a_fit_and_then_takes_up_the_new_model(spark, tmp
     assert trainer.pool.read().count() == 520
 
 
+def test_a_worse_challenger_is_recorded_but_not_published(spark, tmp_path):
+    texts = [line(5, 9.0), line(6, 12.0)] * 100
+    data_dir = write_tables(tmp_path / "data", upload_lines=numbered(1, HEADER, *texts))
+    bare_roots = RetrainPolicy(params=ForestParams(num_trees=2, max_depth=0))
+    _, trainer = live_jobs(spark, data_dir, f"{tmp_path}/model", str(tmp_path), policy=bare_roots)
+    trainer.catch_up()
+    assert rows_of(trainer.attempts.read(), "incumbent_f1", "published") == [(1.0, False)]
+    assert ModelStore(spark, f"{tmp_path}/model").version() == 1
+
+
+def test_a_stop_right_after_a_swap_does_not_swap_again(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("power cut")
+
+    lines = numbered(1, HEADER, *learnable_lines(200))
+    data_dir = write_tables(tmp_path / "data", upload_lines=lines)
+    policy = RetrainPolicy(params=SMALL_FOREST)
+    _, trainer = live_jobs(spark, data_dir, f"{tmp_path}/model", str(tmp_path), policy=policy)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(trainer.attempts, "append", stop)
+        trainer.catch_up()
+    trainer.catch_up()
+    assert rows_of(trainer.attempts.read(), "n_uploaded", "published") == [(200, True)]
+    assert ModelStore(spark, f"{tmp_path}/model").version() == 2
+
+
 def test_the_policy_waits_for_growth_and_turns_down_a_worse_model():
     policy = RetrainPolicy(min_new_samples=100, min_growth=0.5, max_regression=0.01)
     assert policy.is_due(100, 0) and not policy.is_due(99, 0)
