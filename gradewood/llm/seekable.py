@@ -18,8 +18,9 @@ from gradewood.errors import GradewoodError
 _SEEK_TABLE_MAGIC = 0x184D2A5E
 _FOOTER_MAGIC = 0x8F92EAB1
 _HAS_CHECKSUMS = 0x80
-_HEADER = struct.Struct("<II")
-_FOOTER = struct.Struct("<IBI")
+_HEADER = "<II"
+_FOOTER = "<IBI"
+_FOOTER_SIZE = struct.calcsize(_FOOTER)
 _ENTRY = np.dtype([("compressed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 
 
@@ -41,9 +42,9 @@ class FrameWriter:
         self._entries.append((len(frame), len(content), _checksum(content)))
 
     def finish(self) -> None:
-        footer = _FOOTER.pack(len(self._entries), _HAS_CHECKSUMS, _FOOTER_MAGIC)
+        footer = struct.pack(_FOOTER, len(self._entries), _HAS_CHECKSUMS, _FOOTER_MAGIC)
         table = np.array(self._entries, _ENTRY).tobytes() + footer
-        self._stream.write(_HEADER.pack(_SEEK_TABLE_MAGIC, len(table)) + table)
+        self._stream.write(struct.pack(_HEADER, _SEEK_TABLE_MAGIC, len(table)) + table)
 
 
 class FrameReader:
@@ -53,8 +54,8 @@ class FrameReader:
         self._stream = stream
         self._name = name
         self._decompressor = zstandard.ZstdDecompressor()
-        table_end = stream.seek(0, 2) - _FOOTER.size
-        n_frames, flags, magic = _FOOTER.unpack(self._read(table_end, _FOOTER.size))
+        table_end = stream.seek(0, 2) - _FOOTER_SIZE
+        n_frames, flags, magic = struct.unpack(_FOOTER, self._read(table_end, _FOOTER_SIZE))
         if (flags, magic) != (_HAS_CHECKSUMS, _FOOTER_MAGIC):
             raise CorruptFileError(f"{name} does not end in a seek table with checksums")
         table_size = n_frames * _ENTRY.itemsize

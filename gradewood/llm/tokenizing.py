@@ -6,7 +6,7 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -21,7 +21,7 @@ from gradewood.llm.batches import bounded_slices
 ID_TYPE = np.dtype("<u4")
 
 _BYTES_PER_SLICE = 2 * 1024**2
-_MAX_REMEMBERED_BYTES = 6 * 1024**2
+_MAX_REMEMBERED_BYTES = 12 * 1024**2
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,12 +42,16 @@ class DocumentEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's ids, without added special tokens, and then the end id. Null is empty."""
-        tokenizer = _load(self.definition)
         end = np.array([self.end_id], ID_TYPE)
         for part in bounded_slices(pc.binary_length(texts), _BYTES_PER_SLICE):
-            for ids in tokenizer.encode(texts[part].fill_null("")):
+            for ids in self._tokenizer.encode(texts[part].fill_null("")):
                 yield np.concatenate((ids, end))
 
+    @cached_property
+    def _tokenizer(self) -> _TextTokenizer:
+        by_word = _WordTokenizer.suits(json.loads(self.definition))
+        return (_WordTokenizer if by_word else _TextTokenizer)(self.definition)
+
 
 class _TextTokenizer:
     """Any tokenizer, applied to whole texts."""
@@ -126,13 +130,6 @@ class _WordTokenizer(_TextTokenizer):
         self._known_bytes += int(word_ends[-1])
 
 
-@lru_cache(maxsize=1)
-def _load(definition: str) -> _TextTokenizer:
-    """A worker's tokenizer, which keeps the words that it has seen from task to task."""
-    by_word = _WordTokenizer.suits(json.loads(definition))
-    return _WordTokenizer(definition) if by_word else _TextTokenizer(definition)
-
-
 def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values' bounds, from 0, and their bytes end to end."""
     values = values.cast(pa.large_binary())
