@@ -1,6 +1,13 @@
 """Check, profile and grade laboratory samples with random forests on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from gradewood.forest import Forest, ForestParams
 from gradewood.schema import WINE, SampleSchema
 
 __all__ = ["WINE", "Forest", "ForestParams", "SampleSchema"]
+
+# Tasks carry the code that they need with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,18 +6,13 @@ totals within `TIE_TOLERANCE` of it tie, and the lowest such grade is chosen.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 
 TIE_TOLERANCE = 1e-9
 
-# Tasks carry this module with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def feature_matrix(columns: Sequence[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
     """A features-by-samples matrix, and which samples lack a feature."""
