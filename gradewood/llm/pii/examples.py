@@ -10,7 +10,8 @@ from gradewood.llm.pii.candidates import luhn_remainder
 from gradewood.llm.spans import no_spans, span
 from gradewood.session import literal_frame
 
-# In a shape, # is a random digit, % a hexadecimal digit, ? a letter, and a final ! the Luhn digit.
+# In a shape, # is a random digit, % a hexadecimal digit and ? a letter. At its end, ! is the right
+# Luhn digit and ~ a wrong one.
 _ALPHABETS = {"#": "0123456789", "%": "0123456789abcdef", "?": "abcdefghijklmnopqrstuvwxyz"}
 
 _NO_CUE = ("", "and then ", "see: ", "row 12 ", "she left a note, ")
@@ -22,7 +23,7 @@ _INSIDE_A_CODE = ("ref-", "img_", "items/", "SKU")
 _TRAILS = ("", ".", " and so on", ", thanks", "\nNext line", " 17 times")
 
 _PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "### ### ####", "+# (###) ###-####")
-_RUNS = ("#########", "##########", "#############", "################", "#### #### #### ####")
+_RUNS = ("#########", "##########", "############~", "###############~", "#### #### #### ###~")
 
 # The kind (None: harmless), the shapes of its values, and what stands before them.
 _TEMPLATES = (
@@ -77,5 +78,6 @@ def _fill(char: Column, position: Column) -> Column:
 
 
 def _with_luhn_digit(value: Column) -> Column:
-    digit = (10 - luhn_remainder(F.translate(value, "!", "0"))) % 10
-    return F.replace(value, F.lit("!"), digit.cast("string"))
+    right = (10 - luhn_remainder(F.translate(value, "!~", "00"))) % 10
+    digit = F.when(value.endswith("!"), right).otherwise((right + 1) % 10)
+    return F.regexp_replace(value, F.lit("[!~]"), digit.cast("string"))
