@@ -111,6 +111,8 @@ def assemble_sequences(
 
 
 def _cut(documents: DataFrame, encoder: DocumentEncoder, max_length: int) -> DataFrame:
+    encode = encoder.for_tasks(documents.sparkSession)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = dict.fromkeys(("doc_id", "start", "length", "doc_tokens"), pa.int64())
         schema = pa.schema(numbers | {"ids": pa.binary()})
@@ -118,7 +120,7 @@ def _cut(documents: DataFrame, encoder: DocumentEncoder, max_length: int) -> Dat
             for part in bounded_slices(pc.binary_length(batch["text"]), _BYTES_PER_SLICE):
                 pieces = []
                 doc_ids = batch["doc_id"][part].to_pylist()
-                for doc_id, ids in zip(doc_ids, encoder.encode(batch["text"][part])):
+                for doc_id, ids in zip(doc_ids, encode(batch["text"][part])):
                     for start in range(0, len(ids), max_length):
                         piece = ids[start : start + max_length]
                         pieces.append((doc_id, start, len(piece), len(ids), piece.tobytes()))

@@ -55,12 +55,12 @@ class TokenFiles:
         and a null or empty text has only the end id. A document is never split over files. Other
         columns are ignored, and no rows give a corpus without files.
         """
-        folder = self._folder
+        folder, encode = self._folder, encoder.for_tasks(documents.sparkSession)
 
         def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = TaskContext.get().partitionId()
             remaining = chain.from_iterable(
-                zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])) for batch in batches
+                zip(batch["doc_id"].to_pylist(), encode(batch["text"])) for batch in batches
             )
             for number, first in enumerate(remaining):
                 name = f"{part:06d}-{number:04d}-{uuid.uuid4().hex[:12]}.zst"

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+import re
+import struct
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from gradewood.llm.batches import bounded_slices
@@ -21,7 +23,16 @@ from gradewood.llm.batches import bounded_slices
 ID_TYPE = np.dtype("<u4")
 
 _BYTES_PER_SLICE = 2 * 1024**2
-_MAX_REMEMBERED_BYTES = 12 * 1024**2
+_MAX_REMEMBERED_CHARS = 12_000_000
+
+# A run of Latin or Cyrillic letters, which a byte-level tokenizer never splits before merging.
+_PLAIN_WORD = re.compile(r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af\u0400-\u0481]+")
+_CLAUSE_ENDS = ",.;:!?"
+# A byte-level vocabulary spells the bytes that Latin-1 does not print as U+0100 and onwards.
+_UNPRINTED_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_SPELLING = [
+    256 + _UNPRINTED_BYTES.index(byte) if byte in _UNPRINTED_BYTES else byte for byte in range(256)
+]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,6 +58,19 @@ class DocumentEncoder:
             for ids in self._tokenizer.encode(texts[part].fill_null("")):
                 yield np.concatenate((ids, end))
 
+    def for_tasks(self, spark: SparkSession) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+        """`encode` for use on the executors.
+
+        A worker keeps a broadcast value from task to task, and with it the words that it knows.
+        """
+        shared, end_id = spark.sparkContext.broadcast({"definition": self.definition}), self.end_id
+
+        def encode(texts: pa.Array) -> Iterator[np.ndarray]:
+            fresh = DocumentEncoder(shared.value["definition"], end_id)
+            return shared.value.setdefault("encoder", fresh).encode(texts)
+
+        return encode
+
     @cached_property
     def _tokenizer(self) -> _TextTokenizer:
         by_word = _WordTokenizer.suits(json.loads(self.definition))
@@ -71,17 +95,14 @@ class _TextTokenizer:
 class _WordTokenizer(_TextTokenizer):
     """A byte-level tokenizer, applied once to each distinct word. That is several times faster.
 
-    No token of it runs from a visible character on into white space, so a text that is cut at such
-    places gives the same ids.
+    Texts are cut only at places that no token of it can span, so the ids stay the same.
     """
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known_chars = 0
 
     @staticmethod
     def suits(spec: dict) -> bool:
@@ -91,13 +112,10 @@ class _WordTokenizer(_TextTokenizer):
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
-            and not any(
-                spec["model"].get(option)
-                for option in ("unk_token", "continuing_subword_prefix", "end_of_word_suffix")
-            )
             and all(
-                all("!" <= char <= "~" for char in token["content"])
-                and not (token["lstrip"] or token["rstrip"])
+                all("!" <= char <= "~" and char not in _CLAUSE_ENDS for char in token["content"])
+                and not (token["lstrip"] or token["rstrip"] or token["single_word"])
+                and not token["content"].isalpha()
                 for token in spec["added_tokens"]
             )
         )
@@ -108,26 +126,23 @@ class _WordTokenizer(_TextTokenizer):
         words = pa.LargeStringArray.from_buffers(
             len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)
         ).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        if new := [word for word in distinct if word not in self._known]:
-            self._learn(new)
-        encoded = pa.array([self._known[word] for word in distinct], pa.large_binary())
+        if self._known_chars > _MAX_REMEMBERED_CHARS:
+            self._known, self._known_chars = {}, 0
+        recall, distinct = self._known.get, words.dictionary.to_numpy(zero_copy_only=False)
+        encoded = pa.array([recall(one) or self._learn(one) for one in distinct], pa.large_binary())
         id_bounds, ids = _buffers(encoded.take(words.indices))
         cuts = id_bounds[np.searchsorted(bounds, text_bounds[1:-1])] // ID_TYPE.itemsize
         return np.split(ids.view(ID_TYPE), cuts)
 
-    def _learn(self, words: list[str]) -> None:
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [words], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, ID_TYPE)
-        word_ends = np.cumsum([len(word.encode()) for word in words])
-        n_ids = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right")
-        packed, cuts = ids.tobytes(), [0, *(n_ids * ID_TYPE.itemsize).tolist()]
-        self._known.update(zip(words, (packed[start:end] for start, end in pairwise(cuts))))
-        self._known_bytes += int(word_ends[-1])
+    def _learn(self, word: str) -> bytes:
+        if _PLAIN_WORD.fullmatch(word):
+            spelled = word.encode().decode("latin-1").translate(_BYTE_SPELLING)
+            ids = [token.id for token in self._model.tokenize(spelled)]
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        packed = self._known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        self._known_chars += len(word)
+        return packed
 
 
 def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -139,11 +154,22 @@ def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Where a text starts, and where a space or line feed follows what is surely no white space."""
-    after_visible = np.zeros(len(data) + 1, dtype=bool)
-    after_visible[1:] = (data > 0x20) & (data < 0x7F)
+    """The bounds of the texts, and the places in them that are surely bounds of tokens.
+
+    Those are: before a space or line feed that follows a visible character, after a lone line
+    feed, and between an ASCII letter and the end of a clause.
+    """
     # These lead bytes start U+00C0 to U+07FF, among which there is no white space.
-    after_visible[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    after_visible[:-1] &= (data == 0x20) | (data == 0x0A)
-    after_visible[text_bounds] = True
-    return np.flatnonzero(after_visible)
+    visible_lead = (data >= 0xC3) & (data <= 0xDF)
+    visible = (data > 0x20) & (data < 0x7F) | visible_lead
+    visible[1:] |= visible_lead[:-1]
+    line_feed = data == ord("\n")
+    letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+    clause_end = np.logical_or.reduce([data == ord(char) for char in _CLAUSE_ENDS])
+
+    is_bound = np.zeros(len(data) + 1, dtype=bool)
+    is_bound[1:-1] = visible[:-1] & ((data == ord(" ")) | line_feed)[1:]
+    is_bound[2:-1] |= visible[:-2] & line_feed[1:-1] & visible[2:]
+    is_bound[1:-1] |= letter[:-1] & clause_end[1:]
+    is_bound[text_bounds] = True
+    return np.flatnonzero(is_bound)
