@@ -21,5 +21,9 @@ class ModelError(GradewoodError):
     """A model is absent, incomplete or too large to send to the executors."""
 
 
+class MissingTreesError(ModelError):
+    """A model has its metadata, but no tree data."""
+
+
 class CommitConflictError(GradewoodError):
     """A table is ahead of its writer: a second writer, or a stream that lost its checkpoint."""

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from gradewood.errors import CommitConflictError
+
 
 class Location:
     """A file or folder on any file system that the session is configured for."""
@@ -23,6 +27,15 @@ class Location:
     def __str__(self) -> str:
         return self.uri
 
+    @property
+    def name(self) -> str:
+        return self.path.getName()
+
+    @property
+    def parent(self) -> Location:
+        path = self.file_system.makeQualified(self.path).getParent()
+        return Location(self.spark, path.toString())
+
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
 
@@ -33,15 +46,18 @@ class Location:
         """The bytes of all files at or below this location."""
         return self.file_system.getContentSummary(self.path).getLength()
 
-    def absolute_path(self) -> str:
-        """The decoded path from the root of the file system, without scheme or host."""
-        return self.file_system.makeQualified(self.path).toUri().getPath()
+    def qualified(self) -> str:
+        """The location with its scheme and from the root, as `open_in_task` takes it."""
+        return self.file_system.makeQualified(self.path).toString()
 
-    def last_match(self, pattern: str) -> Location | None:
-        """Of this folder's entries that match a glob, the one whose name sorts last."""
-        glob = Location(self.spark, f"{literal_glob(self.uri)}/{pattern}")
-        matches = self.file_system.globStatus(glob.path)
-        return self / matches[len(matches) - 1].getPath().getName() if matches else None
+    def make_folder(self) -> None:
+        self.file_system.mkdirs(self.path)
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder to a name that is not taken."""
+        target.parent.make_folder()
+        if target.exists() or not self.file_system.rename(self.path, target.path):
+            raise CommitConflictError(f"cannot move {self} to {target}")
 
     def read_text(self) -> str:
         """The content of a small file."""
@@ -55,7 +71,7 @@ class Location:
         """Make a small file appear whole or not at all. False if the name is taken."""
         if self.exists():
             return False
-        draft = Location(self.spark, f"{self.path.getParent().toString()}/.{uuid.uuid4().hex}")
+        draft = self.parent / f".{uuid.uuid4().hex}"
         stream = self.file_system.create(draft.path, False)
         try:
             stream.write(text.encode())
@@ -67,3 +83,10 @@ class Location:
 def literal_glob(uri: str) -> str:
     """Escape a path for Spark's readers, which take every path as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", uri)
+
+
+def open_in_task(qualified: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a `qualified` location, for use in Python tasks."""
+    if qualified.startswith("file:"):
+        return fs.LocalFileSystem(), qualified.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", qualified), safe="/:@"))

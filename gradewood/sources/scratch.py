@@ -23,8 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise GradewoodError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gradewood-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 class Scratch:
@@ -33,7 +32,7 @@ class Scratch:
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
         self._folder = Location(spark, f"{shared_folder(spark)}/gradewood-{uuid.uuid4().hex}")
-        self._folder.file_system.mkdirs(self._folder.path)
+        self._folder.make_folder()
         self._folder.file_system.deleteOnExit(self._folder.path)
 
     def __enter__(self) -> Scratch:

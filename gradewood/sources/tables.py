@@ -8,7 +8,7 @@ was, a rerun adds no duplicates, and nothing is overwritten or deleted::
     <location>/0000000001-5f0c2a9e/part-*.parquet
     <location>/0000000002-b71d03c4/part-*.parquet
 
-A table takes one writer at a time.
+A table takes one writer at a time, and its commit files must all be kept.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
@@ -32,6 +32,12 @@ log = logging.getLogger(__name__)
 
 Tables = dict[str, DataFrame]
 
+# Appended folders below this size are merged, once at least so many of them are due.
+SMALL_FOLDER_BYTES = 256 * 1024**2
+MIN_MERGED_FOLDERS = 8
+# A filter on a sorted table skips whole pages, so short ones make a lookup read little.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "1024"}
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -58,11 +64,18 @@ class Table:
         self.location = str(location).rstrip("/")
         self._ddl = ddl
         self._commits = Location(spark, f"{self.location}/_commits")
+        self._known_version = 0
 
     def head(self) -> Commit:
-        """The latest commit."""
-        latest = self._commits.last_match("*.json")
-        return Commit() if latest is None else Commit(**json.loads(latest.read_text()))
+        """The latest commit. It is found by probing in doubling steps, not by listing them all."""
+        version, step = self._known_version, 1
+        while step:
+            if self._commit_file(version + step).exists():
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        self._known_version = version
+        return self.at(version) if version else Commit()
 
     def at(self, version: int) -> Commit:
         """An earlier commit; its folders are still there unless somebody retired them."""
@@ -103,10 +116,20 @@ class Table:
     def append(
         self, rows: DataFrame, batch_id: int, properties: Mapping[str, Any] | None = None
     ) -> None:
-        """Add a stream's batch, unless it is the replay of one that is already in the table."""
+        """Add a stream's batch, unless it is the replay of one that is already in the table.
+
+        Now and then the batch takes earlier small folders in, so that their number stays low.
+        """
         head = self.head()
-        if not self._is_replay(head, batch_id):
-            self._add(replace(head, last_batch=batch_id, properties=dict(properties or {})), rows)
+        if self._is_replay(head, batch_id):
+            return
+        small = {name: size for name, size in head.folders.items() if size < SMALL_FOLDER_BYTES}
+        kept, (_, due) = head.folders, _split_outgrown(small)
+        if len(due) >= MIN_MERGED_FOLDERS:
+            rows = rows.unionByName(self._scan(replace(head, folders=due))).hint("rebalance")
+            kept = {name: size for name, size in kept.items() if name not in due}
+        base = replace(head, folders=kept, last_batch=batch_id, properties=dict(properties or {}))
+        self._add(base, rows)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, between the runs of its writer. No row changes."""
@@ -158,13 +181,20 @@ class KeyedTable(Table):
     `merge` reduces any mix of old and new rows to the rows that should stand, for example the
     newest per key; it must be associative and commutative. Loads are merged into the stored rows
     once they have grown as large as those, and until then they are merged as the table is read.
+    Files are sorted by the columns of `order`, so that a filter on those skips most of each.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, ddl: str, merge: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        location: str,
+        ddl: str,
+        merge: Callable[[DataFrame], DataFrame],
+        order: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, location, ddl)
         self._merge = merge
+        self._order = order
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge in a load that holds one version of each key. A replayed batch changes nothing."""
@@ -176,6 +206,9 @@ class KeyedTable(Table):
             rows = self._merge(rows.unionByName(self._scan(replace(head, folders=outgrown))))
         last_batch = head.last_batch if batch_id is None else batch_id
         base = replace(head, folders=kept, needs_merge=bool(kept), last_batch=last_batch)
+        if self._order:
+            rows = rows.sortWithinPartitions(*self._order)
+            base = replace(base, options=_SHORT_PAGES)
         self._add(base, rows)
 
 
@@ -195,7 +228,10 @@ def _split_outgrown(folders: dict[str, int]) -> tuple[dict[str, int], dict[str,
 
 
 def write_tables(
-    spark: SparkSession, output: str, **frames: DataFrame | Callable[[], DataFrame]
+    spark: SparkSession,
+    output: str,
+    properties: Mapping[str, Any] | None = None,
+    **frames: DataFrame | Callable[[], DataFrame],
 ) -> Tables:
     """Replace the named tables under `output` side by side, and return them as stored.
 
@@ -203,8 +239,8 @@ def write_tables(
     """
 
     def write(name: str) -> DataFrame:
-        frame = frames[name]
-        return Table(spark, f"{output}/{name}").replace(frame() if callable(frame) else frame)
+        frame = frames[name]() if callable(frames[name]) else frames[name]
+        return Table(spark, f"{output}/{name}").replace(frame, properties)
 
     actions = [partial(write, name) for name in frames]
     return dict(zip(frames, run_together(spark, actions, parallelism=len(actions))))

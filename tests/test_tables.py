@@ -46,6 +46,15 @@ def test_a_replayed_batch_is_skipped_and_a_lost_checkpoint_is_noticed(spark, tmp
         table.append(spark.range(1), 0)
 
 
+def test_many_small_batches_leave_few_folders(spark, tmp_path):
+    for batch_id in range(20):
+        batch = literal_frame(spark, [("a", batch_id)], COUNTS)
+        Table(spark, str(tmp_path)).append(batch, batch_id)
+    table = Table(spark, str(tmp_path))
+    assert rows_of(table.read(), "n") == [(n,) for n in range(20)]
+    assert table.head().version == 20 and len(table.folders()) <= 8
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path, monkeypatch):
     slow = Table(spark, str(tmp_path))
     stale = slow.head()
@@ -91,3 +100,8 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert shared_folder(named) == "hdfs:///shared"
+
+
+def test_a_local_session_needs_no_setting_and_is_left_as_it_is():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf={})).startswith("file:/")
