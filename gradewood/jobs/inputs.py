@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from gradewood.errors import RejectedDataError
 from gradewood.functions.fields import has_csv_name
 from gradewood.operators import parsing
 from gradewood.schema import WINE, SampleSchema
-from gradewood.sources.delimited import OBJECT_KEY, DelimitedFiles
+from gradewood.session import spread
+from gradewood.sources.delimited import OBJECT_KEY, DelimitedFiles, is_bookkeeping
 from gradewood.sources.scratch import Scratch
 from gradewood.sources.tables import Table
 
@@ -19,21 +20,31 @@ Source = str | DataFrame
 _MAX_EXAMPLE_CHARS = 300
 
 
+def open_source(
+    scratch: Scratch, source: Source, csv_only: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The `object_key` of every file of a source, and the lines of those that hold samples."""
+    if isinstance(source, DataFrame):
+        lines = source.where(has_csv_name(OBJECT_KEY)) if csv_only else source
+        return source.select(OBJECT_KEY).distinct(), spread(lines)
+    files = DelimitedFiles(scratch.spark, source)
+    listing = files.listing(scratch)
+    wanted = has_csv_name(OBJECT_KEY) if csv_only else ~is_bookkeeping()
+    return listing.select(OBJECT_KEY), files.lines(listing.where(wanted))
+
+
+def parse_once(scratch: Scratch, lines: DataFrame, schema: SampleSchema = WINE) -> DataFrame:
+    """Parse the data lines once, into `scratch`, for all steps of a job to share."""
+    parsed = parsing.parse_text(lines.where(parsing.is_data_line()), schema)
+    return scratch.keep(parsing.drop_valid_text(parsed))
+
+
 def parse_source(
     scratch: Scratch, source: Source, schema: SampleSchema = WINE, csv_only: bool = False
 ) -> DataFrame:
-    """Parse the data lines of a source once, into `scratch`, for all steps of a job to share."""
-    if not isinstance(source, DataFrame):
-        return DelimitedFiles(scratch.spark, source, csv_only).read(scratch, schema)
-    lines = source.where(has_csv_name(OBJECT_KEY)) if csv_only else source
-    return scratch.keep(parsing.drop_valid_text(parsing.parse_lines(lines, schema)))
-
-
-def list_source(spark: SparkSession, source: Source) -> DataFrame:
-    """The `object_key` of every file of a source."""
-    if isinstance(source, DataFrame):
-        return source.select(OBJECT_KEY).distinct()
-    return DelimitedFiles(spark, source).names()
+    """Open a source and `parse_once`."""
+    _, lines = open_source(scratch, source, csv_only)
+    return parse_once(scratch, lines, schema)
 
 
 def refuse_any(rejected: DataFrame, output: str) -> None:

@@ -1,103 +1,124 @@
 """Delimited sample files on any file system, read in parallel and with true line numbers.
 
-The files are read as plain lines. Spark's CSV reader would honour the stray quotes of a broken
-header, pass over a blank first line, and check only the columns that a query happens to use.
-As everywhere in Spark, names that begin with `.` or `_` are hidden.
+Spark's own file sources pass over names that begin with `.` or `_` without a word, fail on a colon
+in a name, and hold the whole listing in one place. Senders name their files as they like, so here
+the executors list and read them. They are read as plain lines: a CSV reader would honour the stray
+quotes of a broken header, and check only the columns that a query happens to use.
 """
 
 from __future__ import annotations
 
+import math
+import uuid
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradewood.errors import InputNotFoundError
-from gradewood.functions.fields import CSV_SUFFIX
-from gradewood.operators import parsing
-from gradewood.schema import WINE, SampleSchema
-from gradewood.session import can_broadcast, literal_frame
-from gradewood.sources.catalog import DEFAULT_FILES_PER_BATCH, file_stream
+from gradewood.functions.fields import has_csv_name
+from gradewood.session import MIN_SPREAD_BYTES, literal_frame
+from gradewood.sources import file_tasks
 from gradewood.sources.filesystem import Location, literal_glob
 from gradewood.sources.scratch import Scratch
-from gradewood.sources.tables import Table
 
 OBJECT_KEY = "object_key"
 FILE_LINE_KEY = (OBJECT_KEY, "line_no")
+LISTING = "object_key string, size bigint"
 
-_BLOCK = ["_file", "_block"]
+BLOCK_BYTES = 16 * 1024**2
+TASK_BYTES = 128 * 1024**2
+# Opening a file takes about as long as reading and parsing this much.
+OPEN_COST_BYTES = 64 * 1024
 
 
 class DelimitedFiles:
     """A file, or all files below a folder or bucket prefix, each named by its relative path."""
 
-    def __init__(self, spark: SparkSession, location: str, csv_only: bool = True) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         root = Location(spark, location)
         if not root.exists():
             raise InputNotFoundError(f"the input {location} does not exist")
         self._spark = spark
-        self._pattern = literal_glob(root.uri)
-        path = root.absolute_path()
-        self._prefix = (path.rstrip("/") if root.is_folder() else path.rpartition("/")[0]) + "/"
-        # Only a line feed ends a line; a carriage return is padding wherever it stands.
-        self._options = {"lineSep": "\n", "recursiveFileLookup": "true"}
-        if csv_only:
-            self._options["pathGlobFilter"] = f"*{CSV_SUFFIX}"
-
-    def names(self) -> DataFrame:
-        """The `object_key` of every file, whatever its suffix and even if it is empty."""
-        uris = self._spark.read.text(self._pattern, recursiveFileLookup=True).inputFiles()
-        listing = literal_frame(self._spark, [(uri,) for uri in uris], "_file string")
-        return listing.select(self._object_key())
-
-    def read(self, scratch: Scratch, schema: SampleSchema = WINE) -> DataFrame:
-        """The parsed data lines with `object_key` and `line_no`, kept in `scratch`."""
-        text = self._spark.read.options(**self._options).text(self._pattern)
-        return self.parse(_with_origin(text), scratch, schema)
-
-    def stream(self, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-        """The lines of files as they arrive. Pass each batch, untouched, to `parse`."""
-        reader = file_stream(self._spark, files_per_batch).options(**self._options)
-        return _with_origin(reader.text(self._pattern))
-
-    def parse(self, scanned: DataFrame, scratch: Scratch, schema: SampleSchema = WINE) -> DataFrame:
-        """Parse and number lines that come straight from a scan.
-
-        Spark reads a large file in blocks, each in order. A line's number is its position in its
-        block plus the lines of the file's earlier blocks, so no file is sorted or read by one
-        task. The text is read once: the blocks are counted in the parsed copy.
+        self._folder, self._only_file = root.qualified(), None
+        if not root.is_folder():
+            self._folder, _, name = self._folder.rpartition("/")
+            self._only_file = name, root.size()
+
+    def listing(self, scratch: Scratch) -> DataFrame:
+        """The `object_key` and `size` of every file, whatever its name and even if it is empty."""
+        if self._only_file:
+            return literal_frame(self._spark, [self._only_file], LISTING)
+        walk = partial(file_tasks.list_folders, self._folder)
+        folders, found = literal_frame(self._spark, [("", None)], LISTING), []
+        while not folders.isEmpty():
+            shared_out = folders.repartition(self._cores) if found else folders
+            found.append(scratch.keep(shared_out.mapInArrow(walk, LISTING)))
+            folders = found[-1].where(F.isnull("size"))
+        return reduce(DataFrame.union, found).where(F.isnotnull("size"))
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        """The `object_key`, `line_no` and `line_text` of all lines of some rows of the listing.
+
+        No line is shuffled, and no large file is read by one task: a first pass counts the line
+        feeds in its blocks, which tells each block the number of its first line.
         """
-        in_order = scanned.withColumn("_row", F.monotonically_increasing_id())
-        parsed = scratch.keep(parsing.drop_valid_text(parsing.parse_text(in_order, schema)))
-        blocks = parsed.groupBy(*_BLOCK).agg(F.count("*").alias("n"), F.max("_row").alias("last"))
-        last_line_no = F.sum("n").over(Window.partitionBy("_file").orderBy("_block"))
-        shift = (last_line_no - F.col("last")).alias("_shift")
-        shifts = scratch.keep(blocks.select(*_BLOCK, self._object_key(), shift))
-        numbered = (
-            parsed.join(shifts, _BLOCK)
-            .withColumn("line_no", F.col("_row") + F.col("_shift"))
-            .drop(*_BLOCK, "_row", "_shift")
-            .where(parsing.is_data_line())
+        n_files, n_bytes, largest = files.selectExpr("count(*)", "sum(size)", "max(size)").first()
+        cost = (n_bytes or 0) + n_files * OPEN_COST_BYTES
+        tasks = max(1, min(self._cores, cost // MIN_SPREAD_BYTES), math.ceil(cost / TASK_BYTES))
+        blocks = files.where("size > 0").selectExpr(OBJECT_KEY, "0L AS start", "0L AS line_feeds")
+        if n_files and largest > BLOCK_BYTES:
+            blocks = blocks.union(self._later_blocks(files, tasks))
+        read = partial(file_tasks.read_blocks, self._folder, BLOCK_BYTES)
+        return (
+            blocks.repartition(tasks)
+            .mapInArrow(read, "object_key string, line_no bigint, line_text binary")
+            .withColumn("line_text", F.col("line_text").cast("string"))
         )
-        # With too many blocks to broadcast the join shuffles, which its readers should not repeat.
-        return numbered if can_broadcast(shifts) else scratch.keep(numbered)
 
-    def _object_key(self) -> Column:
-        path = F.regexp_replace("_file", r"^[^:/]+:(//[^/]*)?", "")
-        # In a path, unlike a form, a plus sign stands for itself.
-        decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-        return F.substr(decoded, F.lit(len(self._prefix) + 1)).alias(OBJECT_KEY)
+    @property
+    def _cores(self) -> int:
+        return self._spark.sparkContext.defaultParallelism
+
+    def _later_blocks(self, files: DataFrame, tasks: int) -> DataFrame:
+        for suffix in file_tasks.COMPRESSED_SUFFIXES:
+            files = files.where(~F.col(OBJECT_KEY).endswith(suffix))
+        starts = F.sequence(F.lit(BLOCK_BYTES), F.col("size") - 1, F.lit(BLOCK_BYTES))
+        count = partial(file_tasks.count_line_feeds, self._folder, BLOCK_BYTES)
+        so_far = F.sum("line_feeds").over(Window.partitionBy(OBJECT_KEY).orderBy("start"))
+        return (
+            files.where(F.col("size") > BLOCK_BYTES)
+            .select(OBJECT_KEY, F.explode(starts).alias("start"))
+            .repartition(tasks)
+            .mapInArrow(count, "object_key string, start bigint, line_feeds bigint")
+            .withColumn("line_feeds", so_far)
+        )
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_path AS _file", "_metadata.file_block_start AS _block", "value AS line_text"
-    )
+def is_bookkeeping() -> Column:
+    """True for what writers leave beside their data, such as `_SUCCESS`. A `.csv` file never is."""
+    return F.col(OBJECT_KEY).rlike("(^|/)[._]") & ~has_csv_name(OBJECT_KEY)
 
 
 def write_delimited(rows: DataFrame, location: str, delimiter: str = ";") -> DataFrame:
-    """Replace the export at `location` by delimited files with a header each, and read it back.
+    """Make `location` a folder of just these rows, as files with a header each, and read it back.
 
-    `Table(spark, location).folders()` names the folder that holds the current files.
+    The files are written beside it and renamed into place once they are complete. An earlier export
+    is kept, in the folder `_superseded` next to `location`.
     """
-    table = Table(rows.sparkSession, location)
-    unchanged = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    return table.replace(rows, file_format="csv", sep=delimiter, header="true", **unchanged)
+    spark = rows.sparkSession
+    export = Location(spark, location)
+    version = f"{export.name}-{uuid.uuid4().hex[:12]}"
+    options = {
+        "sep": delimiter,
+        "header": True,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
+    draft = export.parent / f"draft-{version}"
+    rows.write.csv(draft.uri, **options)
+    if export.exists():
+        export.move_to(export.parent / "_superseded" / version)
+    draft.move_to(export)
+    has_text = "string" in dict(rows.dtypes).values()
+    return spark.read.csv(literal_glob(export.uri), rows.schema, multiLine=has_text, **options)

@@ -34,10 +34,17 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. Applying it again, wholly or in part, must change nothing."""
 
+    def discover(self, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> None:
+        """Make new input known to the stream, if it does not find that by itself.
+
+        `start` calls this once, and `run_streams` again at every interval.
+        """
+
     def start(
         self, interval: str | None = None, files_per_batch: int = DEFAULT_FILES_PER_BATCH
     ) -> StreamingQuery:
         """Poll at an `interval` such as "30 seconds"; without one, stop once caught up."""
+        self.discover(files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.source(files_per_batch)
@@ -59,10 +66,20 @@ def run_streams(
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
 ) -> None:
     """Run jobs side by side until all have ended. If one fails, the others are stopped."""
-    with bounded_listing(jobs[0].spark), ExitStack() as cleanup:
+    spark = jobs[0].spark
+    pause = _seconds(spark, interval) if interval else 1
+    with bounded_listing(spark), ExitStack() as cleanup:
         running = []
         for job in jobs:
             running.append(job.start(interval, files_per_batch))
             cleanup.callback(running[-1].stop)
         while running:
-            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+            running = [stream for stream in running if not stream.awaitTermination(pause)]
+            if interval and running:
+                for job in jobs:
+                    job.discover(files_per_batch)
+
+
+def _seconds(spark: SparkSession, interval: str) -> float:
+    trigger = getattr(spark._jvm, "org.apache.spark.sql.streaming.Trigger").ProcessingTime(interval)
+    return max(1, trigger.intervalMs() / 1000)

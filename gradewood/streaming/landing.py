@@ -6,12 +6,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradewood.functions.fields import has_csv_name
+from gradewood.jobs.inputs import parse_once
 from gradewood.operators import parsing
 from gradewood.operators.metrics import with_rates
 from gradewood.operators.scoring import predict
 from gradewood.operators.verdicts import TALLIES, tally_lines
 from gradewood.session import run_together
-from gradewood.sources.delimited import OBJECT_KEY, DelimitedFiles
+from gradewood.sources.catalog import DEFAULT_FILES_PER_BATCH, file_stream
+from gradewood.sources.delimited import LISTING, OBJECT_KEY, DelimitedFiles
+from gradewood.sources.filesystem import Location, literal_glob
 from gradewood.sources.model_store import load_forest
 from gradewood.sources.scratch import Scratch
 from gradewood.sources.tables import Table
@@ -25,23 +29,37 @@ class LandingFolder(StreamJob):
 
     Files must arrive whole, for example by a rename. A bad line goes to `quarantine` and does not
     fail its file. `scored` has the valid lines, and `results` a row per file with a data line.
+
+    Spark's file stream would pass over some names. So `discover` notes new files in the folder
+    `arrivals` of the output, and the stream follows those notes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: str, output: str) -> None:
         super().__init__(spark, output)
         self._files = DelimitedFiles(spark, folder)
         self._forest = load_forest(spark, model)
+        self._arrivals = Location(spark, f"{output}/arrivals")
         self.scored = Table(spark, f"{output}/scored")
         self.quarantine = Table(spark, f"{output}/quarantine")
         self.results = Table(spark, f"{output}/results", _RESULTS)
 
+    def discover(self, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> None:
+        self._arrivals.make_folder()
+        known = self.spark.read.schema(LISTING).parquet(literal_glob(self._arrivals.uri))
+        with Scratch(self.spark) as scratch:
+            landed = self._files.listing(scratch).where(has_csv_name(OBJECT_KEY))
+            new = landed.join(known, OBJECT_KEY, "left_anti")
+            if not new.isEmpty():
+                notes = new.write.option("maxRecordsPerFile", files_per_batch)
+                notes.parquet(self._arrivals.uri, mode="append")
+
     def source(self, files_per_batch: int) -> DataFrame:
-        return self._files.stream(files_per_batch)
+        return file_stream(self.spark, 1).schema(LISTING).parquet(literal_glob(self._arrivals.uri))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         schema = self._forest.schema
         with Scratch(self.spark) as scratch:
-            parsed = self._files.parse(batch, scratch, schema)
+            parsed = parse_once(scratch, self._files.lines(batch), schema)
             # Two tables need the predictions, but voting twice is cheaper than another copy.
             scored = predict(parsed, self._forest)
             tallies = with_rates(tally_lines(scored, schema.label, [OBJECT_KEY]))

@@ -23,6 +23,7 @@ from gradewood.forest import NODE_COLUMNS
 from gradewood.sources.catalog import SCHEMAS
 
 HEADER = ";".join(WINE.columns)
+AWKWARD_NAMES = (".csv", ".old/a:b/d.csv", "_b.csv", "_lab/c.csv", "a.csv", "lot 12:30.csv")
 NAN, INF = math.nan, math.inf
 SMALL_FOREST = ForestParams(num_trees=3, max_depth=3, feature_subset="all")
 OTHER_SCHEMAS = {

@@ -1,16 +1,16 @@
 """Reading and writing real files."""
 
-from pathlib import Path
+import gzip
 
 import pytest
 
 from gradewood.errors import InputNotFoundError, RejectedDataError
 from gradewood.jobs.ingest import scan_folder
+from gradewood.jobs.inputs import parse_source
 from gradewood.session import literal_frame
 from gradewood.sources.delimited import DelimitedFiles, write_delimited
 from gradewood.sources.scratch import Scratch
-from gradewood.sources.tables import Table
-from tests.support import HEADER, line, rows_of, write_file
+from tests.support import AWKWARD_NAMES, HEADER, line, physical_plan, rows_of, write_file
 
 # Made up for the tests: a header whose quotes never balance.
 MISQUOTED_HEADER = '\ufeff"""' + HEADER.replace(";", '"""";""""') + '""'
@@ -36,27 +36,40 @@ def test_a_scan_takes_csv_files_whatever_their_header_and_line_ends(spark, tmp_p
     ]
 
 
-@pytest.mark.parametrize("shuffled", [False, True])
-def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path, request, shuffled):
-    if shuffled:
-        request.getfixturevalue("as_if_huge")
-    for name in ("a.csv", "b.csv"):
-        write_file(tmp_path / name, *(line(alcohol=n) if n % 7 else "" for n in range(1, 200)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
-    try:
-        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
-        with Scratch(spark) as scratch:
-            parsed = DelimitedFiles(spark, f"file://{tmp_path}").read(scratch)
-            found = rows_of(parsed, "object_key", "line_no", "alcohol")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert found == [(name, n, n) for name in ("a.csv", "b.csv") for n in range(2, 200) if n % 7]
+@pytest.mark.parametrize("block_bytes", [1, 56, 1500])
+def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr("gradewood.sources.delimited.BLOCK_BYTES", block_bytes)
+    text = "\n".join(line(alcohol=n) if n % 7 else "" for n in range(1, 60)).encode()
+    files = {"a.csv": text, "b.csv": text + b"\n", "c.csv.gz": gzip.compress(text)}
+    for name, content in (files | {".a.csv.crc": b"not\nsamples"}).items():
+        (tmp_path / name).write_bytes(content)
+    with Scratch(spark) as scratch:
+        parsed = parse_source(scratch, f"file://{tmp_path}")
+        found = rows_of(parsed, "object_key", "line_no", "alcohol")
+    assert found == [(name, n, n) for name in files for n in range(2, 60) if n % 7]
 
 
-def test_a_single_file_is_named_by_its_file_name(spark, tmp_path):
-    (tmp_path / "only.csv").write_text(f"{HEADER}\n{line()}")
-    samples = scan_folder(spark, str(tmp_path / "only.csv"), str(tmp_path / "out"))["samples"]
-    assert rows_of(samples, "object_key", "line_no") == [("only.csv", 2)]
+def test_no_name_hides_a_file_or_stops_the_scan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gradewood.sources.file_tasks.FOLDERS_PER_TASK", 1)
+    for name in AWKWARD_NAMES:
+        write_file(tmp_path / "in" / name, HEADER, line())
+    tables = scan_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"), strict=True)
+    assert rows_of(tables["samples"], "object_key") == [(name,) for name in AWKWARD_NAMES]
+
+
+def test_lines_are_not_shuffled_after_they_are_read(spark, tmp_path):
+    write_file(tmp_path / "a.csv", HEADER, line())
+    files = DelimitedFiles(spark, str(tmp_path))
+    with Scratch(spark) as scratch:
+        plan = physical_plan(files.lines(files.listing(scratch)))
+    assert plan.index("MapInArrow") < plan.index("Exchange") and "LocalTableScan" not in plan
+
+
+@pytest.mark.parametrize("name", ["only.csv", "_b.csv", "lot 12:30.csv"])
+def test_a_single_file_is_named_by_its_file_name(spark, tmp_path, name):
+    (tmp_path / name).write_text(f"{HEADER}\n{line()}")
+    samples = scan_folder(spark, str(tmp_path / name), str(tmp_path / "out"))["samples"]
+    assert rows_of(samples, "object_key", "line_no") == [(name, 2)]
 
 
 def test_a_strict_scan_leaves_only_the_quarantine(spark, tmp_path):
@@ -75,9 +88,13 @@ def test_a_missing_location_fails_but_an_empty_folder_does_not(spark, tmp_path):
 
 def test_an_export_keeps_every_value_and_is_replaced_by_the_next(spark, tmp_path):
     rows = [(0.1 + 0.2, None), (5e-324, -1), (1.7976931348623157e308, 999), (5e-324, -1)]
-    write_delimited(literal_frame(spark, [(1.0, 1)], "x double, y int"), str(tmp_path))
-    exported = write_delimited(literal_frame(spark, rows, "x double, y int"), str(tmp_path))
+    export = tmp_path / "export"
+    write_delimited(literal_frame(spark, [(1.0, 1)], "x double, y int"), str(export))
+    exported = write_delimited(literal_frame(spark, rows, "x double, y int"), str(export))
 
     assert rows_of(exported) == sorted(rows)
-    (folder,) = Table(spark, str(tmp_path)).folders()
-    assert {file.read_text().splitlines()[0] for file in Path(folder).glob("*.csv")} == {"x;y"}
+    assert spark.read.csv(str(export), sep=";", header=True).count() == len(rows)
+    texts = [file.read_text().splitlines() for file in export.rglob("*.csv")]
+    assert {text[0] for text in texts} == {"x;y"}
+    assert sum(len(text) - 1 for text in texts) == len(rows)
+    assert len(list((tmp_path / "_superseded").iterdir())) == 1
