@@ -25,7 +25,7 @@ from gradewood.functions.draws import DEFAULT_SEED
 from gradewood.functions.values import finite_or_null
 from gradewood.operators.joins import join_lines
 from gradewood.session import literal_frame
-from gradewood.sources.scratch import materialize
+from gradewood.sources.scratch import Scratch, materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 STATISTICS = ("n_values", "mean", "std", "min_value", *QUARTILES, "max_value")
@@ -49,26 +49,27 @@ def exact_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     """
     values = F.posexplode(F.array(*map(finite_or_null, columns)))
     series = [*by, "_column_no"]
-    counts = materialize(
-        (rows if by else _with_null_row(rows))
-        .select(*by, values.alias("_column_no", "_value"))
-        .groupBy(*series, "_value")
-        .agg(F.count("_value").alias("_weight"))
-    )
-    rank = _rank_whole if counts.count() <= 2**SLICE_BITS else _rank_in_slices
-    summary = (
-        rank(counts, series)
-        .groupBy(*series)
-        .agg(
-            F.expr("max(_n) AS n_values"),
-            F.expr("max(_mean) AS mean"),
-            F.expr("sqrt(try_divide(sum(_weight * pow(_value - _mean, 2)), max(_n) - 1)) AS std"),
-            F.expr("min(_value) AS min_value"),
-            F.expr("max(_value) AS max_value"),
-            *_quartiles("max(if(_rank <= {end}({p}D * (_n - 1)), _value, NULL))", "max(_n)"),
+    with Scratch(rows.sparkSession) as scratch:
+        counts = scratch.keep(
+            (rows if by else _with_null_row(rows))
+            .select(*by, values.alias("_column_no", "_value"))
+            .groupBy(*series, "_value")
+            .agg(F.count("_value").alias("_weight"))
         )
+        few = counts.count() <= 2**SLICE_BITS
+        ranked = _rank_whole(counts, series) if few else _rank_in_slices(scratch, counts, series)
+        return materialize(_finish(_summarise_ranks(ranked, series), columns, by))
+
+
+def _summarise_ranks(ranked: DataFrame, series: Sequence[str]) -> DataFrame:
+    return ranked.groupBy(*series).agg(
+        F.expr("max(_n) AS n_values"),
+        F.expr("max(_mean) AS mean"),
+        F.expr("sqrt(try_divide(sum(_weight * pow(_value - _mean, 2)), max(_n) - 1)) AS std"),
+        F.expr("min(_value) AS min_value"),
+        F.expr("max(_value) AS max_value"),
+        *_quartiles("max(if(_rank <= {end}({p}D * (_n - 1)), _value, NULL))", "max(_n)"),
     )
-    return _finish(summary, columns, by)
 
 
 def _with_null_row(rows: DataFrame) -> DataFrame:
@@ -82,14 +83,14 @@ def _rank_whole(counts: DataFrame, series: Sequence[str]) -> DataFrame:
     return _accumulate(counts, series, "_value", F.col("_value") * F.col("_weight"))
 
 
-def _rank_in_slices(counts: DataFrame, series: Sequence[str]) -> DataFrame:
+def _rank_in_slices(scratch: Scratch, counts: DataFrame, series: Sequence[str]) -> DataFrame:
     """The same as `_rank_whole`, for series that may be too long for one task.
 
     The sorted values are cut into slices of bounded length. A rank is then the weight of all
     earlier slices plus a running sum within the slice. The cut is written down, because range
     boundaries are sampled and would not be the same twice.
     """
-    sliced = materialize(
+    sliced = scratch.keep(
         counts.repartitionByRange(*series, "_value")
         .sortWithinPartitions(*series, "_value")
         .withColumn("_slice", F.shiftright(F.monotonically_increasing_id(), SLICE_BITS))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewood.functions.draws import DEFAULT_SEED, seeded_hash, uniform
@@ -98,7 +98,7 @@ def number_copies(rows: DataFrame) -> DataFrame:
     """
     columns = [quoted(name) for name in rows.columns]
     copies, start = F.col("_copies"), F.col("_start")
-    counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    counted = rows.groupBy(*columns, _zero_signs(rows)).agg(F.count("*").alias("_copies"))
     rare = counted.where(copies <= COPIES_PER_RUN).withColumn("_start", F.lit(0).cast("bigint"))
     frequent = (
         counted.where(copies > COPIES_PER_RUN)
@@ -106,16 +106,32 @@ def number_copies(rows: DataFrame) -> DataFrame:
         .repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns, "_start")
     )
     run = F.sequence(start, F.least(start + COPIES_PER_RUN, copies) - 1)
-    return rare.unionByName(frequent).select(*columns, F.explode(run).alias("occurrence"))
+    signed = {
+        name: F.expr(f"if(_minus[{i}], {kind}('-0.0'), {quoted(name)})")
+        for i, (name, kind) in enumerate(_float_columns(rows))
+    }
+    restored = rare.unionByName(frequent).withColumns(signed)
+    return restored.select(*columns, F.explode(run).alias("occurrence"))
+
+
+def _float_columns(rows: DataFrame) -> list[tuple[str, str]]:
+    return [(name, kind) for name, kind in rows.dtypes if kind in ("float", "double")]
+
+
+def _zero_signs(rows: DataFrame) -> Column:
+    """Which floats of a row are -0.0. Grouping and hashing both take that for 0.0."""
+    names = (quoted(name) for name, _ in _float_columns(rows))
+    flags = (F.expr(f"{name} <=> 0 AND string({name}) = '-0.0'") for name in names)
+    return F.array(*flags).cast("array<boolean>").alias("_minus")
 
 
 def oversample_keyless(
     rows: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Append an exact sample to a table without a key; equal rows are drawn independently."""
-    numbered = materialize(number_copies(rows))
+    numbered = materialize(number_copies(rows).select("*", _zero_signs(rows)))
     draw = exact_draw(numbered, numbered.columns, fraction, seed)
-    return draw.oversample().drop("occurrence", "copy_no")
+    return draw.oversample().drop("occurrence", "_minus", "copy_no")
 
 
 def bernoulli_sample(
@@ -134,6 +150,12 @@ def preview(rows: DataFrame, key: Sequence[str], size: int = PREVIEW_ROWS) -> Da
     return rows.orderBy(*map(quoted, key)).limit(size)
 
 
+def preview_per_file(lines: DataFrame, key: str, size: int = PREVIEW_ROWS) -> DataFrame:
+    """The first lines of each file. Spark applies the limit map-side too, so none is gathered."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy("line_no"))
+    return lines.withColumn("_place", place).where(F.col("_place") <= size).drop("_place")
+
+
 def _check_fraction(fraction: float) -> None:
     if not 0 <= fraction <= 1:
         raise ValueError(f"the fraction must lie between 0 and 1, not {fraction}")

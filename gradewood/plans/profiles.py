@@ -14,7 +14,7 @@ from gradewood.plans import duckdb_sql as sql
 from gradewood.schema import WINE
 from gradewood.session import literal_frame
 from gradewood.sources.catalog import read_table, read_uploads
-from gradewood.sources.scratch import materialize
+from gradewood.sources.scratch import Scratch, materialize
 
 ORDER_LINE_AMOUNTS = ("l_quantity", "l_extendedprice", "l_discount", "l_tax")
 DATASETS = ("training", "validation", "test")
@@ -61,8 +61,9 @@ def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_per_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact profile of each accepted upload, from the tiny ones to the huge one."""
     parsed = uploads.parse_accepted(*read_uploads(spark, data_dir))
-    samples = materialize(parsing.parsable_samples(parsed))
-    return profiling.profile_per_file(samples, WINE.columns, uploads.UPLOAD_ID)
+    with Scratch(spark) as scratch:
+        samples = scratch.keep(parsing.parsable_samples(parsed))
+        return materialize(profiling.profile_per_file(samples, WINE.columns, uploads.UPLOAD_ID))
 
 
 PROFILE_PER_UPLOAD_SQL = f"""

@@ -60,6 +60,13 @@ def test_equal_rows_are_numbered_from_zero_even_when_split_into_runs(spark, as_i
     assert [number for *_, number in found] == [*range(10), *range(3), *range(6)]
 
 
+def test_a_negative_zero_keeps_its_sign(spark):
+    rows = literal_frame(spark, [(0.0,), (-0.0,), (-0.0,), (None,)], "x double")
+    doubled = sampling.oversample_keyless(rows, fraction=1).collect()
+    assert sorted(str(row.x) for row in doubled) == ["-0.0"] * 4 + ["0.0"] * 2 + ["None"] * 2
+    assert sampling.oversample_keyless(rows, fraction=0.5).count() == 6
+
+
 def test_repeats_of_a_keyless_row_are_drawn_independently(spark):
     pairs_and_a_hot_row = spark.range(9000).selectExpr("if(id < 6000, id DIV 2, -1) AS value")
     enlarged = sampling.oversample_keyless(pairs_and_a_hot_row)
