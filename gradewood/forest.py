@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
-from gradewood.errors import ModelError
+from gradewood.errors import MissingTreesError, ModelError
 from gradewood.functions.voting import Voter
 from gradewood.schema import SampleSchema
 
-# Models are the one thing sent whole to every executor, so their size is checked when they are
-# read. Thirty full trees of depth 6 have 3,810 nodes; this admits thirty of depth 14.
-MAX_NODES = 1_000_000
+# A model is sent whole to every executor, so its size is checked before it is fitted or read.
+# Thirty full trees of depth 6 have 3,810 nodes; this admits thirty of depth 17.
+MAX_NODES = 8_000_000
 
 NODE_COLUMNS = (
     "tree_no",
@@ -68,6 +69,12 @@ class ForestParams:
         given["numTrees"] = metadata["numTrees"]
         return cls(**{ours: given[name] for ours, name in _MLLIB_NAMES.items() if name in given})
 
+    def check_size(self, n_rows: int) -> None:
+        """Refuse, ahead of the fit, a forest that could grow too large to be used."""
+        most = self.num_trees * (2 * min(2**self.max_depth, n_rows) - 1)
+        if most > MAX_NODES:
+            raise ModelError(f"{self} could grow {most:,} tree nodes; the limit is {MAX_NODES:,}")
+
     def to_mllib(self) -> dict[str, Any]:
         """Keyword arguments for `RandomForestClassifier`."""
         return {name: getattr(self, ours) for ours, name in _MLLIB_NAMES.items()}
@@ -86,11 +93,14 @@ class Forest:
 
     An inner node sends a sample left if its feature is at or below the threshold. At a leaf both
     children and the feature index are -1. `class_counts` holds a node's weight per grade from 0.
+    A forest that was just fitted may keep MLlib's own equal of it as `mllib_model`.
     """
 
+    mllib_model: RandomForestClassificationModel | None = None
+
     def __init__(self, uid: str, schema: SampleSchema, params: ForestParams, nodes: pa.Table):
         if len(nodes) == 0:
-            raise ModelError(f"model {uid} has no tree data")
+            raise MissingTreesError(f"model {uid} has no tree data")
         self.uid = uid
         self.schema = schema
         self.params = params
@@ -138,11 +148,6 @@ class Forest:
         parts = voter.children, voter.feature, voter.threshold, voter.grades, voter.shares
         return hashlib.sha256(b"".join(part.tobytes() for part in parts)).hexdigest()
 
-    def first_trees(self, num_trees: int) -> Forest:
-        """The first trees as a forest. Trees grow independently, so a refit is no better."""
-        nodes = self.nodes.filter(pc.field("tree_no") < num_trees)
-        return Forest(self.uid, self.schema, replace(self.params, num_trees=num_trees), nodes)
-
     def node_frame(self, spark: SparkSession) -> DataFrame:
         """The trees as a DataFrame, one row per node."""
         return spark.createDataFrame(self.nodes)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from gradewood.forest import ForestParams
 from gradewood.functions.draws import DEFAULT_SEED
 from gradewood.functions.values import quoted
-from gradewood.jobs.inputs import Source, parse_source
+from gradewood.jobs.inputs import Source, open_source, parse_source
 from gradewood.jobs.reports import write_predictions
 from gradewood.jobs.train import train_and_publish
 from gradewood.operators import parsing
@@ -18,6 +20,7 @@ from gradewood.operators.scoring import predict
 from gradewood.schema import WINE, SampleSchema
 from gradewood.session import run_together
 from gradewood.sources.delimited import FILE_LINE_KEY
+from gradewood.sources.filesystem import Location
 from gradewood.sources.model_store import ModelStore
 from gradewood.sources.scratch import Scratch
 from gradewood.sources.tables import Tables
@@ -40,12 +43,18 @@ def release_model(
 
     Writes `predictions`, `metrics` and `quarantine`, each by `dataset`; the training job reports
     under `training`. With `resume`, a run that stopped after it had published goes on from its
-    stored model. A model that some other run published is never mistaken for it.
+    stored model, if its training lines, seed, parameters and schema are still the same. After a
+    finished run the model is always fitted anew.
     """
-    store = ModelStore(spark, model)
-    reports = f"{output}/training"
-    if not (resume and store.notes().get("reports") == reports):
-        train_and_publish(spark, training, model, reports, seed=seed, params=params, schema=schema)
+    store, finished = ModelStore(spark, model), Location(spark, f"{output}/_finished")
+    recipe = _digest(spark, training, str(output), seed, params, schema)
+    run = store.notes()
+    if not resume or run.get("recipe") != recipe or (finished / run["release"]).exists():
+        run = {"recipe": recipe, "release": uuid.uuid4().hex}
+        reports = f"{output}/training"
+        train_and_publish(
+            spark, training, model, reports, seed=seed, params=params, schema=schema, notes=run
+        )
 
     with Scratch(spark) as scratch:
         forest, validated, tested = run_together(
@@ -63,6 +72,17 @@ def release_model(
             "dataset", *FILE_LINE_KEY, quoted(schema.label), "prediction"
         )
         rejected = parsing.rejected_lines(parsed, schema)
-        return write_predictions(
+        tables = write_predictions(
             predictions, schema.label, output, by=["dataset"], quarantine=rejected
         )
+    (finished / run["release"]).publish_text(recipe)
+    return tables
+
+
+def _digest(spark: SparkSession, training: Source, *settings: object) -> str:
+    """A digest of the training lines, in whatever order they are stored, and of some settings."""
+    with Scratch(spark) as scratch:
+        _, lines = open_source(scratch, training)
+        line_hash = F.xxhash64(*FILE_LINE_KEY, "line_text")
+        content = lines.agg(F.count("*"), F.bit_xor(line_hash)).first()
+    return hashlib.sha256(repr((*content, *settings)).encode()).hexdigest()

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import Any
 
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,12 +47,14 @@ def train_and_publish(
     oversample: float = DEFAULT_FRACTION,
     schema: SampleSchema = WINE,
     strict: bool = False,
+    partitions: int | None = None,
+    notes: Mapping[str, Any] | None = None,
 ) -> Tables:
     """Validate graded files, oversample them, fit a forest and publish it at `model`.
 
     Writes `quarantine`, a `preview` and a `profile` of the oversampled rows, and a one-row
     `summary` of the model as loaded back. The previous model stays published until the new one is
-    complete.
+    complete. `notes` are published with it.
     """
     store = ModelStore(spark, model)
     with Scratch(spark) as scratch:
@@ -59,7 +64,7 @@ def train_and_publish(
             refuse_any(rejected, output)
 
         samples = parsing.valid_samples(parsed, schema)
-        with TrainingSet(samples, FILE_LINE_KEY, schema, oversample, seed) as training:
+        with TrainingSet(samples, FILE_LINE_KEY, schema, oversample, seed, partitions) as training:
             describe_input = partial(
                 write_tables,
                 spark,
@@ -69,7 +74,8 @@ def train_and_publish(
                 profile=partial(exact_profile, training.rows, schema.columns),
             )
             forest, tables = run_together(spark, [partial(training.fit, params), describe_input])
-        store.publish(forest, seed=seed, n_fitted=training.n_fitted, reports=str(output))
+        recipe = {"seed": seed, "partitions": training.partitions, "n_fitted": training.n_fitted}
+        store.publish(forest, **recipe, **(notes or {}))
 
         published = store.load()
         summary = with_rates(tally_lines(predict(parsed, published), schema.label)).select(
@@ -154,3 +160,31 @@ def train_on_table(
     store.publish(train_forest(samples, key, schema, params, oversample, seed), seed=seed)
     predictions = predict(samples, store.load()).select(*map(quoted, (*key, label)), "prediction")
     return write_predictions(predictions, label, output, quarantine=unusable_rows(rows, schema))
+
+
+def train_portable(
+    training: DataFrame,
+    validation: DataFrame,
+    key: Sequence[str],
+    model: str,
+    *,
+    seed: int = DEFAULT_SEED,
+    params: ForestParams = ForestParams(),
+    schema: SampleSchema = WINE,
+) -> DataFrame:
+    """Train and publish, then grade the usable validation rows in two ways.
+
+    `prediction` comes from the model as the scoring jobs load it, and `portable_prediction` from
+    its published folder as a program with nothing but Spark loads it.
+    """
+    store = ModelStore(training.sparkSession, model)
+    forest = train_forest(usable_rows(training, schema), key, schema, params, seed=seed)
+    store.publish(forest, seed=seed)
+
+    portable = RandomForestClassificationModel.load(store.portable_folder())
+    portable.setPredictionCol("portable_prediction")
+    assembler = VectorAssembler(inputCols=list(schema.features), outputCol="features")
+    graded = portable.transform(assembler.transform(usable_rows(validation, schema)))
+    return predict(graded, store.load()).select(
+        *map(quoted, (*key, schema.label)), "prediction", F.col("portable_prediction").cast("int")
+    )

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -30,6 +29,8 @@ MIN_ROWS_PER_PARTITION = 8_000
 MAX_ROWS_PER_PARTITION = 1_000_000
 # Beyond this depth it pays to remember each row's node rather than walk down again at each level.
 MAX_REWALKED_DEPTH = 6
+# Up to this highest grade, MLlib takes the grades themselves as its classes.
+MAX_DIRECT_GRADE = 15
 
 
 class TrainingSet:
@@ -37,7 +38,8 @@ class TrainingSet:
 
     Use it in a `with` block, which releases the cache. `key` must be unique in `samples`.
     `oversample` is the exact fraction of the rows that is appended again, whatever their grade.
-    `rows` is the result, as the forest sees it, and `n_fitted` its size.
+    `rows` is the result, as the forest sees it, and `n_fitted` its size. Like the seed, the number
+    of `partitions` bears on the trees; by default it follows from the size alone.
     """
 
     def __init__(
@@ -47,6 +49,7 @@ class TrainingSet:
         schema: SampleSchema = WINE,
         oversample: float = DEFAULT_FRACTION,
         seed: int = DEFAULT_SEED,
+        partitions: int | None = None,
     ) -> None:
         if schema.label is None:
             raise ValueError("a forest cannot be fitted without a label")
@@ -57,6 +60,7 @@ class TrainingSet:
         self.seed = seed
         self.rows = draw.oversample()
         self.n_fitted = draw.n_rows + draw.n_drawn
+        self.partitions = partitions or partition_count(self.n_fitted)
         self._instances = self._lay_out([quoted(name) for name in key]).persist()
         try:
             self.grades = self._checked_grades()
@@ -74,14 +78,17 @@ class TrainingSet:
         """Grow a forest. Several threads may fit on one set at once.
 
         MLlib's histograms have a slot for every class up to the highest, so one stray grade of 99
-        would make them all ten times larger. It therefore gets the grades numbered without gaps,
-        and its counts are spread out by grade again afterwards.
+        would make them all ten times larger. It then gets the grades numbered without gaps, and
+        its counts are spread out by grade again afterwards.
         """
+        params.check_size(self.n_fitted)
         log.info("fitting %s on %d rows", params, self.n_fitted)
         spark = self._instances.sparkSession
-        class_index = F.array_position(F.lit(self.grades), F.col("grade")) - 1.0
+        direct = self.grades[-1] <= MAX_DIRECT_GRADE
+        grades = list(range(self.grades[-1] + 1)) if direct else self.grades
+        class_index = F.array_position(F.lit(grades), F.col("grade")) - 1.0
         # With the class count in the metadata, MLlib skips a pass to find it.
-        classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(self.grades))}}
+        classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(grades))}}
         instances = self._instances.select(
             class_index.alias("label", metadata=classes),
             array_to_vector("features").alias("features"),
@@ -91,28 +98,22 @@ class TrainingSet:
         ).fit(instances)
 
         by_grade = ", ".join(
-            f"class_counts[{self.grades.index(grade)}]" if grade in self.grades else "0D"
-            for grade in range(self.grades[-1] + 1)
+            f"class_counts[{grades.index(grade)}]" if grade in grades else "0D"
+            for grade in range(grades[-1] + 1)
         )
         with Scratch(spark) as scratch:
             saved = scratch.new_location()
             model.save(saved)
             nodes = read_mllib_nodes(spark, saved)
             nodes = collect_nodes(nodes.withColumn("class_counts", F.expr(f"array({by_grade})")))
-        return Forest(model.uid, self.schema, params, nodes)
+        forest = Forest(model.uid, self.schema, params, nodes)
+        forest.mllib_model = model if direct else None
+        return forest
 
     def fit_all(self, candidates: Sequence[ForestParams], parallelism: int = 4) -> list[Forest]:
-        """Grow a forest for each candidate, side by side.
-
-        Candidates that differ only in their number of trees share the trees that they have in
-        common. That saves growing them twice, and keeps luck out of their comparison.
-        """
-        largest: dict[ForestParams, ForestParams] = {}
-        for params in sorted(candidates, key=lambda params: params.num_trees):
-            largest[replace(params, num_trees=0)] = params
-        fits = [partial(self.fit, params) for params in largest.values()]
-        grown = dict(zip(largest, run_together(self.rows.sparkSession, fits, parallelism)))
-        return [grown[replace(p, num_trees=0)].first_trees(p.num_trees) for p in candidates]
+        """Grow a forest for each candidate, side by side."""
+        fits = [partial(self.fit, params) for params in candidates]
+        return run_together(self.rows.sparkSession, fits, parallelism)
 
     def _lay_out(self, key: Sequence[str]) -> DataFrame:
         """Give each row a place that depends on the data alone. An unusable row gets no grade.
@@ -121,7 +122,7 @@ class TrainingSet:
         """
         grade = F.when(is_usable(self.schema), F.col(quoted(self.schema.label)).try_cast("int"))
         return (
-            self.rows.repartition(partition_count(self.n_fitted), *key)
+            self.rows.repartition(self.partitions, *key)
             .sortWithinPartitions(*key)
             .select(grade.alias("grade"), feature_vector(self.schema).alias("features"))
         )

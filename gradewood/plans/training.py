@@ -26,7 +26,7 @@ def train_and_publish_model(
 def train_validate_test_release(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Train, publish, and grade the validation and test files; the same `output` resumes."""
+    """Train, publish, and grade the validation and test files; a stopped run is resumed."""
     output = output or temporary_location(spark)
     names = ("training_lines", "validation_lines", "test_lines")
     sources = [read_table(spark, data_dir, name) for name in names]
@@ -34,6 +34,14 @@ def train_validate_test_release(
     return tables["predictions"]
 
 
+def publish_portable_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Publish a forest, and grade the validation samples with it and with its MLlib folder."""
+    model = f"{output or temporary_location(spark)}/model"
+    return train.train_portable(*_graded_tables(spark, data_dir), SAMPLE_KEY, model, seed=seed)
+
+
 def retrain_with_uploads(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import json
 import time
-from dataclasses import replace
+from dataclasses import asdict, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradewood.errors import ModelError
+from gradewood.errors import MissingTreesError, ModelError
 from gradewood.forest import Forest, collect_nodes
 from gradewood.schema import WINE, SampleSchema
 from gradewood.session import literal_frame
 from gradewood.sources.filesystem import Location, literal_glob
 
+_COLUMNS_FILE = "columns.json"
 # The part of MLlib's saved node layout that a forest over numeric features uses.
 _SAVED_NODES = (
     "treeID int, nodeData struct<id: int, impurity: double, impurityStats: array<double>, "
@@ -28,7 +29,7 @@ def read_mllib_nodes(spark: SparkSession, location: str) -> DataFrame:
     """The node table of a saved `RandomForestClassificationModel`."""
     data = Location(spark, location) / "data"
     if not data.exists():
-        raise ModelError(f"the model at {location} has metadata but no tree data")
+        raise MissingTreesError(f"the model at {location} has metadata but no tree data")
     saved = spark.read.schema(_SAVED_NODES).parquet(literal_glob(data.uri))
     return saved.select("treeID", "nodeData.*").selectExpr(
         "treeID AS tree_no",
@@ -49,40 +50,51 @@ def read_mllib_nodes(spark: SparkSession, location: str) -> DataFrame:
 def load_mllib_forest(spark: SparkSession, location: str, schema: SampleSchema = WINE) -> Forest:
     """Load a saved forest, or a pipeline of a `VectorAssembler` and a forest.
 
-    A bare forest does not record its features' names, so it takes those of `schema`.
+    A bare forest takes the features of `schema` by position, unless its folder lists its own.
     """
-    metadata = _read_metadata(spark, location)
+    metadata = read_metadata(spark, location)
     if _class_name(metadata) == "PipelineModel":
         uids = metadata["paramMap"]["stageUids"]
         stages = [f"{location}/stages/{number}_{uid}" for number, uid in enumerate(uids)]
-        assembler = _read_metadata(spark, stages[0]) if len(stages) == 2 else metadata
+        assembler = read_metadata(spark, stages[0]) if len(stages) == 2 else metadata
         if _class_name(assembler) != "VectorAssembler":
             raise ModelError(f"the pipeline at {location} is not an assembler and a forest")
         features = assembler["paramMap"]["inputCols"]
         return load_mllib_forest(spark, stages[1], replace(schema, features=features))
     if _class_name(metadata) != "RandomForestClassificationModel":
         raise ModelError(f"{location} holds a {_class_name(metadata)}, not a random forest")
+    if (listed := Location(spark, location) / _COLUMNS_FILE).exists():
+        schema = SampleSchema(**json.loads(listed.read_text()))
     return Forest.from_mllib(metadata, collect_nodes(read_mllib_nodes(spark, location)), schema)
 
 
 def save_mllib_forest(spark: SparkSession, forest: Forest, location: str) -> None:
     """Write a new folder for `RandomForestClassificationModel.load`.
 
-    The format has no feature names, so its reader must assemble `forest.schema.features` in order.
+    The format has no feature names, so `columns.json` in the folder gives their order.
     """
     folder = Location(spark, location)
     if folder.exists():
         raise ModelError(f"{location} already exists")
+    if forest.mllib_model is None:
+        _convert(spark, forest, location)
+    else:
+        forest.mllib_model.save(location)
+    (folder / _COLUMNS_FILE).publish_text(json.dumps(asdict(forest.schema)))
+
+
+def _convert(spark: SparkSession, forest: Forest, location: str) -> None:
+    """Lay out a forest that exists only as a node table the way MLlib would have saved it."""
     forest.node_frame(spark).selectExpr(
-        "tree_no AS treeID",
+        "int(tree_no) AS treeID",
         """struct(
-            node_no AS id,
+            int(node_no) AS id,
             double(array_position(class_counts, array_max(class_counts)) - 1) AS prediction,
             impurity, class_counts AS impurityStats, raw_count AS rawCount, gain,
-            left_child AS leftChild, right_child AS rightChild,
+            int(left_child) AS leftChild, int(right_child) AS rightChild,
             struct(
-                feature_index AS featureIndex,
-                array(threshold) AS leftCategoriesOrThreshold,
+                int(feature_index) AS featureIndex,
+                if(left_child < 0, array(), array(threshold)) AS leftCategoriesOrThreshold,
                 -1 AS numCategories
             ) AS split
         ) AS nodeData""",
@@ -108,10 +120,13 @@ def save_mllib_forest(spark: SparkSession, forest: Forest, location: str) -> Non
         numClasses=forest.num_classes,
         numTrees=forest.num_trees,
     )
-    (folder / "metadata/part-00000").publish_text(description)
+    Location(spark, f"{location}/metadata/part-00000").publish_text(description)
 
 
-def _read_metadata(spark: SparkSession, location: str) -> dict[str, Any]:
+def read_metadata(spark: SparkSession, location: str) -> dict[str, Any]:
+    """What MLlib noted about the model in a folder."""
+    if not (Location(spark, location) / "metadata").exists():
+        raise ModelError(f"there is no model at {location}")
     return json.loads(spark.read.text(literal_glob(f"{location}/metadata")).first().value)
 
 

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
 from dataclasses import asdict
 from typing import Any
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-from gradewood.errors import ModelError
-from gradewood.forest import Forest, ForestParams, collect_nodes
+from gradewood.errors import MissingTreesError, ModelError
+from gradewood.forest import NODE_COLUMNS, Forest, ForestParams, collect_nodes
 from gradewood.schema import SampleSchema
 from gradewood.sources.filesystem import Location
-from gradewood.sources.mllib import load_mllib_forest
+from gradewood.sources.mllib import load_mllib_forest, save_mllib_forest
 from gradewood.sources.registry import ModelRegistry
-from gradewood.sources.tables import Commit, Table
+from gradewood.sources.tables import Table
 
 
 class ModelStore:
     """The published model at one location.
 
-    Trees, parameters and feature order go out in a single commit. A reader therefore gets the old
-    model or the new one, never a mix, and a publication that stops halfway changes nothing.
+    Trees, parameters, feature order and a copy in MLlib's format go out in a single commit. A
+    reader therefore gets the old model or the new one, never a mix, and a publication that stops
+    halfway changes nothing.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
@@ -28,14 +32,26 @@ class ModelStore:
 
     def publish(self, forest: Forest, **notes: Any) -> None:
         """Replace the model as a whole. `notes` are kept with it, for example how it was judged."""
-        description = {
-            "uid": forest.uid,
-            "schema": asdict(forest.schema),
-            "params": asdict(forest.params),
-            "notes": notes,
-        }
-        # A forest is bounded by MAX_NODES, so it makes one small file.
-        self.table.replace(forest.node_frame(self.table.spark).coalesce(1), description)
+        spark, portable = self.table.spark, f"mllib-{uuid.uuid4().hex[:12]}"
+        save_mllib_forest(spark, forest, f"{self.table.location}/{portable}")
+        nodes = forest.node_frame(spark).coalesce(1)
+        self.publish_nodes(
+            forest.uid, forest.schema, forest.params, nodes, portable=portable, notes=notes
+        )
+
+    def publish_nodes(
+        self, uid: str, schema: SampleSchema, params: ForestParams, nodes: DataFrame, **more: Any
+    ) -> None:
+        """Replace the model by a table of nodes, which Spark copies without collecting it."""
+        description = {"uid": uid, "schema": asdict(schema), "params": asdict(params)}
+        self.table.replace(nodes.select(*NODE_COLUMNS), description | more)
+
+    def portable_folder(self) -> str:
+        """Where the published model lies for `RandomForestClassificationModel.load`."""
+        name = self.table.head().properties.get("portable")
+        if name is None:
+            raise ModelError(f"there is no model in MLlib's format at {self.table.location}")
+        return f"{self.table.location}/{name}"
 
     def version(self) -> int:
         """How many models have been published here; 0 if none."""
@@ -45,23 +61,26 @@ class ModelStore:
         """What was noted with the published model; empty if there is none."""
         return self.table.head().properties.get("notes", {})
 
-    def load(self, version: int | None = None) -> Forest:
-        """The published model, or an earlier version of it."""
+    def open(self, version: int | None = None) -> tuple[dict[str, Any], DataFrame]:
+        """The description and the nodes of the published model, or of an earlier version."""
         commit = self.table.head() if version is None else self.table.at(version)
         if "params" not in commit.properties:
             raise ModelError(f"there is no model at {self.table.location}")
-        self._check_tree_data(commit)
-        return Forest(
-            commit.properties["uid"],
-            SampleSchema(**commit.properties["schema"]),
-            ForestParams(**commit.properties["params"]),
-            collect_nodes(self.table.read(commit)),
-        )
-
-    def _check_tree_data(self, commit: Commit) -> None:
         for folder in self.table.folders(commit):
             if not Location(self.table.spark, folder).exists():
-                raise ModelError(f"the model at {self.table.location} has no tree data")
+                raise MissingTreesError(f"the model at {self.table.location} has no tree data")
+        return commit.properties, self.table.read(commit)
+
+    def load(self, version: int | None = None) -> Forest:
+        """The published model, or an earlier version of it."""
+        description, nodes = self.open(version)
+        return restore_forest(description, collect_nodes(nodes))
+
+
+def restore_forest(description: Mapping[str, Any], nodes: pa.Table) -> Forest:
+    """The checked forest that a store's description and nodes make up."""
+    schema, params = SampleSchema(**description["schema"]), ForestParams(**description["params"])
+    return Forest(description["uid"], schema, params, nodes)
 
 
 def load_forest(spark: SparkSession, location: str) -> Forest:

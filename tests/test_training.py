@@ -1,6 +1,7 @@
 """Fitting, tuning and the experiments, judged by their laws and on held-out rows."""
 
 import math
+from contextlib import suppress
 from dataclasses import replace
 
 import pytest
@@ -8,8 +9,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gradewood import WINE
-from gradewood.errors import NoTrainingDataError, RejectedDataError
-from gradewood.jobs import experiments, train, tune
+from gradewood.errors import ModelError, NoTrainingDataError, RejectedDataError
+from gradewood.jobs import experiments, release, train, tune
 from gradewood.operators.features import usable_rows
 from gradewood.operators.scoring import predict_with_scores
 from gradewood.operators.training import (
@@ -21,14 +22,17 @@ from gradewood.operators.training import (
 from gradewood.plans import duckdb_sql, training
 from gradewood.session import literal_frame
 from gradewood.sources.catalog import SAMPLE_KEY, SCHEMAS, read_table
-from gradewood.sources.model_store import load_forest
+from gradewood.sources.model_store import ModelStore, load_forest
 from gradewood.sources.tables import Table
 from tests.support import (
+    HEADER,
     NAN,
     SMALL_FOREST,
     features,
     lead_over_majority,
+    learnable_lines,
     learnable_samples,
+    numbered,
     plain_vote,
     rows_of,
     run_sql,
@@ -86,14 +90,22 @@ def test_a_grade_is_its_own_class_index(spark, grades):
     assert tuple(plain_vote(nodes, features(alcohol))[0] for alcohol in (9.0, 10.0)) == grades
 
 
-def test_candidates_get_their_own_parameters_and_share_only_common_trees(spark):
+def test_each_candidate_equals_a_direct_fit_with_its_own_parameters(spark):
     changes = {}, {"max_depth": 1}, {"num_trees": 5}
     candidates = [replace(SMALL_FOREST, **change) for change in changes]
-    with TrainingSet(table_of(spark, learnable_samples(200)), SAMPLE_KEY) as prepared:
-        small, shallow, large = forests = prepared.fit_all(candidates)
+    samples = table_of(spark, learnable_samples(200))
+    with TrainingSet(samples, SAMPLE_KEY) as prepared:
+        forests = prepared.fit_all(candidates)
     assert [forest.params for forest in forests] == candidates
-    assert (small.num_trees, shallow.depth, large.num_trees) == (3, 1, 5)
-    assert large.nodes.slice(0, len(small.nodes)) == small.nodes
+    for forest, params in zip(forests, candidates):
+        assert forest.fingerprint == train_forest(samples, SAMPLE_KEY, params=params).fingerprint
+
+
+def test_a_forest_that_could_grow_too_large_is_refused_before_its_fit():
+    deep = replace(SMALL_FOREST, max_depth=30)
+    deep.check_size(n_rows=100_000)
+    with pytest.raises(ModelError, match="could grow"):
+        deep.check_size(n_rows=10**9)
 
 
 def test_rows_are_checked_before_fitting(spark):
@@ -141,7 +153,7 @@ def test_the_training_job_accounts_for_every_line(spark, sample_data, tmp_path):
     assert rows_of(stored["profile"], "n_values") == [(summary.n_fitted,)] * 12
 
 
-def test_a_release_grades_both_datasets_and_resumes_without_refitting(spark, sample_data, tmp_path):
+def test_a_release_grades_both_datasets(spark, sample_data, tmp_path):
     predictions = training.train_validate_test_release(spark, sample_data, str(tmp_path))
     valid_csv = "fault IS NULL AND ends_with(object_key, '.csv')"
     assert rows_of(Table(spark, f"{tmp_path}/metrics").read(), "dataset", "n_rows") == [
@@ -151,9 +163,44 @@ def test_a_release_grades_both_datasets_and_resumes_without_refitting(spark, sam
     for dataset in ("test", "validation"):
         assert lead(predictions.where(F.col("dataset") == dataset)) >= 0.1
 
-    resumed = training.train_validate_test_release(spark, sample_data, str(tmp_path))
-    assert rows_of(resumed) == rows_of(predictions)
-    assert Table(spark, f"{tmp_path}/model").head().version == 1
+
+def test_a_release_resumes_only_the_same_run_and_only_after_a_stop(spark, tmp_path, monkeypatch):
+    def quick_training(spark, source, model, output, notes, **_):
+        fits.append(notes)
+        ModelStore(spark, model).publish_nodes("", WINE, SMALL_FOREST, nodes, notes=notes)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    def refits(n_lines=20, stops=True, **changes):
+        rows = numbered("a.csv", HEADER, *learnable_lines(n_lines))
+        sources, before = [literal_frame(spark, rows, SCHEMAS["training_lines"])] * 3, len(fits)
+        with monkeypatch.context() as patch, suppress(KeyboardInterrupt):
+            if stops:
+                patch.setattr(release, "run_together", stop)
+            locations = f"{tmp_path}/model", str(tmp_path)
+            release.release_model(spark, *sources, *locations, resume=True, **changes)
+        return len(fits) > before
+
+    forest = train_forest(table_of(spark, learnable_samples(20)), SAMPLE_KEY, params=SMALL_FOREST)
+    fits, nodes = [], forest.node_frame(spark)
+    monkeypatch.setattr(release, "train_and_publish", quick_training)
+    assert refits() and not refits(stops=False)
+    assert refits() and not refits()
+    assert refits(21) and refits(21, seed=1) and refits(21, seed=1, params=SMALL_FOREST)
+
+
+def test_the_published_folder_grades_like_the_scoring_jobs(spark, sample_data):
+    predictions = training.publish_portable_model(spark, sample_data)
+    usable = usable_rows(read_table(spark, sample_data, "validation_samples"))
+    assert predictions.where("prediction = portable_prediction").count() == usable.count()
+    assert lead(predictions) >= 0.1
+
+
+def test_the_published_folder_predicts_grades_even_if_they_lie_far_apart(spark, tmp_path):
+    rows = table_of(spark, [[*features(9.0 + side), (3, 97)[side]] for side in (0, 1) * 20])
+    graded = train.train_portable(rows, rows, SAMPLE_KEY, str(tmp_path), params=SMALL_FOREST)
+    assert rows_of(graded.drop("sample_id").distinct()) == [(3, 3, 3), (97, 97, 97)]
 
 
 def test_retraining_pools_the_files_and_the_uploads(spark, sample_data):
