@@ -66,6 +66,13 @@ def merge_masks(masks: DataFrame, kinds: Collection[str]) -> DataFrame:
     return masks.groupBy(*others).agg(*(F.bit_or(name).alias(name) for name in kinds))
 
 
+def new_masks(arrived: DataFrame, known: DataFrame, kinds: Collection[str]) -> DataFrame:
+    """The merged masks `arrived`, without the bits that the merged masks `known` have too."""
+    key = [name for name in arrived.columns if name not in kinds]
+    both = arrived.join(known.select(*key, F.struct(*kinds).alias("_known")), key, "left")
+    return both.selectExpr(*key, *(f"{k} & ~coalesce(_known.{k}, 0) AS {k}" for k in kinds))
+
+
 def count_masks(masks: DataFrame, by: Sequence[str], kinds: Collection[str]) -> DataFrame:
     """The number of lines of each kind per group, from merged masks."""
     return masks.groupBy(*by).agg(*(F.sum(F.bit_count(name)).alias(name) for name in kinds))

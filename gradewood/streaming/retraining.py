@@ -37,16 +37,16 @@ class RetrainPolicy:
 
     A fit is due once the uploaded samples have grown both by `min_new_samples` and by the share
     `min_growth` since the last one. Geometric steps keep the cost of all fits together within a
-    constant factor of the last. The challenger has seen fresher data, so it is published unless
-    its micro-F1 on the `holdout` share is more than `max_regression` below the incumbent's.
-    Its trees are deeper than the first model's, because the pool is several times as large.
+    constant factor of the last. The challenger is grown with `params`, by default those of the
+    published model. It is published unless its micro-F1 on the `holdout` share is more than
+    `max_regression` below the incumbent's.
     """
 
     min_new_samples: int = 100
     min_growth: float = 0.5
     holdout: float = 0.2
-    max_regression: float = 0.01
-    params: ForestParams = ForestParams(max_depth=8)
+    max_regression: float = 0.0
+    params: ForestParams | None = None
     seed: int = DEFAULT_SEED
 
     def is_due(self, n_uploaded: int, n_at_last_fit: int) -> bool:
@@ -79,14 +79,19 @@ class Retraining(ArrivingUploads):
         self.attempts = Table(spark, f"{output}/attempts", _ATTEMPTS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = parsing.valid_samples(parse_accepted(batch, self.lines_for(batch)))
-        self.pool.append(arrived, batch_id)
-        n_uploaded = self.pool.read().count()
+        with Scratch(self.spark) as scratch:
+            parsed = parse_accepted(batch, self.lines_for(batch))
+            arrived = scratch.keep(parsing.valid_samples(parsed))
+            self.pool.append(arrived, batch_id, {"n_rows": self._pool_size() + arrived.count()})
+        n_uploaded = self._pool_size()
         if self._policy.is_due(n_uploaded, self.attempts.head().properties.get("n_uploaded", 0)):
             attempt = (batch_id, n_uploaded, *self._challenge(f"{self.output}#{batch_id}"))
             record = literal_frame(self.spark, [attempt], _ATTEMPTS)
             self.attempts.append(record, batch_id, {"n_uploaded": n_uploaded})
 
+    def _pool_size(self) -> int:
+        return self.pool.head().properties.get("n_rows", 0)
+
     def _challenge(self, attempt_id: str) -> tuple[int, float | None, float | None, bool]:
         """Fit, judge and perhaps publish. An attempt that has published is not made twice."""
         notes, policy = self._store.notes(), self._policy
@@ -99,10 +104,12 @@ class Retraining(ArrivingUploads):
             )
             # A line's side depends on its key alone, so no challenger ever fits a held-out line.
             held_out = uniform(POOL_KEY, policy.seed, "holdout") < policy.holdout
+            incumbent = self._store.load()
+            params = policy.params or incumbent.params
             challenger = train_forest(
-                samples.where(~held_out), POOL_KEY, params=policy.params, seed=policy.seed
+                samples.where(~held_out), POOL_KEY, params=params, seed=policy.seed
             )
-            rivals = [self._store.load(), challenger]
+            rivals = [incumbent, challenger]
             old, new = sorted(compare_forests(samples.where(held_out), rivals).collect())
         scores = new.n_rows, old.micro_f1, new.micro_f1
         accepted = policy.accepts(old.micro_f1, new.micro_f1)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from gradewood.functions.values import quoted, utc_date
 from gradewood.operators import parsing, uploads
 from gradewood.operators.metrics import with_rates
-from gradewood.operators.redelivery import count_masks, line_masks, merge_masks
+from gradewood.operators.ranges import in_ranges_of
+from gradewood.operators.redelivery import count_masks, line_masks, merge_masks, new_masks
 from gradewood.operators.scoring import predict
 from gradewood.operators.uploads import UPLOAD_ID
 from gradewood.operators.verdicts import TALLIES, is_scored, line_kinds
@@ -28,6 +29,7 @@ _REPORT_DDL = (
     f"{SCHEMAS['uploads']}, {_TALLIES_DDL}, first_bad_line bigint, status string, "
     "accuracy double, micro_f1 double, model_version int"
 )
+_MASK_KEY = [UPLOAD_ID, "word"]
 _DAILY_COUNTS = ("n_uploads", "n_scored", "n_rows", "n_correct")
 
 
@@ -50,7 +52,7 @@ class ArrivingUploads(StreamJob):
     def lines_for(self, batch: DataFrame) -> DataFrame:
         """The part of `upload_lines` that can belong to a batch of uploads."""
         lines = read_table(self.spark, self.data_dir, "upload_lines")
-        return lines.where(uploads.in_id_range(batch))
+        return lines.where(in_ranges_of(batch, UPLOAD_ID))
 
 
 class UploadScoring(ArrivingUploads):
@@ -135,6 +137,7 @@ class RunningUploadF1(StreamJob):
 
     A line may come again at any time, so the lines seen must be remembered for good. Spark's
     streaming deduplication would hold one state row per line. `seen` holds three bits per line.
+    A batch reads only the bits near its own lines, and adds those that are new to the tallies.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, model: str, output: str) -> None:
@@ -146,9 +149,10 @@ class RunningUploadF1(StreamJob):
             f"{output}/seen",
             f"upload_id bigint, word bigint, {_TALLIES_DDL}",
             partial(merge_masks, kinds=TALLIES),
+            order=_MASK_KEY,
         )
         ddl = f"upload_id bigint, {_TALLIES_DDL}, micro_f1 double"
-        self.results = KeyedTable(spark, f"{output}/results", ddl, _newest_tallies)
+        self.results = KeyedTable(spark, f"{output}/results", ddl, _add_up_tallies)
 
     def source(self, files_per_batch: int) -> DataFrame:
         return stream_table(self.spark, self.data_dir, "upload_lines", files_per_batch)
@@ -159,18 +163,15 @@ class RunningUploadF1(StreamJob):
         accepted = uploads.accepted(read_table(self.spark, self.data_dir, "uploads"))
         with Scratch(self.spark) as scratch:
             arrived = scratch.keep(line_masks(scored, [UPLOAD_ID], line_kinds(schema.label)))
+            nearby = in_ranges_of(arrived, UPLOAD_ID)
+            known = self.seen.read().where(nearby & in_ranges_of(arrived, "word"))
+            gains = count_masks(new_masks(arrived, known, TALLIES), [UPLOAD_ID], TALLIES)
+            gains = gains.join(accepted.where(nearby), UPLOAD_ID, "left_semi")
+            # In this order, a batch that is replayed for `results` still finds its lines unseen.
+            self.results.upsert(_add_up_tallies(gains), batch_id)
             self.seen.upsert(arrived, batch_id)
-            nearby = uploads.in_id_range(arrived)
-            touched = arrived.select(UPLOAD_ID).distinct()
-            tallies = (
-                count_masks(self.seen.read().where(nearby), [UPLOAD_ID], TALLIES)
-                .join(touched, UPLOAD_ID, "left_semi")
-                .join(accepted.where(nearby), UPLOAD_ID, "left_semi")
-            )
-            self.results.upsert(with_rates(tallies).drop("accuracy"), batch_id)
 
 
-def _newest_tallies(results: DataFrame) -> DataFrame:
-    """An upload's tallies only ever grow, so the greatest are the newest."""
-    newest = results.groupBy(UPLOAD_ID).agg(*(F.max(name).alias(name) for name in TALLIES))
-    return with_rates(newest).drop("accuracy")
+def _add_up_tallies(tallies: DataFrame) -> DataFrame:
+    totals = tallies.groupBy(UPLOAD_ID).agg(*(F.sum(name).alias(name) for name in TALLIES))
+    return with_rates(totals).drop("accuracy")

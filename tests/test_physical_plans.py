@@ -5,11 +5,11 @@ import re
 import pytest
 
 from gradewood import SampleSchema, session
-from gradewood.operators import features, joins, parsing, scoring, uploads
+from gradewood.operators import features, joins, parsing, ranges, scoring, uploads
 from gradewood.plans import ingestion, profiles, samples, submissions
 from gradewood.sources.catalog import read_table, read_uploads
 from gradewood.sources.model_store import load_forest
-from tests.support import physical_plan
+from tests.support import assert_matches_sql, physical_plan, rows_of
 
 
 def shuffle_keys(frame):
@@ -47,6 +47,15 @@ def test_upload_reports_shuffle_masks_and_no_text(spark, sample_data, query):
     assert not any("line_text" in key for key in keys)
 
 
+@pytest.mark.parametrize(("most_per_core", "is_spread"), [(2**30, True), (1, False)])
+def test_only_a_modest_scan_is_dealt_out(spark, sample_data, monkeypatch, most_per_core, is_spread):
+    monkeypatch.setattr(session, "MIN_SPREAD_BYTES", 1)
+    monkeypatch.setattr(session, "MAX_SPREAD_BYTES", most_per_core)
+    report = submissions.upload_f1_report(spark, sample_data)
+    assert any("line_text" in key for key in shuffle_keys(report)) == is_spread
+    assert_matches_sql(report, submissions.UPLOAD_VERDICTS_SQL, sample_data)
+
+
 def test_a_large_table_of_files_is_joined_with_salts(spark, sample_data, as_if_huge):
     submitted, lines = read_uploads(spark, sample_data)
     joined = joins.join_lines(lines, submitted, "upload_id")
@@ -73,10 +82,15 @@ def test_files_that_compress_well_are_counted_before_a_broadcast(spark, sample_d
     assert not session.can_broadcast(submitted)
 
 
-def test_a_load_of_uploads_pushes_its_id_range_into_the_scan(spark, sample_data):
-    submitted, lines = read_uploads(spark, sample_data)
-    plan = physical_plan(lines.where(uploads.in_id_range(submitted)))
-    assert "GreaterThanOrEqual(upload_id" in plan
+@pytest.mark.parametrize("max_buckets", [3, 1000])
+def test_a_load_pushes_narrow_id_ranges_into_the_scan(spark, sample_data, monkeypatch, max_buckets):
+    monkeypatch.setattr(ranges, "MAX_RANGES", 3)
+    monkeypatch.setattr(ranges, "MAX_BUCKETS", max_buckets)
+    ids = spark.range(-9, 1000).toDF("upload_id")
+    nearby = ranges.in_ranges_of(ids.where("upload_id IN (-5, 3, 5, 900, 901)"), "upload_id")
+    assert rows_of(ids.where(nearby)) == [(n,) for n in (-5, 3, 4, 5, 900, 901)]
+    _, lines = read_uploads(spark, sample_data)
+    assert "Or(And(GreaterThanOrEqual(upload_id" in physical_plan(lines.where(nearby))
 
 
 def test_checks_on_many_derived_columns_stay_cheap_to_plan(spark):

@@ -10,12 +10,14 @@ from gradewood.plans import streams
 from gradewood.sources.filesystem import Location
 from gradewood.sources.model_store import ModelStore
 from gradewood.sources.registry import ModelRegistry
-from gradewood.streaming import retraining
+from gradewood.streaming import retraining, uploads
+from gradewood.streaming.base import run_streams
 from gradewood.streaming.landing import LandingFolder
 from gradewood.streaming.retraining import RetrainPolicy, live_jobs
-from gradewood.streaming.uploads import UploadScoring
+from gradewood.streaming.uploads import RunningUploadF1, UploadScoring
 from tests.odd_tables import TABLES, write_tables
 from tests.support import (
+    AWKWARD_NAMES,
     HEADER,
     SMALL_FOREST,
     add_rows,
@@ -91,6 +93,45 @@ def test_each_landed_file_is_answered_once(spark, odd_data, tmp_path, crash_afte
     assert rows_of(job().quarantine.read(), "fault") == [("bad_grade",), ("wrong_width",)]
 
 
+def test_a_polling_stream_finds_files_of_any_name_as_they_land(spark, odd_data, tmp_path):
+    class Lander(LandingFolder):
+        def process(self, batch, batch_id):
+            super().process(batch, batch_id)
+            if batch_id > 0:
+                raise RuntimeError("seen enough")
+            (tmp_path / "later").rename(tmp_path / "in/_later")
+
+    write_file(tmp_path / "in/first.csv", HEADER, line())
+    for name in AWKWARD_NAMES:
+        write_file(tmp_path / "later" / name, HEADER, line())
+    job = Lander(spark, str(tmp_path / "in"), odd_data, str(tmp_path / "out"))
+    with pytest.raises(StreamingQueryException, match="seen enough"):
+        run_streams([job], interval="200 milliseconds")
+    names = [*(f"_later/{name}" for name in AWKWARD_NAMES), "first.csv"]
+    assert rows_of(job.results.read(), "object_key", "n_rows") == [(name, 1) for name in names]
+
+
+def test_a_batch_reads_no_more_state_as_the_history_grows(spark, tmp_path, monkeypatch):
+    def counting(arrived, known, kinds):
+        state_read.append(known.count())
+        return new_masks(arrived, known, kinds)
+
+    state_read, new_masks = [], uploads.new_masks
+    monkeypatch.setattr(uploads, "new_masks", counting)
+    submitted = [(key, moment(1), "lot.csv") for key in range(301)]
+    data_dir = write_tables(tmp_path / "data", uploads=submitted, upload_lines=[])
+    for batch in range(10):
+        fresh = [(key, 2, line(5 + key % 2)) for key in range(30 * batch + 1, 30 * batch + 31)]
+        hot = [(0, line_no, line()) for line_no in range(320 * batch + 1, 320 * batch + 330)]
+        late = [(1, 3 + batch, "junk"), (2, 2, line(5))]
+        add_rows(data_dir, "upload_lines", fresh + hot + late)
+    job = RunningUploadF1(spark, data_dir, data_dir, str(tmp_path / "out"))
+    job.catch_up(files_per_batch=1)
+
+    assert_matches_sql(job.results.read(), streams.UPLOAD_F1_SQL, data_dir)
+    assert len(state_read) == 11 and max(state_read) <= 6 < 300 < job.seen.read().count()
+
+
 def test_a_half_written_batch_is_finished_with_its_own_model(
     spark, odd_data, tmp_path, crash_after_next_commit
 ):
@@ -98,7 +139,7 @@ def test_a_half_written_batch_is_finished_with_its_own_model(
         return UploadScoring(spark, odd_data, str(tmp_path / "model"), str(tmp_path / "out"))
 
     registry, store = ModelRegistry(spark, odd_data), ModelStore(spark, str(tmp_path / "model"))
-    oldest, _, current = registry.load(registry.history).values()
+    oldest, _, current = registry.load(registry.latest(3)).values()
     store.publish(current)
     crash_after_next_commit(job().catch_up)
     store.publish(oldest)
