@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from gradewood.forest import Forest
 from gradewood.functions.values import quoted
-from gradewood.jobs.inputs import Source, parse_source
+from gradewood.jobs.inputs import Source, parse_source, refuse_any
 from gradewood.operators import parsing
 from gradewood.operators.features import unusable_rows, usable_rows
+from gradewood.operators.metrics import is_correct, with_rates
 from gradewood.operators.scoring import predict, predict_with_scores
+from gradewood.operators.uploads import UPLOAD_ID
 from gradewood.session import run_together, spread
 from gradewood.sources.delimited import FILE_LINE_KEY, write_delimited
+from gradewood.sources.filesystem import Location
 from gradewood.sources.model_store import load_forest
 from gradewood.sources.scratch import Scratch
 from gradewood.sources.tables import Table, Tables, write_tables
@@ -43,7 +46,13 @@ def export_scored(rows: DataFrame, model: str, output: str) -> Tables:
 
 
 def score_files(
-    spark: SparkSession, source: Source, model: str, output: str, *, labelled: bool = True
+    spark: SparkSession,
+    source: Source,
+    model: str,
+    output: str,
+    *,
+    labelled: bool = True,
+    strict: bool = False,
 ) -> Tables:
     """Deliver the valid lines of `.csv` files with their `prediction`, like `export_scored`.
 
@@ -53,9 +62,12 @@ def score_files(
     schema = forest.schema if labelled else forest.schema.without_label()
     with Scratch(spark) as scratch:
         parsed = parse_source(scratch, source, schema, csv_only=True)
+        rejected = parsing.rejected_lines(parsed, schema)
+        if strict:
+            refuse_any(rejected, output)
         columns = map(quoted, (*FILE_LINE_KEY, *schema.columns))
         samples = parsing.valid_samples(parsed, schema).select(*columns)
-        return _deliver(samples, parsing.rejected_lines(parsed, schema), forest, output)
+        return _deliver(samples, rejected, forest, output)
 
 
 def _deliver(samples: DataFrame, rejected: DataFrame, forest: Forest, output: str) -> Tables:
@@ -84,13 +96,25 @@ class StoredPredictions:
         """Bring every prediction up to date, and return the rows on which the grade changed.
 
         The features come from the table itself, so nothing is parsed or joined again. The update
-        is one commit: after a stop it starts over, and once it is done a repeat does no work.
+        is one commit: after a stop it starts over, and once it is done a repeat does no work. If
+        the upload job wrote the table, its report is brought up to date as well.
         """
         head = self.table.head()
         if head.properties.get("model") != forest.fingerprint:
             rows = self.table.read(head).withColumn("old_prediction", F.col("prediction"))
-            self._store(rows, forest)
+            self._store(rows, forest, **head.properties)
+        if "report" in head.properties:
+            self._refresh_report(head.properties["report"], forest)
         return self.table.read().where(F.col("prediction") != F.col("old_prediction"))
 
-    def _store(self, rows: DataFrame, forest: Forest) -> None:
-        self.table.replace(predict(rows, forest), {"model": forest.fingerprint})
+    def _store(self, rows: DataFrame, forest: Forest, **properties: str) -> None:
+        self.table.replace(predict(rows, forest), properties | {"model": forest.fingerprint})
+
+    def _refresh_report(self, name: str, forest: Forest) -> None:
+        spark = self.table.spark
+        report = Table(spark, (Location(spark, self.table.location).parent / name).uri)
+        if report.head().properties.get("model") != forest.fingerprint:
+            hits = F.count_if(is_correct(forest.schema.label)).alias("n_correct")
+            old, new = report.read(), self.table.read().groupBy(UPLOAD_ID).agg(hits)
+            updated = with_rates(old.drop("n_correct").join(new, UPLOAD_ID, "left"))
+            report.replace(updated.select(*old.columns), {"model": forest.fingerprint})

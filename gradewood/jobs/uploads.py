@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewood.forest import Forest
 from gradewood.functions.values import quoted
+from gradewood.operators import parsing, verdicts
+from gradewood.operators.audits import column_types
 from gradewood.operators.joins import join_lines
+from gradewood.operators.ranges import in_ranges_of
+from gradewood.operators.sampling import preview_per_file
+from gradewood.operators.scoring import predict
 from gradewood.operators.uploads import (
+    LINE_KEY,
     UPLOAD_ID,
     accepted,
-    in_id_range,
     parse_accepted,
-    parse_distinct,
+    refusal,
     score_sound_uploads,
 )
 from gradewood.sources.catalog import read_uploads
@@ -21,74 +30,93 @@ from gradewood.sources.model_store import load_forest
 from gradewood.sources.scratch import Scratch
 from gradewood.sources.tables import KeyedTable, Tables, write_tables
 
-# No real line has this number. It marks the row by which an upload claims its file name.
-_CLAIM_LINE_NO = 0
+_CLAIMS = "file_name string, received_at timestamp, upload_id bigint, load_id string"
 
 
-def answer_uploads(spark: SparkSession, data_dir: str, model: str, output: str) -> Tables:
+def answer_uploads(
+    spark: SparkSession, data_dir: str, model: str, output: str, *, describe: bool = True
+) -> Tables:
     """Check and score every upload of a data folder. One bad line fails its whole upload.
 
     Writes `scored`, the samples of the sound uploads with their predictions, and `report`, which
-    has each upload's micro-F1 or the reason why it has none.
+    has each upload's micro-F1 or the reason why it has none. With `describe`, each accepted upload,
+    faulty or not, also gets its first lines in `preview` and its column types in `columns`. Each
+    line is parsed and scored once for all of these.
     """
     forest = load_forest(spark, model)
+    schema, made_by = forest.schema, {"model": forest.fingerprint}
     uploads, lines = read_uploads(spark, data_dir)
-    # Most uploads are accepted, so scoring the others' lines costs less than a join to drop them.
-    parsed = parse_distinct(lines, forest.schema)
     with Scratch(spark) as scratch:
-        rows, report = score_sound_uploads(scratch, uploads, parsed, forest, forest.schema.columns)
-        return write_tables(spark, output, scored=rows.drop("upload_f1"), report=report)
+        scored = predict(parse_accepted(uploads, lines, schema), forest)
+        scored = scratch.keep(scored if describe else scored.drop("line_text"))
+        tallies = verdicts.tally_lines(scored, schema.label, [UPLOAD_ID])
+        report = verdicts.judge_files(uploads, tallies, UPLOAD_ID, refusal())
+        tables = write_tables(spark, output, made_by, report=report)
+
+        # The failed uploads are the smaller side, so they can be broadcast for longer.
+        failed = tables["report"].where(F.col("status") == verdicts.FAULTY).select(UPLOAD_ID)
+        samples = parsing.valid_samples(scored, schema)
+        frames = {"scored": join_lines(samples, scratch.keep(failed), UPLOAD_ID, "left_anti")}
+        if describe:
+            frames["preview"] = preview_per_file(scored.select(*LINE_KEY, "line_text"), UPLOAD_ID)
+            frames["columns"] = column_types(scored, UPLOAD_ID, schema)
+        return tables | write_tables(spark, output, made_by | {"report": "report"}, **frames)
 
 
 class ScoredFiles:
     """Scored lines by file name, where a file that is sent again replaces the earlier one.
 
-    The latest accepted upload of a name wins, whatever it holds. Its claim to the name is stored
-    beside its lines, so that even an empty or faulty winner keeps a late, older upload out.
+    The latest accepted upload of a name wins, whatever it holds. The table `claims` has one row per
+    name, so that even an empty or faulty winner keeps a late, older upload out. Stored lines count
+    only while a claim of their own load names their upload. The claims are committed last, so a
+    load takes effect whole or not at all.
     """
 
     def __init__(self, spark: SparkSession, location: str, forest: Forest) -> None:
+        self._spark = spark
+        self._location = location
         self._forest = forest
         self._label = quoted(forest.schema.label)
-        ddl = (
-            "upload_id bigint, file_name string, received_at timestamp, line_no bigint, "
-            f"{self._label} int, prediction int"
-        )
-        self._table = KeyedTable(spark, location, ddl, _drop_replaced)
+        self.claims = KeyedTable(spark, f"{location}/claims", _CLAIMS, _latest)
 
     def merge(self, uploads: DataFrame, lines: DataFrame) -> None:
-        """Apply a load of uploads in one commit. Loads may come in any order, and again.
+        """Apply a load of uploads. Loads may come in any order, and again.
 
         Only the uploads that take a name over are parsed and scored.
         """
-        schema = self._forest.schema
-        standing = self._table.read().where(F.col("line_no") == _CLAIM_LINE_NO)
-        claims = _claims(accepted(uploads), stored=False).union(_claims(standing, stored=True))
-        with Scratch(uploads.sparkSession) as scratch:
-            winners = scratch.keep(_latest(claims).where(~F.col("stored")).drop("stored"))
-            parsed = parse_accepted(winners, lines.where(in_id_range(winners)), schema)
+        schema, standing = self._forest.schema, self.claims.read()
+        # An upload that is stored already keeps its claim, because null sorts below its load's id.
+        offered = accepted(uploads).withColumn("load_id", F.lit(None)).select(*standing.columns)
+        winners = _latest(offered.union(standing)).where(F.isnull("load_id"))
+        load_id = F.lit(uuid.uuid4().hex[:12])
+        with Scratch(self._spark) as scratch:
+            winners = scratch.keep(winners.withColumn("load_id", load_id))
+            parsed = parse_accepted(winners, lines.where(in_ranges_of(winners, UPLOAD_ID)), schema)
             rows, _ = score_sound_uploads(scratch, winners, parsed, self._forest, [schema.label])
-            named = join_lines(rows.drop("upload_f1"), winners.drop("received_at"), UPLOAD_ID)
-            new_claims = winners.withColumn("line_no", F.lit(_CLAIM_LINE_NO).cast("bigint"))
-            self._table.upsert(named.unionByName(new_claims, allowMissingColumns=True))
+            rows = rows.drop("upload_f1").withColumn("load_id", load_id)
+            self._lines(partial(_still_claimed, standing.union(winners))).upsert(rows)
+            self.claims.upsert(winners)
 
     def read(self) -> DataFrame:
         """One row per data line of each name's current upload, if that upload is sound."""
-        lines = self._table.read().where(F.col("line_no") != _CLAIM_LINE_NO)
-        return lines.select("file_name", "line_no", UPLOAD_ID, self._label, "prediction")
-
+        named = _with_names(self.claims.read(), self._lines(lambda rows: rows).read())
+        return named.select("file_name", "line_no", UPLOAD_ID, self._label, "prediction")
 
-def _claims(uploads: DataFrame, stored: bool) -> DataFrame:
-    claim = F.struct("received_at", UPLOAD_ID, F.lit(stored).alias("stored"))
-    return uploads.select("file_name", claim.alias("claim"))
+    def _lines(self, merge: Callable[[DataFrame], DataFrame]) -> KeyedTable:
+        ddl = f"upload_id bigint, line_no bigint, {self._label} int, prediction int, load_id string"
+        return KeyedTable(self._spark, f"{self._location}/lines", ddl, merge)
 
 
 def _latest(claims: DataFrame) -> DataFrame:
     """The winner per name. A maximum, unlike a window, shrinks a popular name map-side."""
-    winners = claims.groupBy("file_name").agg(F.max("claim").alias("claim"))
-    return winners.select("file_name", "claim.*")
+    winner = F.max(F.struct("received_at", UPLOAD_ID, "load_id")).alias("winner")
+    return claims.groupBy("file_name").agg(winner).select("file_name", "winner.*")
+
+
+def _with_names(claims: DataFrame, rows: DataFrame) -> DataFrame:
+    owners = claims.select(UPLOAD_ID, "file_name", F.col("load_id").alias("claimed_in"))
+    return join_lines(rows, owners, UPLOAD_ID).where("load_id = claimed_in")
 
 
-def _drop_replaced(rows: DataFrame) -> DataFrame:
-    winners = _latest(_claims(rows.where(F.col("line_no") == _CLAIM_LINE_NO), stored=True))
-    return join_lines(rows, winners.select(UPLOAD_ID), UPLOAD_ID, "left_semi")
+def _still_claimed(claims: DataFrame, rows: DataFrame) -> DataFrame:
+    return _with_names(claims, rows).select(*map(quoted, rows.columns))

@@ -74,7 +74,7 @@ def coercion_report(lines: DataFrame, key: str, schema: SampleSchema = WINE) ->
     return per_column.select(column_name, "*").drop("column_no")
 
 
-def column_types(lines: DataFrame, key: str, schema: SampleSchema = WINE) -> DataFrame:
+def column_types(parsed: DataFrame, key: str, schema: SampleSchema = WINE) -> DataFrame:
     """Per file and column, over the parsable lines: `n_rows`, `n_present` and `inferred_type`.
 
     A column is `int64` only if it is written as an integer on every line, else `float64`.
@@ -89,8 +89,7 @@ def column_types(lines: DataFrame, key: str, schema: SampleSchema = WINE) -> Dat
         for position, name in enumerate(schema.columns)
     )
     shapes = (
-        parsing.parse_lines(lines, schema)
-        .where(parsing.is_parsable())
+        parsed.where(parsing.is_parsable())
         .withColumn("_fields", fields.split_fields(F.col("line_text"), schema.delimiter))
         .withColumn("_shape", F.concat(*letters))
     )

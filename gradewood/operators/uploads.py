@@ -42,12 +42,6 @@ def distinct_data_lines(lines: DataFrame) -> DataFrame:
     return distinct_lines(lines.where(parsing.is_data_line()))
 
 
-def in_id_range(load: DataFrame) -> Column:
-    """True within the upload ids of a load. As a filter it lets a scan skip most other data."""
-    lowest, highest = load.agg(F.min(UPLOAD_ID), F.max(UPLOAD_ID)).first()
-    return F.col(UPLOAD_ID).between(F.lit(lowest), F.lit(highest))
-
-
 def parse_distinct(lines: DataFrame, schema: SampleSchema = WINE) -> DataFrame:
     """Each data line once, parsed, whatever its upload's name."""
     return parsing.parse_text(distinct_data_lines(lines), schema)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradewood.jobs import ingest
 from gradewood.operators import audits, uploads
+from gradewood.operators.parsing import parse_lines
 from gradewood.operators.uploads import UPLOAD_ID
 from gradewood.plans import duckdb_sql as sql
 from gradewood.sources.catalog import read_table, read_uploads
@@ -87,7 +88,7 @@ def upload_column_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted upload and column: the rows, the values present and the inferred type."""
     submitted, lines = read_uploads(spark, data_dir)
     wanted = uploads.accepted(submitted).select(UPLOAD_ID)
-    return audits.column_types(lines, UPLOAD_ID).join(wanted, UPLOAD_ID)
+    return audits.column_types(parse_lines(lines), UPLOAD_ID).join(wanted, UPLOAD_ID)
 
 
 COLUMN_INFO_SQL = f"""

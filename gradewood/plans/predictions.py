@@ -79,3 +79,24 @@ SCORED_TEST_LINES_SQL = f"""
 SELECT object_key, line_no, {sql.FEATURES}, quality::INT AS quality, prediction
 FROM {sql.scored(sql.parsed("test_lines", "fault IS NULL AND ends_with(object_key, '.csv')"))}
 """
+
+
+def score_unlabelled_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Grade the `.csv` files that hold only features, and return what the delivered files hold."""
+    lines = read_table(spark, data_dir, "ungraded_lines")
+    output = output or temporary_location(spark)
+    tables = score.score_files(spark, lines, data_dir, output, labelled=False, strict=strict)
+    return tables["export"]
+
+
+# With a grade put at its end, a line is valid exactly if it could be scored without one.
+_WITH_ANY_GRADE = f"""(
+    SELECT object_key, line_no, line_text || ';0' AS line_text
+    FROM ungraded_lines WHERE {sql.IS_DATA_LINE} AND ends_with(object_key, '.csv')
+)"""
+SCORED_UNLABELLED_LINES_SQL = f"""
+SELECT object_key, line_no, {sql.FEATURES}, prediction
+FROM {sql.scored(sql.parsed(_WITH_ANY_GRADE, "fault IS NULL"))}
+"""

@@ -22,6 +22,7 @@ SCHEMAS = {
     "training_lines": _STORED_LINES,
     "validation_lines": _STORED_LINES,
     "test_lines": _STORED_LINES,
+    "ungraded_lines": _STORED_LINES,
     "uploads": "upload_id bigint, received_at timestamp, file_name string",
     "upload_lines": "upload_id bigint, line_no bigint, line_text string",
     "training_samples": _GRADED_SAMPLES,

@@ -129,6 +129,11 @@ STORED_FILES = [
     ("c/.csv", 4, line(6, 11)),
 ]
 
+UNGRADED_FILES = [
+    *((key, line_no, text.rpartition(";")[0]) for key, line_no, text in STORED_FILES),
+    *numbered(' a;"b\\"\n.csv', HEADER, line(), line().rpartition(";")[0] + "\r"),
+]
+
 TABLES = {
     "forest_models": [model for model, _ in MODELS],
     "forest_nodes": [node for _, nodes in MODELS for node in nodes],
@@ -137,6 +142,7 @@ TABLES = {
     "training_lines": numbered("t.csv", HEADER, *VALID_LINES, *FAULTY_LINES),
     "validation_lines": STORED_FILES,
     "test_lines": STORED_FILES,
+    "ungraded_lines": UNGRADED_FILES,
     "training_samples": [(7 * n, *row) for n, row in enumerate(GRADED)],
     "validation_samples": [(-n, *row) for n, row in enumerate(GRADED * 2)],
     "archive_samples": GRADED + GRADED[4:8],

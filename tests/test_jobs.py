@@ -8,13 +8,21 @@ from gradewood.jobs import evaluate, ingest
 from gradewood.jobs.score import StoredPredictions
 from gradewood.jobs.uploads import ScoredFiles, answer_uploads
 from gradewood.operators import uploads
-from gradewood.plans import ingestion, submissions
+from gradewood.plans import ingestion, predictions, submissions
 from gradewood.session import literal_frame
 from gradewood.sources.catalog import SCHEMAS, read_table, read_uploads
 from gradewood.sources.model_store import load_forest
 from gradewood.sources.registry import ModelRegistry
 from tests.odd_tables import FAULTY_LINES
-from tests.support import HEADER, assert_matches_sql, features, line, rows_of, write_file
+from tests.support import (
+    AWKWARD_NAMES,
+    HEADER,
+    assert_matches_sql,
+    features,
+    line,
+    rows_of,
+    write_file,
+)
 
 
 def test_every_upload_is_answered_and_a_rerun_adds_nothing(spark, odd_data, tmp_path):
@@ -43,6 +51,16 @@ def test_strict_jobs_refuse_dirty_input(spark, odd_data, tmp_path):
     lines = read_table(spark, odd_data, "validation_lines")
     with pytest.raises(RejectedDataError):
         evaluate.validate_model(spark, lines, odd_data, str(tmp_path), strict=True)
+    with pytest.raises(RejectedDataError):
+        predictions.score_unlabelled_files(spark, odd_data, str(tmp_path), strict=True)
+
+
+@pytest.mark.parametrize("query", [predictions.export_scored_csv, predictions.score_test_files])
+def test_a_plain_reader_finds_only_the_last_export(spark, sample_data, odd_data, tmp_path, query):
+    query(spark, sample_data, str(tmp_path))
+    second = query(spark, odd_data, str(tmp_path))
+    plain = spark.read.csv(f"{tmp_path}/export", second.schema, sep=";", header=True)
+    assert rows_of(plain) == rows_of(query(spark, odd_data))
 
 
 def test_validation_of_a_folder_reports_on_its_input(spark, odd_data, tmp_path):
@@ -69,6 +87,27 @@ def test_real_files_each_get_their_verdict(spark, odd_data, tmp_path):
     assert rows_of(tables["preview"], "line_no", "prediction") == [(n, 5) for n in range(2, 22)]
 
 
+def test_files_with_awkward_names_get_their_verdict(spark, odd_data, tmp_path):
+    for name in AWKWARD_NAMES:
+        write_file(tmp_path / "in" / name, HEADER, line())
+    tables = evaluate.evaluate_files(spark, str(tmp_path / "in"), odd_data, str(tmp_path / "out"))
+    verdicts = rows_of(tables["files"], "object_key", "status")
+    assert verdicts == [(name, "scored") for name in AWKWARD_NAMES]
+
+
+def test_a_load_that_stops_before_its_claims_has_no_effect(spark, odd_data, tmp_path, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    files = ScoredFiles(spark, str(tmp_path), load_forest(spark, odd_data))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(files.claims, "upsert", stop)
+        files.merge(*read_uploads(spark, odd_data))
+    assert files.read().isEmpty()
+    files.merge(*read_uploads(spark, odd_data))
+    assert_matches_sql(files.read(), submissions.LATEST_SCORED_FILES_SQL, odd_data)
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2, 0), (2, 2, 1, 0)])
 def test_loads_of_uploads_merge_to_the_same_table_in_any_order(spark, odd_data, tmp_path, order):
     submitted, lines = read_uploads(spark, odd_data)
@@ -80,7 +119,7 @@ def test_loads_of_uploads_merge_to_the_same_table_in_any_order(spark, odd_data,
 
 def test_rescoring_lists_the_changes_and_a_repeat_does_no_work(spark, odd_data, tmp_path):
     registry = ModelRegistry(spark, odd_data)
-    old, new = registry.load(registry.history[-2:]).values()
+    old, new = registry.load(registry.latest(2)).values()
     rows = [(alcohol, *features(float(alcohol)), 5) for alcohol in (9, 11, 12)]
     stored = StoredPredictions(spark, str(tmp_path))
     stored.fill(literal_frame(spark, rows, SCHEMAS["training_samples"]), old)
