@@ -90,6 +90,7 @@ def _train(spark: SparkSession, args: Namespace) -> Tables:
         seed=args.seed,
         params=ForestParams(args.trees, args.depth, args.impurity),
         oversample=args.oversample,
+        partitions=args.partitions,
         schema=_schema(args),
         strict=args.strict,
     )
@@ -100,6 +101,20 @@ def _validate(spark: SparkSession, args: Namespace) -> Tables:
     return evaluate.validate_model(spark, args.input, args.model, args.output, strict=args.strict)
 
 
+def _validate_saved(spark: SparkSession, args: Namespace) -> Tables:
+    """Report the accuracy of several forests that MLlib saved, numbered from 1."""
+    folders = dict(enumerate(args.models, 1))
+    return evaluate.validate_model_folders(
+        spark, args.input, folders, args.output, schema=_schema(args), strict=args.strict
+    )
+
+
+def _importance(spark: SparkSession, args: Namespace) -> Tables:
+    """Show which features a model relies on, judged on a graded Parquet table."""
+    rows = spark.read.parquet(args.input)
+    return {"features": evaluate.weigh_features(rows, args.key, args.model, seed=args.seed)}
+
+
 def _test(spark: SparkSession, args: Namespace) -> Tables:
     """Report a model's accuracy and micro-F1 on each graded file."""
     return evaluate.evaluate_files(spark, args.input, args.model, args.output)
@@ -133,8 +148,9 @@ def _tune(spark: SparkSession, args: Namespace) -> Tables:
 
 def _score(spark: SparkSession, args: Namespace) -> Tables:
     """Deliver the lines of .csv files with their predicted grades."""
-    labelled = not args.unlabelled
-    return score.score_files(spark, args.input, args.model, args.output, labelled=labelled)
+    return score.score_files(
+        spark, args.input, args.model, args.output, labelled=not args.unlabelled, strict=args.strict
+    )
 
 
 def _rescore(spark: SparkSession, args: Namespace) -> Tables:
@@ -214,11 +230,18 @@ def _parser() -> ArgumentParser:
     command("rescore", _rescore, "table model")
     command("export-model", _export_model, "model output")
 
+    options = command("validate-saved", _validate_saved, "input output", columns, strict)
+    options.add_argument("--models", nargs="+", required=True, metavar="LOCATION")
+
+    options = command("importance", _importance, "input model", seed)
+    options.add_argument("--key", nargs="+", default=SAMPLE_KEY, help="unique per row")
+
     options = command("train", _train, "input model output", forest, strict)
     options.add_argument("--oversample", type=float, default=DEFAULT_FRACTION)
+    options.add_argument("--partitions", type=int, help="tasks to fit on; by default from the rows")
 
     options = command("release", _release, "training validation test model output", forest)
-    options.add_argument("--resume", action="store_true", help="keep this run's published model")
+    options.add_argument("--resume", action="store_true", help="go on after a stop")
 
     options = command("tune", _tune, "training validation model", columns, seed)
     options.add_argument("--key", nargs="+", default=SAMPLE_KEY, help="unique per training row")
@@ -226,7 +249,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--depth", type=int, nargs="+", default=tune.GRID_DEPTHS)
     options.add_argument("--impurity", nargs="+", default=tune.GRID_IMPURITIES)
 
-    options = command("score", _score, "input model output")
+    options = command("score", _score, "input model output", strict)
     options.add_argument("--unlabelled", action="store_true", help="the files hold only features")
 
     options = command("stream", _stream, "input output")

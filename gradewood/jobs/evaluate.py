@@ -2,24 +2,38 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradewood.errors import MissingTreesError
+from gradewood.forest import Forest
+from gradewood.functions.draws import DEFAULT_SEED
 from gradewood.functions.fields import has_csv_name
-from gradewood.jobs.inputs import Source, list_source, parse_source, refuse_any
+from gradewood.jobs.inputs import Source, open_source, parse_once, parse_source, refuse_any
 from gradewood.operators import parsing, verdicts
+from gradewood.operators.features import usable_rows
+from gradewood.operators.importance import shuffled_accuracy, split_importance
 from gradewood.operators.joins import join_lines
 from gradewood.operators.metrics import with_rates
 from gradewood.operators.profiling import exact_profile, profile_per_file
-from gradewood.operators.sampling import PREVIEW_ROWS, preview
+from gradewood.operators.sampling import preview, preview_per_file
 from gradewood.operators.scoring import predict
+from gradewood.schema import WINE, SampleSchema
+from gradewood.session import literal_frame, run_together
 from gradewood.sources.delimited import FILE_LINE_KEY, OBJECT_KEY
+from gradewood.sources.mllib import load_mllib_forest, read_metadata
 from gradewood.sources.model_store import load_forest
 from gradewood.sources.scratch import Scratch
 from gradewood.sources.tables import Tables, write_tables
 
+_FOLDER_METRICS = (
+    "model_id bigint, num_trees int, num_classes int, status string, n_rows bigint, "
+    "n_rejected bigint, n_correct bigint"
+)
+
 
 def validate_model(
     spark: SparkSession, source: Source, model: str, output: str, *, strict: bool = False
@@ -50,17 +64,81 @@ def validate_model(
         )
 
 
+def validate_model_folders(
+    spark: SparkSession,
+    source: Source,
+    folders: Mapping[int, str],
+    output: str,
+    *,
+    schema: SampleSchema = WINE,
+    strict: bool = False,
+) -> Tables:
+    """Like `validate_model`, for forests that other Spark programs saved, named by `model_id`.
+
+    The files are parsed once, and the features are taken by position. A folder without tree data
+    gets the `status` "no_trees" and harms no other.
+    """
+    with Scratch(spark) as scratch:
+        parsed = parse_source(scratch, source, schema)
+        rejected = parsing.rejected_lines(parsed, schema)
+        if strict:
+            refuse_any(rejected, output)
+        samples = parsing.valid_samples(parsed, schema)
+        first_rows = scratch.keep(preview(samples, FILE_LINE_KEY))
+        previews = [first_rows.limit(0).selectExpr("0L AS model_id", "*", "0 AS prediction")]
+
+        def judge(model_id: int, folder: str) -> tuple:
+            try:
+                saved = load_mllib_forest(spark, folder, schema)
+            except MissingTreesError:
+                metadata = read_metadata(spark, folder)
+                return model_id, metadata["numTrees"], metadata["numClasses"], "no_trees"
+            forest = Forest(saved.uid, schema, saved.params, saved.nodes)
+            shown = predict(first_rows, forest).selectExpr(f"{model_id}L AS model_id", "*")
+            previews.append(scratch.keep(shown))
+            tallies = verdicts.tally_lines(predict(parsed, forest), schema.label)
+            counts = tallies.select(*verdicts.TALLIES).first()
+            return model_id, forest.num_trees, forest.num_classes, "validated", *counts
+
+        rows = run_together(spark, [partial(judge, *entry) for entry in folders.items()])
+        return write_tables(
+            spark,
+            output,
+            quarantine=rejected,
+            input_preview=first_rows,
+            profile=partial(exact_profile, samples, schema.columns),
+            prediction_preview=reduce(DataFrame.union, previews),
+            metrics=with_rates(literal_frame(spark, rows, _FOLDER_METRICS)),
+        )
+
+
+def weigh_features(
+    rows: DataFrame, key: Sequence[str], model: str, *, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Per feature of a stored model: its share of the splits, and the accuracy without it."""
+    spark = rows.sparkSession
+    forest = load_forest(spark, model)
+    accuracies = shuffled_accuracy(usable_rows(rows, forest.schema), key, forest, seed)
+    return accuracies.join(split_importance(spark, forest), "feature_index", "left").select(
+        F.get(F.lit(list(forest.schema.features)), "feature_index").alias("column_name"),
+        F.coalesce("split_importance", F.lit(0.0)).alias("split_importance"),
+        "n_rows",
+        "accuracy",
+        "shuffled_accuracy",
+    )
+
+
 def evaluate_files(spark: SparkSession, source: Source, model: str, output: str) -> Tables:
     """Give each file its own verdict; one bad line fails that file and no other.
 
     Writes `files`, with each file's status and its scores or its first bad line, and a `profile`
     and a `preview` of the predictions for every scored file.
     """
-    names = list_source(spark, source)
     forest = load_forest(spark, model)
     schema = forest.schema
     with Scratch(spark) as scratch:
-        parsed = parse_source(scratch, source, schema, csv_only=True)
+        names, lines = open_source(scratch, source, csv_only=True)
+        parsed = parse_once(scratch, lines, schema)
         tallies = verdicts.tally_lines(predict(parsed, forest), schema.label, [OBJECT_KEY])
         refusal = F.when(~has_csv_name(OBJECT_KEY), verdicts.NOT_CSV)
         files = verdicts.judge_files(names, tallies, OBJECT_KEY, refusal).select(
@@ -70,13 +148,10 @@ def evaluate_files(spark: SparkSession, source: Source, model: str, output: str)
 
         sound = tables["files"].where(verdicts.is_scored()).select(OBJECT_KEY)
         samples = join_lines(parsing.valid_samples(parsed, schema), sound, OBJECT_KEY, "left_semi")
-        # Spark applies a limit on the rank map-side as well, so a huge file is not gathered.
-        place = F.row_number().over(Window.partitionBy(OBJECT_KEY).orderBy("line_no"))
-        first_rows = samples.withColumn("_place", place).where(F.col("_place") <= PREVIEW_ROWS)
         details = write_tables(
             spark,
             output,
             profile=partial(profile_per_file, samples, schema.columns, OBJECT_KEY),
-            preview=predict(first_rows.drop("_place"), forest),
+            preview=predict(preview_per_file(samples, OBJECT_KEY), forest),
         )
         return details | tables

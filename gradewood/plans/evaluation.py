@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from gradewood.forest import Forest
-from gradewood.jobs import evaluate
+from gradewood.functions.draws import DEFAULT_SEED
+from gradewood.jobs import evaluate, history
 from gradewood.operators import metrics
 from gradewood.operators.features import usable_rows
 from gradewood.operators.scoring import predict
 from gradewood.plans import duckdb_sql as sql
 from gradewood.schema import WINE
-from gradewood.session import literal_frame, run_together, spread
-from gradewood.sources.catalog import read_table
-from gradewood.sources.model_store import ModelStore, load_forest
+from gradewood.session import spread
+from gradewood.sources.catalog import SAMPLE_KEY, read_table
+from gradewood.sources.model_store import load_forest
 from gradewood.sources.registry import ModelRegistry
 from gradewood.sources.scratch import temporary_location
 
@@ -98,11 +96,17 @@ FROM (
 """
 
 
+def feature_importance(
+    spark: SparkSession, data_dir: str, model: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Which measurements a model, by default the current one, relies on."""
+    rows = read_table(spark, data_dir, "validation_samples")
+    return evaluate.weigh_features(rows, SAMPLE_KEY, model or data_dir, seed=seed)
+
+
 def select_best_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all stored forests in one pass over the validation rows; the older wins a tie."""
-    registry = ModelRegistry(spark, data_dir)
-    forests = registry.load(registry.history)
-    return metrics.rank_forests(_validation_samples(spark, data_dir), forests)
+    """Rank all stored forests on the same validation rows; the older wins a tie."""
+    return history.rank_models(_validation_samples(spark, data_dir), ModelRegistry(spark, data_dir))
 
 
 _SAMPLES_PER_MODEL = f"""(
@@ -176,27 +180,7 @@ def copy_and_describe_models(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Publish each registered forest at `<output>/<model_id>` and describe the loaded copy."""
-    output = output or temporary_location(spark)
-    registry = ModelRegistry(spark, data_dir)
-
-    def copy_and_describe(model_id: int, original: Forest) -> tuple:
-        ModelStore(spark, f"{output}/{model_id}").publish(original, model_id=model_id)
-        copy = load_forest(spark, f"{output}/{model_id}")
-        return (
-            model_id,
-            *(copy.num_trees, copy.num_features, copy.num_classes),
-            *(copy.params.max_depth, copy.params.impurity),
-            *(len(copy.nodes), copy.num_leaves, copy.depth),
-            model_id == registry.history[-1].model_id,
-        )
-
-    copies = [partial(copy_and_describe, *item) for item in registry.load(registry.history).items()]
-    return literal_frame(
-        spark,
-        run_together(spark, copies, parallelism=8),
-        "model_id bigint, num_trees int, num_features int, num_classes int, max_depth int, "
-        "impurity string, n_nodes bigint, n_leaves bigint, depth int, is_current boolean",
-    )
+    return history.copy_models(ModelRegistry(spark, data_dir), output or temporary_location(spark))
 
 
 MODEL_DESCRIPTIONS_SQL = f"""

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gradewood.jobs.history import judge_at_arrival
 from gradewood.jobs.uploads import ScoredFiles, answer_uploads
 from gradewood.operators import uploads
 from gradewood.plans import duckdb_sql as sql
+from gradewood.plans.ingestion import COLUMN_INFO_SQL
+from gradewood.schema import WINE
 from gradewood.sources.catalog import read_uploads
 from gradewood.sources.model_store import load_forest
 from gradewood.sources.registry import ModelRegistry
@@ -18,7 +22,8 @@ UPLOAD_TALLIES = sql.tallied(SCORED_UPLOAD_LINES, "upload_id")
 
 def score_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All samples of the uploads that pass every check, with their predicted grades."""
-    return answer_uploads(spark, data_dir, data_dir, output or temporary_location(spark))["scored"]
+    output = output or temporary_location(spark)
+    return answer_uploads(spark, data_dir, data_dir, output, describe=False)["scored"]
 
 
 SCORED_UPLOADS_SQL = f"""
@@ -46,6 +51,49 @@ FROM uploads LEFT JOIN {UPLOAD_TALLIES} t USING (upload_id)
 """
 
 
+def answer_uploads_in_full(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Run the whole upload job; list each accepted upload's verdict, preview and column report."""
+    tables = answer_uploads(spark, data_dir, data_dir, output or temporary_location(spark))
+    texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("texts")
+    position = F.array_position(F.lit(list(WINE.columns)), F.col("column_name"))
+    columns = F.sort_array(F.collect_list(F.struct(position, "n_present", "inferred_type")))
+    described = F.max("n_rows").alias("n_parsable"), columns.alias("columns")
+    return (
+        uploads.accepted(tables["report"])
+        .join(tables["preview"].groupBy("upload_id").agg(texts), "upload_id", "left")
+        .join(tables["columns"].groupBy("upload_id").agg(*described), "upload_id", "left")
+        .selectExpr(
+            "upload_id",
+            "status",
+            "coalesce(texts.line_text, array()) AS preview",
+            "coalesce(n_parsable, 0) AS n_parsable",
+            "columns.n_present AS n_present",
+            "columns.inferred_type AS inferred_types",
+            "micro_f1",
+        )
+    )
+
+
+_IN_COLUMN_ORDER = f"ORDER BY list_position({sql.COLUMN_NAMES}, column_name)"
+FULL_ANSWERS_SQL = f"""
+SELECT upload_id, status, coalesce(texts[:20], []) AS preview,
+    coalesce(n_parsable, 0) AS n_parsable, n_present, inferred_types, micro_f1
+FROM ({UPLOAD_VERDICTS_SQL})
+LEFT JOIN (
+    SELECT upload_id, list(line_text ORDER BY line_no) AS texts
+    FROM {sql.ACCEPTED_LINES} WHERE {sql.IS_DATA_LINE} GROUP BY upload_id
+) USING (upload_id)
+LEFT JOIN (
+    SELECT upload_id, max(n_rows) AS n_parsable, list(n_present {_IN_COLUMN_ORDER}) AS n_present,
+        list(inferred_type {_IN_COLUMN_ORDER}) AS inferred_types
+    FROM ({COLUMN_INFO_SQL}) GROUP BY upload_id
+) USING (upload_id)
+WHERE ends_with(file_name, '.csv')
+"""
+
+
 def replace_reuploaded_files(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -78,9 +126,7 @@ FROM {SCORED_UPLOAD_LINES} WHERE fault IS NULL GROUP BY quality, prediction
 
 def score_uploads_with_model_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers that senders got: each sound upload scored by the model of its arrival time."""
-    registry = ModelRegistry(spark, data_dir)
-    forests, model_id = registry.load(registry.history), registry.model_at("received_at")
-    return uploads.judge_by_model(*read_uploads(spark, data_dir), forests, model_id)
+    return judge_at_arrival(*read_uploads(spark, data_dir), ModelRegistry(spark, data_dir))
 
 
 _LINES_WITH_MODEL = f"""(

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gradewood.errors import ModelError
@@ -16,7 +16,9 @@ from gradewood.forest import Forest, collect_nodes
 from gradewood.schema import WINE, SampleSchema
 from gradewood.sources.catalog import read_table
 
-MAX_MODELS = 10_000
+# Models are loaded and sent to the executors in groups of this size. A larger one goes alone.
+NODES_PER_GROUP = 500_000
+MODELS_PER_GROUP = 64
 
 
 @dataclass(frozen=True)
@@ -29,45 +31,63 @@ class Registration:
 
 
 class ModelRegistry:
-    """`history` lists the models by the time they were saved, then by id; the last is current."""
+    """Any number of models, ordered by when they were saved, then by id; the last is current."""
 
     def __init__(self, spark: SparkSession, data_dir: str, schema: SampleSchema = WINE) -> None:
-        self._nodes = read_table(spark, data_dir, "forest_nodes")
-        self._schema = schema
-        models = read_table(spark, data_dir, "forest_models").selectExpr(
-            "unix_micros(saved_at)", "model_id", "metadata_json"
+        self.schema = schema
+        self.nodes = read_table(spark, data_dir, "forest_nodes")
+        self._data_dir = data_dir
+        self._models = read_table(spark, data_dir, "forest_models").selectExpr(
+            "model_id", "unix_micros(saved_at) AS micros", "metadata_json"
         )
-        saved = sorted(models.limit(MAX_MODELS + 1).collect())
-        if not saved:
-            raise ModelError(f"there is no model at {data_dir}")
-        if len(saved) > MAX_MODELS:
-            raise ModelError(f"{data_dir} lists more than {MAX_MODELS:,} models")
-        self.history = [
-            Registration(model_id, micros, json.loads(text)) for micros, model_id, text in saved
-        ]
+
+    def latest(self, count: int = 1) -> list[Registration]:
+        """The last `count` models, in order."""
+        rows = self._models.orderBy(F.desc("micros"), F.desc("model_id")).limit(count).collect()
+        return self._registrations(rows[::-1])
+
+    def groups(self) -> Iterator[list[Registration]]:
+        """All models in order, in groups that are small enough to be loaded together."""
+        sized = self._models.join(self.nodes.groupBy("model_id").count(), "model_id", "left")
+        group, n_nodes = [], 0
+        for row in sized.fillna(0).orderBy("micros", "model_id").toLocalIterator():
+            is_full = n_nodes + row["count"] > NODES_PER_GROUP or len(group) >= MODELS_PER_GROUP
+            if group and is_full:
+                yield self._registrations(group)
+                group, n_nodes = [], 0
+            group.append(row)
+            n_nodes += row["count"]
+        yield self._registrations(group)
 
     def load(self, models: Sequence[Registration]) -> dict[int, Forest]:
-        """The forests of some entries of `history`, by id and in the order given."""
+        """The forests of some models, by id and in the order given."""
         wanted = F.col("model_id").isin([model.model_id for model in models])
-        nodes = collect_nodes(self._nodes.where(wanted))
+        nodes = collect_nodes(self.nodes.where(wanted))
         return {
             model.model_id: Forest.from_mllib(
-                model.metadata, nodes.filter(pc.field("model_id") == model.model_id), self._schema
+                model.metadata, nodes.filter(pc.field("model_id") == model.model_id), self.schema
             )
             for model in models
         }
 
     def load_current(self) -> Forest:
         """The forest that was saved last."""
-        return self.load(self.history[-1:])[self.history[-1].model_id]
+        (forest,) = self.load(self.latest()).values()
+        return forest
 
-    def model_at(self, timestamp: str) -> Column:
-        """The id of the model that was current at an instant, or null before the first.
+    def _registrations(self, rows: Sequence[Row]) -> list[Registration]:
+        if not rows:
+            raise ModelError(f"there is no model at {self._data_dir}")
+        return [Registration(r.model_id, r.micros, json.loads(r.metadata_json)) for r in rows]
 
-        The history is short enough to be one expression, which spares an as-of join.
-        """
-        cases = " ".join(
-            f"WHEN unix_micros({timestamp}) >= {model.saved_at_micros}L THEN {model.model_id}L"
-            for model in reversed(self.history)
-        )
-        return F.expr(f"CASE {cases} END")
+
+def model_at(models: Sequence[Registration], timestamp: str) -> Column:
+    """The id of the one of a group that was current at an instant, or null before the first.
+
+    A group is short enough to be one expression, which spares an as-of join.
+    """
+    cases = " ".join(
+        f"WHEN unix_micros({timestamp}) >= {model.saved_at_micros}L THEN {model.model_id}L"
+        for model in reversed(models)
+    )
+    return F.expr(f"CASE {cases} END")

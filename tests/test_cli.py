@@ -3,7 +3,7 @@
 import pytest
 
 from gradewood.cli import main
-from gradewood.plans.submissions import SCORED_UPLOADS_SQL
+from gradewood.plans.submissions import SCORED_UPLOADS_SQL, UPLOAD_VERDICTS_SQL
 from gradewood.sources.model_store import load_forest
 from gradewood.sources.tables import Table
 from tests.odd_tables import UPLOADS
@@ -43,7 +43,8 @@ def test_train_then_validate_test_score_and_watch(spark, tmp_path, run, capsys):
     assert micro_f1 > 0.85
 
     assert run("score --input @new --model @model --output @scored --unlabelled") == 0
-    assert rows_of(stored("scored/export"), "object_key", "prediction") == [("c.csv", 7)]
+    export = spark.read.csv(f"{tmp_path}/scored/export", sep=";", header=True)
+    assert rows_of(export, "object_key", "prediction") == [("c.csv", "7")]
 
 
 def test_tune_then_export_answer_and_rescore(spark, tmp_path, odd_data, run):
@@ -59,6 +60,13 @@ def test_tune_then_export_answer_and_rescore(spark, tmp_path, odd_data, run):
     assert run(f"rescore --table @answers/scored --model {odd_data}") == 0
     rescored = Table(spark, f"{tmp_path}/answers/scored").read().drop("old_prediction")
     assert_matches_sql(rescored, SCORED_UPLOADS_SQL, odd_data)
+    report = Table(spark, f"{tmp_path}/answers/report").read()
+    verdicts = report.select("upload_id", "file_name", "status", "n_rows", "n_correct", "micro_f1")
+    assert_matches_sql(verdicts, UPLOAD_VERDICTS_SQL, odd_data)
+
+    write_file(tmp_path / "check.csv", HEADER, line())
+    assert run("validate-saved --input @check.csv --models @exported --output @saved") == 0
+    assert run("importance --input @training_samples.parquet --model @model") == 0
 
 
 def test_a_named_query_stores_its_result(spark, tmp_path, odd_data, run):

@@ -11,6 +11,7 @@ from pyspark.ml.linalg import Vectors
 
 from gradewood import WINE, Forest, ForestParams, SampleSchema
 from gradewood.errors import ModelError
+from gradewood.jobs.evaluate import validate_model, validate_model_folders
 from gradewood.operators.features import usable_rows
 from gradewood.operators.metrics import score_summary
 from gradewood.operators.scoring import predict_with_scores
@@ -19,7 +20,7 @@ from gradewood.sources.filesystem import Location
 from gradewood.sources.mllib import save_mllib_forest
 from gradewood.sources.model_store import ModelStore, load_forest
 from tests.odd_tables import ONLY_A_ROOT
-from tests.support import features, node_table, plain_vote, stump
+from tests.support import features, node_table, plain_vote, rows_of, stump
 
 TREE = stump(1, 0.5, {0: 1}, {1: 1})
 
@@ -39,6 +40,8 @@ def test_a_new_model_replaces_the_old_one_as_a_whole(spark, tmp_path, sample_dat
     loaded = load_forest(spark, str(tmp_path))
     assert (loaded.uid, loaded.schema, loaded.params) == (small.uid, small.schema, small.params)
     assert loaded.nodes.to_pylist() == small.nodes.to_pylist()
+    portable = load_forest(spark, store.portable_folder())
+    assert (portable.schema, portable.fingerprint) == (small.schema, small.fingerprint)
     assert (store.version(), store.notes()) == (2, {"why": "smaller"})
     assert store.load(version=1).fingerprint == large.fingerprint != loaded.fingerprint
 
@@ -52,7 +55,7 @@ def test_a_publication_that_stops_leaves_the_old_model(spark, tmp_path, monkeypa
     monkeypatch.setattr(Location, "publish_text", stop)
     with pytest.raises(KeyboardInterrupt):
         store.publish(small_forest(ONLY_A_ROOT))
-    assert store.load().depth == 1
+    assert store.load().depth == load_forest(spark, store.portable_folder()).depth == 1
 
 
 def test_absent_models_and_absent_trees_fail_clearly(spark, tmp_path):
@@ -115,3 +118,16 @@ def test_an_exported_model_loads_in_mllib_and_votes_the_same(spark, tmp_path, sa
     assert list(totals) == pytest.approx(plain_vote(forest.nodes.to_pylist(), features())[1])
     with pytest.raises(ModelError, match="already exists"):
         save_mllib_forest(spark, forest, location)
+
+
+def test_a_folder_without_trees_is_reported_beside_the_others(spark, tmp_path, odd_data):
+    save_mllib_forest(spark, load_forest(spark, odd_data), str(tmp_path / "whole"))
+    shutil.copytree(tmp_path / "whole/metadata", tmp_path / "bare/metadata")
+    folders = {1: str(tmp_path / "bare"), 2: str(tmp_path / "whole")}
+    lines = read_table(spark, odd_data, "validation_lines")
+
+    tables = validate_model_folders(spark, lines, folders, str(tmp_path / "out"))
+    (scores,) = rows_of(validate_model(spark, lines, odd_data, str(tmp_path / "one"))["metrics"])
+    expected = [(1, 2, 8, "no_trees", *[None] * 5), (2, 2, 8, "validated", *scores)]
+    assert rows_of(tables["metrics"]) == expected
+    assert rows_of(tables["prediction_preview"], "model_id") == [(2,)] * scores[0]

@@ -25,6 +25,7 @@ STATEMENTS = {
     predictions.score_ungraded_samples: predictions.UNGRADED_PREDICTIONS_SQL,
     predictions.export_scored_csv: predictions.SCORED_ARCHIVE_SQL,
     predictions.score_test_files: predictions.SCORED_TEST_LINES_SQL,
+    predictions.score_unlabelled_files: predictions.SCORED_UNLABELLED_LINES_SQL,
     evaluation.validate_published_model: evaluation.VALIDATION_METRICS_SQL,
     evaluation.evaluate_test_files: evaluation.FILE_VERDICTS_SQL,
     evaluation.per_grade_f1: evaluation.GRADE_SCORES_SQL,
@@ -34,6 +35,7 @@ STATEMENTS = {
     evaluation.accuracy_by_depth: evaluation.DEPTH_CURVE_SQL,
     evaluation.copy_and_describe_models: evaluation.MODEL_DESCRIPTIONS_SQL,
     submissions.score_uploads: submissions.SCORED_UPLOADS_SQL,
+    submissions.answer_uploads_in_full: submissions.FULL_ANSWERS_SQL,
     submissions.upload_f1_report: submissions.UPLOAD_VERDICTS_SQL,
     submissions.replace_reuploaded_files: submissions.LATEST_SCORED_FILES_SQL,
     submissions.confusion_matrix: submissions.CONFUSION_SQL,
@@ -64,3 +66,17 @@ def test_query_matches_sql(spark, query, any_data):
 @pytest.mark.parametrize("query", SIZE_DEPENDENT)
 def test_paths_for_large_inputs_give_the_same_result(spark, query, odd_data, as_if_huge):
     assert_matches_sql(query(spark, odd_data), STATEMENTS[query], odd_data)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        evaluation.select_best_stored_model,
+        evaluation.copy_and_describe_models,
+        submissions.score_uploads_with_model_at_arrival,
+    ],
+)
+def test_more_models_than_fit_together_are_taken_in_groups(spark, query, odd_data, monkeypatch):
+    monkeypatch.setattr("gradewood.forest.MAX_NODES", 6)
+    monkeypatch.setattr("gradewood.sources.registry.NODES_PER_GROUP", 2)
+    assert_matches_sql(query(spark, odd_data), STATEMENTS[query], odd_data)
