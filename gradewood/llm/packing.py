@@ -30,6 +30,9 @@ PIECES_PER_BUCKET = 4096
 
 _BYTES_PER_SLICE = 2 * 1024**2
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_SLOTS = (
+    "length long, first_rank long, end_rank long, copies long, first_id long, first_offset long"
+)
 
 
 class Pattern(NamedTuple):
@@ -83,11 +86,8 @@ def pack_documents(
     pieces = _cut(documents, encoder, sequence_length).withColumn("ids_crc32", F.crc32("ids"))
     pieces = materialize(pieces)
     histogram = dict(pieces.groupBy("length").count().collect())
-    slots = literal_frame(
-        documents.sparkSession,
-        _slot_ranges(plan_patterns(histogram, sequence_length)),
-        "length long, first_rank long, end_rank long, copies long, first_id long, first_offset long",
-    )
+    patterns = plan_patterns(histogram, sequence_length)
+    slots = literal_frame(documents.sparkSession, _slot_ranges(patterns), _SLOTS)
     placed = _ranked(pieces, histogram).join(F.broadcast(slots), "length")
     return placed.where("first_rank <= rank AND rank < end_rank").select(
         *pieces.columns,
@@ -99,15 +99,14 @@ def pack_documents(
 def assemble_sequences(
     pieces: DataFrame, pad_id: int, sequence_length: int = DEFAULT_SEQUENCE_LENGTH
 ) -> DataFrame:
-    """Join packed pieces into `sequence_id`, `n_tokens`, the pieces' `offsets`, and padded `ids`."""
+    """Join packed pieces into `sequence_id`, `n_tokens`, their `offsets`, and padded `ids`."""
     sequences = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),
         F.sort_array(F.collect_list("offset")).alias("offsets"),
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"),
     )
     padding = F.lit(pad_id.to_bytes(ID_TYPE.itemsize, "little"))
-    padded = F.call_function("rpad", F.col("ids"), F.lit(sequence_length * ID_TYPE.itemsize), padding)
-    return sequences.withColumn("ids", padded)
+    return sequences.withColumn("ids", F.rpad("ids", sequence_length * ID_TYPE.itemsize, padding))
 
 
 def _cut(documents: DataFrame, encoder: DocumentEncoder, max_length: int) -> DataFrame:

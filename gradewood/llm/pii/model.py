@@ -17,7 +17,7 @@ from gradewood.llm.spans import no_spans
 from gradewood.sources.filesystem import literal_glob
 from gradewood.sources.scratch import Scratch
 
-_TREES = "array<array<struct<feature: int, threshold: double, left: int, right: int, value: double>>>"
+_NODE = "struct<feature: int, threshold: double, left: int, right: int, value: double>"
 # A candidate is right if it and an annotated span of its kind share this much of their extent.
 _MIN_OVERLAP = 0.7
 
@@ -52,7 +52,7 @@ class SpanModel:
 
             return F.aggregate(F.array_repeat(F.lit(0), self.depth), tree[0], descend)["value"]
 
-        trees = F.from_json(F.lit(json.dumps(self.trees)), _TREES)
+        trees = F.from_json(F.lit(json.dumps(self.trees)), f"array<array<{_NODE}>>")
         return F.aggregate(trees, F.lit(0.0), lambda total, tree: total + leaf_value(tree))
 
     def selects(self, candidate: Column) -> Column:
@@ -68,7 +68,8 @@ def fit_span_model(annotated: DataFrame, params: BoostingParams = BoostingParams
     kind that cannot reach it gets none, and then only its certain spans are redacted. Null spans
     are no spans, and repeated rows count once.
     """
-    texts = annotated.select(whole_text().alias("text"), F.coalesce("spans", no_spans()).alias("gold"))
+    gold = F.coalesce("spans", no_spans()).alias("gold")
+    texts = annotated.select(whole_text().alias("text"), gold)
     drawn = texts.distinct().orderBy(F.xxhash64("text")).limit(params.max_examples)
     proposed = drawn.select(
         (F.pmod(F.hash("text"), F.lit(3)) == 0).alias("held_out"),

@@ -74,7 +74,7 @@ def test_any_text_and_role_survive_the_round_trip(spark):
     roles = ["assistant", "user", None, "tool\n<|im_end|> +"]
     said = [(role, text) for text in texts for role in roles]
     rows = [(1, turn, *one) for turn, one in enumerate(said)]
-    rows += [(1, 900, "user", "b"), (1, 900, "user", "a"), (1, 900, "user", "a"), (1, None, "x", "")]
+    rows += [*((1, 900, "user", text) for text in "baa"), (1, None, "x", "")]
     formatted = chat.format_chats(chat.events_from_turns(literal_frame(spark, rows, TURNS)))
     turns, learned = formatted.select(
         chat.parse_turns(F.col("formatted")),

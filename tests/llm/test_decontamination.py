@@ -67,4 +67,5 @@ def test_an_empty_side_gives_no_pairs(spark):
 def test_the_report_lists_every_leak(spark, sample_data):
     rows = rows_of(read_table(spark, sample_data, "documents"), "doc_id", "text")
     expected = all_pairs(rows, rows_of(read_table(spark, sample_data, "benchmark")))
-    assert rows_of(queries.benchmark_leaks(spark, sample_data).drop("containment")) == expected != []
+    report = queries.benchmark_leaks(spark, sample_data)
+    assert rows_of(report.drop("containment")) == expected != []
