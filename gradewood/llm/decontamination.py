@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewood.llm.arrays import bind
-from gradewood.llm.documents import look_up, row_key, words
+from gradewood.llm.documents import look_up, look_up_rare, row_key, words
 from gradewood.sources.scratch import Scratch, materialize
 
 DEFAULT_SHINGLE_WORDS = 5
@@ -75,9 +75,9 @@ def _matches(documents: DataFrame, benchmark: DataFrame, share: float, width: in
         signatures = scratch.keep(_signatures(items, share))
         pairs = scratch.keep(_candidate_pairs(texts, signatures, share, width))
 
-        suspects = look_up(texts, F.col("doc"), pairs.select("doc"), "left_semi")
+        suspects = look_up_rare(texts, F.col("doc"), pairs.select("doc"), "left_semi")
         held = suspects.select("doc", spelled.alias("shingle"))
-        held = look_up(held, F.col("shingle"), items.select("shingle"), "left_semi").distinct()
+        held = look_up_rare(held, F.col("shingle"), items.select("shingle"), "left_semi").distinct()
         return materialize(
             pairs.join(items, "item")
             .join(held, ["doc", "shingle"])
@@ -128,7 +128,7 @@ def _candidate_pairs(
     )
     index = signatures.select("min_hash", "item", "min_hits")
     return (
-        look_up(sketches, F.col("hash"), index, "inner")
+        look_up_rare(sketches, F.col("hash"), index, "inner")
         .groupBy("doc", "item", "min_hits")
         .count()
         .where(F.col("count") >= F.col("min_hits"))

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from gradewood.session import can_broadcast
 
+# The 64-bit words of a sieve. This bounds its broadcast, however many keys it stands for.
+SIEVE_WORDS = 2**20
+
 
 def whole_text() -> Column:
     """The `text` column, with null as the empty text."""
@@ -41,3 +44,24 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, how: str) -> DataFra
     strategy = "broadcast" if can_broadcast(table) else "shuffle_hash"
     table = table.withColumnRenamed(table.columns[0], name).hint(strategy)
     return rows.withColumn(name, key).join(table, name, how).drop(name)
+
+
+def look_up_rare(rows: DataFrame, key: Column, table: DataFrame, how: str) -> DataFrame:
+    """An inner or semi `look_up` that few rows will pass.
+
+    If the table is too large to broadcast, a bitmap of its hashed keys is broadcast instead. That
+    sieve stops most of the other rows ahead of the shuffle, and never one that matches.
+    """
+
+    def slot(value: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+        return F.pmod(F.shiftright(hashed, 6), SIEVE_WORDS), bit
+
+    if not can_broadcast(table):
+        word, bit = slot(table[0])
+        sieve = table.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+        word, bit = slot(F.col(name := unused_name(rows)))
+        passes = (sieve["word"] == word) & (sieve["bits"].bitwiseAND(bit) != 0)
+        rows = rows.withColumn(name, key).join(F.broadcast(sieve), passes, "left_semi").drop(name)
+    return look_up(rows, key, table, how)
