@@ -12,21 +12,19 @@ lost executor or a stopped run leaves at most stray files, and never a damaged c
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradewood.llm.seekable import FrameReader, FrameWriter
 from gradewood.llm.tokenizing import ID_TYPE, DocumentEncoder
-from gradewood.sources.filesystem import Location
+from gradewood.sources.filesystem import Location, open_in_task
 from gradewood.sources.tables import Table
 
 TOKENS_PER_FILE = 128 * 1024**2
@@ -113,7 +111,7 @@ def _fill(
     folder: str, name: str, documents: Iterator[Document], max_tokens: int
 ) -> tuple[list[int | None], int]:
     """Write documents to a new file until it is full. Returns their ids and their token count."""
-    file_system, path = _resolve(folder)
+    file_system, path = open_in_task(folder)
     file_system.create_dir(path)
     doc_ids, n_tokens = [], 0
     with file_system.open_output_stream(f"{path}/{name}", None, _BYTES_PER_BATCH) as stream:
@@ -130,7 +128,7 @@ def _fill(
 
 def _fetch(folder: str, file: str, frames: list[dict], start: int) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.binary()})
-    file_system, path = _resolve(folder)
+    file_system, path = open_in_task(folder)
     with file_system.open_input_file(f"{path}/{file}") as stream:
         reader = FrameReader(stream, file)
         rows, size = [], 0
@@ -142,10 +140,3 @@ def _fetch(folder: str, file: str, frames: list[dict], start: int) -> Iterator[p
             if size >= _BYTES_PER_BATCH or wanted is frames[-1]:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 rows, size = [], 0
-
-
-def _resolve(folder: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's file system and path for a folder as Hadoop names it."""
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), folder.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
