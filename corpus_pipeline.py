@@ -4,10 +4,13 @@ Each stage takes the session, the documents that the stage before it kept, and t
 but the last return the columns that they were given, extra ones included. Every stage takes a null
 text as empty, judges a row whose id is null or repeated by its own text, and gives no rows for no
 rows.
+
+Run it as `spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT`.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gradewood.llm.decontamination import drop_contaminated
 from gradewood.llm.documents import unused_name
-from gradewood.llm.packing import pack_documents
+from gradewood.llm.packing import assemble_sequences, pack_documents
 from gradewood.llm.queries import BYTE_TOKENIZER, is_held_out
 from gradewood.llm.secret_scan import scan_secrets
 from gradewood.llm.simhash import drop_near_duplicates
@@ -25,6 +28,9 @@ from gradewood.llm.toxicity import DEFAULT_THRESHOLD, fit_toxicity
 from gradewood.session import spread
 from gradewood.sources.catalog import read_table
 from gradewood.sources.scratch import Scratch, materialize, temporary_location
+from gradewood.sources.tables import write_tables
+
+END_ID = 0
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +40,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies, the one with the smallest id. Blank texts are a group."""
+    """Keep the row with the smallest id of each group of copies. Blank texts are one group."""
     return drop_near_duplicates(docs)
 
 
@@ -56,7 +62,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' token ids in pieces, each with its place in a sequence of 1024 tokens."""
-    return pack_documents(docs, DocumentEncoder.from_file(tokenizer_file(BYTE_TOKENIZER), end_id=0))
+    return pack_documents(docs, DocumentEncoder.from_file(tokenizer_file(BYTE_TOKENIZER), END_ID))
 
 
 STAGES = [
@@ -83,3 +89,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
                 previous.close()
                 previous.enter_context(current.pop_all())
         return materialize(last(spark, docs, sf_dir))
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Store the training `sequences`, and their `layout`: where each document's pieces lie."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_folder", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("output")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    pieces = run(spark, args.data_folder)
+    sequences = assemble_sequences(pieces, pad_id=END_ID)
+    write_tables(spark, args.output, sequences=sequences, layout=pieces.drop("ids"))
+
+
+if __name__ == "__main__":
+    main()
