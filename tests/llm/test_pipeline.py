@@ -8,6 +8,7 @@ import corpus_pipeline
 from gradewood.llm.tokenizing import ID_TYPE
 from gradewood.session import literal_frame
 from gradewood.sources.catalog import read_table
+from gradewood.sources.tables import Table
 from tests.llm.support import DOCUMENTS, prose, with_clashes
 from tests.support import rows_of
 
@@ -53,9 +54,11 @@ def test_a_stage_acts_on_its_own_cases_and_on_nothing_else(spark, data_dir, name
     assert rows_of(result) == rows_of(corpus(spark, kept))
 
 
-def test_the_run_packs_what_all_stages_kept(spark, data_dir, plain_ids):
-    pieces = rows_of(corpus_pipeline.run(spark, data_dir), "doc_id", "ids")
-    found = {doc_id: np.frombuffer(ids, ID_TYPE).tolist() for doc_id, ids in pieces}
+def test_the_stored_sequences_hold_what_all_stages_kept(spark, data_dir, tmp_path, plain_ids):
+    corpus_pipeline.main([data_dir, str(tmp_path)])
+    layout, sequences = (Table(spark, f"{tmp_path}/{n}").read() for n in ("layout", "sequences"))
+    pieces = layout.join(sequences, "sequence_id").collect()
+    found = {p.doc_id: list(np.frombuffer(p.ids, ID_TYPE)[p.offset :][: p.length]) for p in pieces}
     assert found == {doc_id: [*plain_ids(text), 0] for doc_id, text in [*CLEAN, REDACTED]}
     assert len(pieces) == len(found)
 
