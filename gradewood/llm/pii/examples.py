@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewood.llm.arrays import bind
 from gradewood.llm.pii.candidates import luhn_remainder
 from gradewood.llm.spans import no_spans, span
-from gradewood.session import literal_frame
 
 # In a shape, # is a random digit, % a hexadecimal digit and ? a letter. At its end, ! is the right
 # Luhn digit and ~ a wrong one.
@@ -52,12 +53,16 @@ _TEMPLATES = (
 
 def starter_examples(spark: SparkSession, copies: int = 12) -> DataFrame:
     """Invented values and harmless look-alikes in short sentences, as `text` and `spans`."""
-    templates = literal_frame(
-        spark,
-        [(kind, s, lead) for kind, shapes, leads in _TEMPLATES for s in shapes for lead in leads],
-        "kind string, shape string, lead string",
+    templates = [
+        {"kind": kind, "shape": shape, "lead": lead}
+        for kind, shapes, leads in _TEMPLATES
+        for shape in shapes
+        for lead in leads
+    ]
+    listed = F.from_json(
+        F.lit(json.dumps(templates)), "array<struct<kind: string, shape: string, lead: string>>"
     )
-    drawn = templates.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    drawn = spark.range(copies).select(F.col("id").cast("int").alias("copy"), F.inline(listed))
     filled = F.array_join(F.transform(F.split("shape", ""), _fill), "")
     drawn = drawn.withColumn("value", bind(filled, _with_luhn_digit))
     trail = F.lit(list(_TRAILS))[F.col("copy") % len(_TRAILS)]

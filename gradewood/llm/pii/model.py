@@ -13,18 +13,16 @@ from pyspark.sql import functions as F
 from gradewood.errors import NoTrainingDataError
 from gradewood.llm.documents import whole_text
 from gradewood.llm.pii.candidates import candidates
-from gradewood.llm.spans import no_spans
+from gradewood.llm.spans import no_spans, span
 from gradewood.sources.filesystem import literal_glob
 from gradewood.sources.scratch import Scratch
 
 _NODE = "struct<feature: int, threshold: double, left: int, right: int, value: double>"
-# A candidate is right if it and an annotated span of its kind share this much of their extent.
-_MIN_OVERLAP = 0.7
 
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """`max_examples` bounds the annotated texts that are used; `precision` sets the thresholds."""
+    """`max_examples` bounds the texts that are fitted, and `precision` sets the thresholds."""
 
     num_trees: int = 10
     max_depth: int = 5
@@ -62,7 +60,7 @@ class SpanModel:
 
 
 def fit_span_model(annotated: DataFrame, params: BoostingParams = BoostingParams()) -> SpanModel:
-    """Fit on rows of `text` and its true `spans`, and calibrate on a third that is held out.
+    """Fit on rows of `text` and its true `spans`, and calibrate on a whole third that is held out.
 
     A kind's threshold is the one that finds the most held-out spans at the wanted precision. A
     kind that cannot reach it gets none, and then only its certain spans are redacted. Null spans
@@ -70,12 +68,10 @@ def fit_span_model(annotated: DataFrame, params: BoostingParams = BoostingParams
     """
     gold = F.coalesce("spans", no_spans()).alias("gold")
     texts = annotated.select(whole_text().alias("text"), gold)
-    drawn = texts.distinct().orderBy(F.xxhash64("text")).limit(params.max_examples)
-    proposed = drawn.select(
-        (F.pmod(F.hash("text"), F.lit(3)) == 0).alias("held_out"),
-        "gold",
-        F.inline(candidates(F.col("text"))),
-    )
+    texts = texts.distinct().withColumn("held_out", F.pmod(F.hash("text"), 3) == 0)
+    drawn = texts.where("NOT held_out").orderBy(F.xxhash64("text")).limit(params.max_examples)
+    used = texts.where("held_out").union(drawn)
+    proposed = used.select("held_out", "gold", F.inline(candidates(F.col("text"))))
     label = F.exists("gold", _agrees).cast("double").alias("label")
     with Scratch(annotated.sparkSession) as scratch:
         cases = proposed.where("NOT certain").select("held_out", "kind", "features", label)
@@ -87,10 +83,8 @@ def fit_span_model(annotated: DataFrame, params: BoostingParams = BoostingParams
 
 
 def _agrees(gold: Column) -> Column:
-    start, end = F.col("start"), F.col("end")
-    shared = F.least(end, gold["end"]) - F.greatest(start, gold["start"])
-    extent = F.greatest(end, gold["end"]) - F.least(start, gold["start"])
-    return (gold["kind"] == F.col("kind")) & (shared >= _MIN_OVERLAP * extent)
+    """A candidate is right only to the letter, or the trees would learn to swallow neighbours."""
+    return span(gold["kind"], gold["start"], gold["end"]) == F.struct("kind", "start", "end")
 
 
 def _boost(cases: DataFrame, params: BoostingParams, scratch: Scratch) -> list[list[dict]]:
