@@ -3,6 +3,7 @@
 import io
 import zlib
 from itertools import accumulate
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
@@ -87,6 +89,20 @@ def test_a_wrong_checksum_and_a_cut_file_are_noticed():
             FrameReader(io.BytesIO(stream.getvalue()[:size]), "cut")
 
 
+def test_a_task_that_dies_halfway_leaves_the_corpus_whole(spark, tmp_path):
+    def encode(texts):
+        for text in texts.to_pylist():
+            if text == "last" and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("executor lost")
+            yield np.array([len(text)], ID_TYPE)
+
+    files = TokenFiles(spark, str(tmp_path))
+    flaky = SimpleNamespace(for_tasks=lambda _: encode)
+    files.write(documents(spark, ["a"] * 40 + ["last"]), flaky, tokens_per_file=3)
+    assert rows_of(files.read(), "doc_id", "start") == [(n, n) for n in range(41)]
+    assert len(list((tmp_path / "frames").iterdir())) > files.manifest.read().count()
+
+
 def test_a_rerun_replaces_the_corpus_even_by_nothing(spark, tmp_path, encoder):
     files = TokenFiles(spark, str(tmp_path))
     for texts in (["old", "older"], ["new"], []):
