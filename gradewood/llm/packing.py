@@ -25,8 +25,6 @@ from gradewood.session import literal_frame
 from gradewood.sources.scratch import materialize
 
 DEFAULT_SEQUENCE_LENGTH = 1024
-# The pieces of one length are ranked in buckets of about this many.
-PIECES_PER_BUCKET = 4096
 
 _BYTES_PER_SLICE = 2 * 1024**2
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -129,10 +127,14 @@ def _cut(documents: DataFrame, encoder: DocumentEncoder, max_length: int) -> Dat
 
 
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0. The full length alone may hold most of them."""
+    """Number the pieces of each length from 0.
+
+    One length may hold most of them. So its n pieces are ranked in the square root of n buckets,
+    which keeps both a bucket and the running sum over the buckets short.
+    """
     buckets = literal_frame(
         pieces.sparkSession,
-        [(length, math.ceil(n / PIECES_PER_BUCKET)) for length, n in histogram.items()],
+        [(length, math.isqrt(n)) for length, n in histogram.items()],
         "length long, n_buckets long",
     )
     order = ["doc_id", "start", "doc_tokens", "ids_crc32"]

@@ -42,8 +42,7 @@ def test_a_piece_goes_to_the_shortest_pack_and_equal_pieces_share_one():
     assert packing.plan_patterns({3: 7}, 10) == [(9, ((3, 3),), 2), (3, ((3, 1),), 1)]
 
 
-def test_every_id_lies_once_in_a_sequence(spark, monkeypatch, either_join, encoder, plain_ids):
-    monkeypatch.setattr(packing, "PIECES_PER_BUCKET", 5)
+def test_every_id_lies_once_in_a_sequence(spark, either_join, encoder, plain_ids):
     texts = [*ODD_TEXTS, *(prose(n, n) for n in range(80)), prose(20_000, 1)]
     rows = [*enumerate(texts), *[(None, "no id")] * 9, (3, "one")]
     given = with_clashes(literal_frame(spark, rows, DOCUMENTS))
