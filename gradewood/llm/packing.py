@@ -76,7 +76,8 @@ def pack_documents(
 
     A piece has `doc_id`, `start` (its document's ids before it), `length`, `doc_tokens`, `ids`
     (bytes), their checksum `ids_crc32`, `sequence_id` (from 0, without gaps) and `offset`. The
-    result does not depend on the order or the partitioning of the input.
+    result does not depend on the order or the partitioning of the input. The texts are tokenized
+    once, right away, and the result reads only the written pieces.
 
     Every row is a document, also a repeated one or one without an id. A null or empty text has
     only the end id. Other columns are ignored.
