@@ -27,7 +27,7 @@ from gradewood.llm.tokenizing import DocumentEncoder, tokenizer_file
 from gradewood.llm.toxicity import DEFAULT_THRESHOLD, fit_toxicity
 from gradewood.session import spread
 from gradewood.sources.catalog import read_table
-from gradewood.sources.scratch import Scratch, materialize, temporary_location
+from gradewood.sources.scratch import Scratch, temporary_location
 from gradewood.sources.tables import write_tables
 
 END_ID = 0
@@ -78,7 +78,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`.
 
     Each result is written to the shared checkpoint folder and read again, so a lost executor
-    repeats only tasks of the current stage. It is removed as soon as the next one is complete.
+    repeats only tasks of the current stage. It is removed as soon as the next one is complete;
+    packing writes its pieces itself.
     """
     docs = spread(read_table(spark, sf_dir, "documents"))
     *filters, (_, last) = STAGES
@@ -88,7 +89,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
                 docs = current.enter_context(Scratch(spark)).keep(stage(spark, docs, sf_dir))
                 previous.close()
                 previous.enter_context(current.pop_all())
-        return materialize(last(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
 
 
 def main(argv: list[str] | None = None) -> None:
