@@ -35,10 +35,10 @@ def train_validate_test_release(
 
 
 def publish_portable_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, model: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Publish a forest, and grade the validation samples with it and with its MLlib folder."""
-    model = f"{output or temporary_location(spark)}/model"
+    """Publish at `model`, and grade the validation samples with it and with its MLlib folder."""
+    model = model or temporary_location(spark)
     return train.train_portable(*_graded_tables(spark, data_dir), SAMPLE_KEY, model, seed=seed)
 
 

@@ -42,6 +42,10 @@ def test_a_new_model_replaces_the_old_one_as_a_whole(spark, tmp_path, sample_dat
     assert loaded.nodes.to_pylist() == small.nodes.to_pylist()
     portable = load_forest(spark, store.portable_folder())
     assert (portable.schema, portable.fingerprint) == (small.schema, small.fingerprint)
+    ddl = "version int, properties struct<portable: string>"
+    commits = spark.read.json(f"{tmp_path}/_commits/*.json", ddl)
+    folder = commits.selectExpr("max_by(properties.portable, version)").first()[0]
+    assert f"{tmp_path}/{folder}" == store.portable_folder()
     assert (store.version(), store.notes()) == (2, {"why": "smaller"})
     assert store.load(version=1).fingerprint == large.fingerprint != loaded.fingerprint
 
