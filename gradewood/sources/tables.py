@@ -95,22 +95,10 @@ class Table:
         rows = self._scan(commit)
         return self._merge(rows) if commit.needs_merge else rows
 
-    def replace(
-        self,
-        rows: DataFrame,
-        properties: Mapping[str, Any] | None = None,
-        file_format: str = "parquet",
-        **options: str,
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        head = self.head()
-        emptied = Commit(
-            version=head.version,
-            file_format=file_format,
-            options=options,
-            last_batch=head.last_batch,
-            properties=dict(properties or {}),
-        )
+        head, properties = self.head(), dict(properties or {})
+        emptied = Commit(head.version, last_batch=head.last_batch, properties=properties)
         return self.read(self._add(emptied, rows))
 
     def append(
