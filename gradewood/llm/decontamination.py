@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewood.llm.arrays import bind
-from gradewood.llm.documents import look_up, look_up_rare, row_key, words
+from gradewood.llm.documents import look_up_rare, row_key, words
 from gradewood.sources.scratch import Scratch, materialize
 
 DEFAULT_SHINGLE_WORDS = 5
@@ -60,7 +60,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which `find_contamination` finds nothing, with all their columns."""
     matches = _matches(documents, benchmark, containment, shingle_words)
-    return look_up(documents, row_key(), matches.select("doc"), "left_anti")
+    return look_up_rare(documents, row_key(), matches.select("doc"), "left_anti")
 
 
 def _matches(documents: DataFrame, benchmark: DataFrame, share: float, width: int) -> DataFrame:

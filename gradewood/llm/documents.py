@@ -47,10 +47,11 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, how: str) -> DataFra
 
 
 def look_up_rare(rows: DataFrame, key: Column, table: DataFrame, how: str) -> DataFrame:
-    """An inner or semi `look_up` that few rows will pass.
+    """A `look_up` in which few rows find a match.
 
-    If the table is too large to broadcast, a bitmap of its hashed keys is broadcast instead. That
-    sieve stops most of the other rows ahead of the shuffle, and never one that matches.
+    If the table is too large to broadcast, a bitmap of its hashed keys is broadcast instead, unless
+    they would flood it. That sieve keeps most other rows out of the shuffle, and never one that
+    matches. A left or anti join gets those rows from a second scan.
     """
 
     def slot(value: Column) -> tuple[Column, Column]:
@@ -58,10 +59,17 @@ def look_up_rare(rows: DataFrame, key: Column, table: DataFrame, how: str) -> Da
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
         return F.pmod(F.shiftright(hashed, 6), SIEVE_WORDS), bit
 
-    if not can_broadcast(table):
-        word, bit = slot(table[0])
-        sieve = table.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-        word, bit = slot(F.col(name := unused_name(rows)))
-        passes = (sieve["word"] == word) & (sieve["bits"].bitwiseAND(bit) != 0)
-        rows = rows.withColumn(name, key).join(F.broadcast(sieve), passes, "left_semi").drop(name)
-    return look_up(rows, key, table, how)
+    if can_broadcast(table) or table.count() > 32 * SIEVE_WORDS:
+        return look_up(rows, key, table, how)
+    word, bit = slot(table[0])
+    sieve = F.broadcast(table.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    name = unused_name(rows)
+    word, bit = slot(F.col(name))
+    passes = (sieve["word"] == word) & (sieve["bits"].bitwiseAND(bit) != 0)
+    doubtful, clear = (
+        rows.withColumn(name, key).join(sieve, passes, side).drop(name)
+        for side in ("left_semi", "left_anti")
+    )
+    joined = look_up(doubtful, key, table, how)
+    keeps_unmatched = how in ("left", "left_anti")
+    return joined.unionByName(clear, allowMissingColumns=True) if keeps_unmatched else joined

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewood.llm.arrays import sort_by
-from gradewood.llm.documents import look_up, whole_text
+from gradewood.llm.documents import look_up, look_up_rare, whole_text
 from gradewood.llm.spans import find_matches, no_spans, span
 from gradewood.sources.scratch import Scratch, materialize
 from gradewood.sources.tables import Table
@@ -100,7 +100,7 @@ def scan_secrets(
         hits = places.join(found, F.col("place.blob_id") == F.col("blob_id"))
         hits = materialize(hits.select("place", F.col("spans").alias(output)))
 
-    joined = look_up(versions.drop(output), place, hits, "left")
+    joined = look_up_rare(versions.drop(output), place, hits, "left")
     return joined.withColumn(output, F.coalesce(output, no_spans()))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewood.llm.components import connected_components
-from gradewood.llm.documents import look_up, row_key, unused_name, whole_text
+from gradewood.llm.documents import look_up, look_up_rare, row_key, unused_name, whole_text
 from gradewood.operators.joins import salted_join
 from gradewood.session import can_broadcast
 from gradewood.sources.scratch import Scratch, materialize
@@ -76,12 +76,12 @@ def drop_near_duplicates(
         .count()
         .where("count > 1 OR NOT is_first")
     )
-    kept = look_up(documents, row_key(), verdicts.select("doc"), "left_anti")
+    kept = look_up_rare(documents, row_key(), verdicts.select("doc"), "left_anti")
     repeated = verdicts.where("is_first").select("doc")
     if repeated.isEmpty():
         return kept
     key = unused_name(documents)
-    copies = look_up(documents, row_key(), repeated, "left_semi").withColumn(key, row_key())
+    copies = look_up_rare(documents, row_key(), repeated, "left_semi").withColumn(key, row_key())
     return kept.union(copies.dropDuplicates([key]).drop(key))
 
 

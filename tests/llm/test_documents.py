@@ -7,11 +7,12 @@ from gradewood.llm.documents import look_up_rare
 from tests.support import physical_plan, rows_of
 
 
-@pytest.mark.parametrize("sieve_words", [1, 2**20])
-def test_a_sieve_loses_no_match_even_when_it_is_full(spark, as_if_huge, monkeypatch, sieve_words):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("sieve_words", [1, 8])
+def test_a_sieve_changes_no_result(spark, as_if_huge, monkeypatch, how, sieve_words):
     monkeypatch.setattr("gradewood.llm.documents.SIEVE_WORDS", sieve_words)
-    rows = spark.range(-500, 500).selectExpr("id", "'mine' AS word", "'mine' AS bits")
-    found = look_up_rare(rows, F.col("id"), spark.range(-700, 700, 7), "left_semi")
-    assert rows_of(found) == [(n, "mine", "mine") for n in range(-497, 500, 7)]
-    plan = physical_plan(found)
-    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    rows = spark.range(-500, 500).selectExpr("id", "'mine' AS word", "'mine' AS `bits.a`")
+    table = spark.range(-700, 700, 7).selectExpr("id", "-id AS found")
+    joined = look_up_rare(rows, F.col("id"), table, how)
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == (sieve_words == 8)
+    assert rows_of(joined) == rows_of(rows.join(table, "id", how))
