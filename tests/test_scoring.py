@@ -28,7 +28,8 @@ def predicted(scored):
 def test_every_stored_forest_votes_like_a_plain_walk(spark, sample_data):
     registry = ModelRegistry(spark, sample_data)
     samples = usable_rows(read_table(spark, sample_data, "validation_samples")).limit(40)
-    for forest in registry.load(registry.history).values():
+    (models,) = registry.groups()
+    for forest in registry.load(models).values():
         nodes = forest.nodes.to_pylist()
         for row in scoring.predict_with_scores(samples, forest).collect():
             winner, totals = plain_vote(nodes, [row[name] for name in WINE.features])
