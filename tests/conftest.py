@@ -16,7 +16,9 @@ def spark():
     # A zone far from UTC shows up any result that depends on the session's zone.
     session = (
         SparkSession.builder.master("local[4,2]")
+        .config("spark.driver.memory", "3g")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.ui.retainedExecutions", "20")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.sql.artifact.isolation.enabled", "false")
