@@ -3,10 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand Python a few megabytes at a time, unless the session has its own setting for that.
+
+    A batch of whole texts is otherwise tens of megabytes, and a task holds several copies of it.
+    """
+    is_ours = spark.conf.get(_BATCH_BYTES_SETTING, None) is None
+    if is_ours:
+        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(_BATCH_BYTES_SETTING)
 
 
 def bounded_slices(sizes: pa.Array, budget: int) -> Iterator[slice]:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradewood.llm.batches import bounded_slices
+from gradewood.llm.batches import bounded_slices, small_batches
 from gradewood.llm.tokenizing import ID_TYPE, DocumentEncoder
 from gradewood.session import literal_frame
 from gradewood.sources.scratch import materialize
@@ -83,7 +83,8 @@ def pack_documents(
     only the end id. Other columns are ignored.
     """
     pieces = _cut(documents, encoder, sequence_length).withColumn("ids_crc32", F.crc32("ids"))
-    pieces = materialize(pieces)
+    with small_batches(documents.sparkSession):
+        pieces = materialize(pieces)
     histogram = dict(pieces.groupBy("length").count().collect())
     patterns = plan_patterns(histogram, sequence_length)
     slots = literal_frame(documents.sparkSession, _slot_ranges(patterns), _SLOTS)

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradewood.llm.batches import small_batches
 from gradewood.llm.components import connected_components
 from gradewood.llm.documents import look_up, look_up_rare, row_key, unused_name, whole_text
 from gradewood.operators.joins import salted_join
@@ -91,7 +92,8 @@ def _grouped(documents: DataFrame, radius: int, shingle_words: int) -> DataFrame
         raise ValueError("the radius must be from 0 to 63 bits")
     with Scratch(documents.sparkSession) as scratch:
         hashed = fingerprint(shingle_words).alias("fingerprint")
-        rows = scratch.keep(documents.select(row_key().alias("doc"), hashed))
+        with small_batches(documents.sparkSession):
+            rows = scratch.keep(documents.select(row_key().alias("doc"), hashed))
         lowest = F.min(F.struct(F.isnull("doc.id").alias("unnamed"), "doc")).alias("lowest")
         distinct = scratch.keep(rows.groupBy("fingerprint").agg(lowest))
 

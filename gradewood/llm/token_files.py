@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gradewood.llm.batches import small_batches
 from gradewood.llm.seekable import FrameReader, FrameWriter
 from gradewood.llm.tokenizing import ID_TYPE, DocumentEncoder
 from gradewood.sources.filesystem import Location, open_in_task
@@ -73,12 +74,14 @@ class TokenFiles:
                     }
                 )
 
-        self.manifest.replace(
+        files = (
             documents.select(F.col("doc_id").cast("long"), "text")
             .repartitionByRange("doc_id")
             .sortWithinPartitions("doc_id", "text")
             .mapInArrow(write_part, _MANIFEST)
         )
+        with small_batches(documents.sparkSession):
+            self.manifest.replace(files)
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """Documents as `doc_id`, `start` (the ids of all documents before it) and `ids` (bytes).

@@ -22,8 +22,9 @@ from gradewood.llm.batches import bounded_slices
 # Columns named `ids` hold token ids in this form, as bytes.
 ID_TYPE = np.dtype("<u4")
 
-_BYTES_PER_SLICE = 2 * 1024**2
-_MAX_REMEMBERED_CHARS = 12_000_000
+_BYTES_PER_SLICE = 512 * 1024
+_MAX_KNOWN_WORDS = 320_000
+_MAX_KNOWN_WORD_CHARS = 32
 
 # A run of Latin or Cyrillic letters, which a byte-level tokenizer never splits before merging.
 _PLAIN_WORD = re.compile(r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af\u0400-\u0481]+")
@@ -102,7 +103,6 @@ class _WordTokenizer(_TextTokenizer):
         super().__init__(definition)
         self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
-        self._known_chars = 0
 
     @staticmethod
     def suits(spec: dict) -> bool:
@@ -126,8 +126,9 @@ class _WordTokenizer(_TextTokenizer):
         words = pa.LargeStringArray.from_buffers(
             len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)
         ).dictionary_encode()
-        if self._known_chars > _MAX_REMEMBERED_CHARS:
-            self._known, self._known_chars = {}, 0
+        # Common words turn up early, so the latest ones are the cheapest to forget.
+        while len(self._known) > _MAX_KNOWN_WORDS:
+            self._known.popitem()
         recall, distinct = self._known.get, words.dictionary.to_numpy(zero_copy_only=False)
         encoded = pa.array([recall(one) or self._learn(one) for one in distinct], pa.large_binary())
         id_bounds, ids = _buffers(encoded.take(words.indices))
@@ -140,8 +141,9 @@ class _WordTokenizer(_TextTokenizer):
             ids = [token.id for token in self._model.tokenize(spelled)]
         else:
             ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        packed = self._known[word] = struct.pack(f"<{len(ids)}I", *ids)
-        self._known_chars += len(word)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= _MAX_KNOWN_WORD_CHARS:
+            self._known[word] = packed
         return packed
 
 
