@@ -2,8 +2,12 @@
 
 A text's features are the presence of its words, their stems, its word n-grams and its skip-grams,
 all hashed into a fixed space. Each coordinate has its own learning rate, so a rare insult is
-learned from a few examples, and the L1 term leaves all but a few hundred weights at exactly zero
+learned from a few examples, and the L1 term leaves all but about a thousand weights at exactly zero
 (McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013).
+
+One insult has to outweigh thousands of harmless words around it. So while fitting, a feature is
+scaled by how much likelier it is in toxic texts than in clean ones (Wang and Manning, "Baselines
+and Bigrams", 2012). The scale is then multiplied into the weight, and scoring is a plain sum.
 """
 
 from __future__ import annotations
@@ -97,12 +101,16 @@ class FeatureSpace:
 
 @dataclass(frozen=True)
 class FtrlParams:
-    """`max_examples` bounds the labelled documents that are fitted, and `shard_chars` a task's."""
+    """`max_examples` bounds the labelled documents that are fitted, and `shard_chars` a task's.
+
+    `smoothing` is the number of imagined examples, of both classes, that hold every feature.
+    """
 
-    alpha: float = 2.0
+    alpha: float = 0.5
     beta: float = 2.0
-    l1: float = 40.0
+    l1: float = 5.0
     l2: float = 0.0
+    smoothing: float = 8.0
     epochs: int = 12
     max_examples: int = 30_000
     shard_chars: int = 32_000_000
@@ -148,35 +156,38 @@ def fit_toxicity(
     dealt into shards of bounded size, each shard is fitted in a task, and the weights are averaged.
     The result does not depend on the order or the partitioning of the input.
 
-    Null ids and null labels are passed over, repeated rows count once, and a document with both
-    labels is toxic. Without any example, every text scores 0.5.
+    Null ids and null labels are passed over, copies of a text with the same label count once, and
+    a document with both labels is toxic. Without examples of both classes there is nothing to
+    tell apart, and every text scores 0.5.
     """
     drawn = (
         labels.where(F.col("toxic").isin(0, 1))
         .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
+        .agg(F.max("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(params.max_examples)
     )
     texts = documents.select("doc_id", whole_text().alias("text"))
     with Scratch(documents.sparkSession) as scratch:
-        examples = scratch.keep(texts.join(F.broadcast(drawn), "doc_id").distinct())
+        examples = scratch.keep(texts.join(F.broadcast(drawn), "doc_id").drop("doc_id").distinct())
         n_toxic, n_clean, n_chars = examples.selectExpr(
             "count_if(toxic = 1)", "count_if(toxic = 0)", "sum(length(text))"
         ).first()
+        if not (n_toxic and n_clean):
+            return ToxicityModel(space, np.empty(0, dtype=np.int64), np.empty(0))
         n_shards = math.ceil((n_chars or 1) / params.shard_chars)
-        toxic_weight = max(n_clean, 1) / max(n_toxic, 1)
+        toxic_weight = n_clean / n_toxic
 
         def distinct_features(texts: pa.Array) -> pa.Array:
             return pa.array([found.tobytes() for found in space.present(texts)], pa.binary())
 
         def fit_shard(shard: pa.Table) -> pa.Table:
-            return _follow_leader(shard, toxic_weight, params, space)
+            return _fit_shard(shard, toxic_weight, params, space)
 
         weights = (
             spread(examples)
             .select(
-                F.xxhash64("text", "doc_id").alias("order"),
+                F.xxhash64("text", "toxic").alias("order"),
                 "toxic",
                 F.arrow_udf(distinct_features, "binary")(space.hashed_words()).alias("features"),
             )
@@ -190,33 +201,86 @@ def fit_toxicity(
     return ToxicityModel(space, weights["feature"].to_numpy(), weights["weight"].to_numpy())
 
 
-def _follow_leader(
+def _fit_shard(
     shard: pa.Table, toxic_weight: float, params: FtrlParams, space: FeatureSpace
 ) -> pa.Table:
-    """Run FTRL-proximal over a shard's examples, and return the weights that are not zero."""
-    pulls = np.zeros(space.bias + 1, dtype=np.float32)
-    gradient_norms = np.zeros(space.bias + 1, dtype=np.float32)
-
-    def weights_at(features: np.ndarray) -> np.ndarray:
-        pull = pulls[features]
-        stiffness = (params.beta + gradient_norms[features]) / params.alpha + params.l2
-        return (pull.clip(-params.l1, params.l1) - pull) / stiffness
-
+    """A shard's weights that are not zero, with each feature's evidence multiplied in."""
     examples = [
         (np.frombuffer(shard["features"][row].as_buffer(), np.int32), shard["toxic"][row].as_py())
         for row in pc.sort_indices(shard["order"]).to_pylist()
     ]
-    for features, toxic in examples * params.epochs:
-        weights, values = weights_at(features), space.values(features)
+    counts = _ClassCounts(examples, space.bias, params.smoothing)
+    values = space.values(counts.features)
+
+    def scaled(features: np.ndarray, toxic: int) -> tuple[np.ndarray, np.ndarray, int]:
+        slots = counts.slots(features)
+        evidence = counts.evidence(slots, own_label=toxic)
+        return slots[evidence > 0], (evidence * values[slots])[evidence > 0], toxic
+
+    weights = _follow_leader([scaled(*one) for one in examples], len(values), toxic_weight, params)
+    kept = np.flatnonzero(weights)
+    return pa.table(
+        {"feature": counts.features[kept], "weight": weights[kept] * counts.evidence(kept)}
+    )
+
+
+class _ClassCounts:
+    """How many clean and how many toxic examples hold each feature that two toxic ones share.
+
+    Those features and the bias are numbered in ascending order; the numbers are called slots.
+    """
+
+    def __init__(self, examples: list[tuple[np.ndarray, int]], bias: int, smoothing: float) -> None:
+        in_toxic = [features for features, toxic in examples if toxic]
+        seen, times = np.unique(np.concatenate([np.int32([]), *in_toxic]), return_counts=True)
+        self.features = np.union1d(seen[times > 1], [bias])
+        self._prior = smoothing / len(examples)
+        self._sizes = np.bincount([toxic for _, toxic in examples], minlength=2)
+        self._holders = np.zeros((2, len(self.features)), dtype=np.int32)
+        for features, toxic in examples:
+            self._holders[toxic, self.slots(features)] += 1
+
+    def slots(self, features: np.ndarray) -> np.ndarray:
+        """The slots of those features that have one."""
+        places = np.searchsorted(self.features, features)
+        return places[self.features[places] == features]
+
+    def evidence(self, slots: np.ndarray, own_label: int | None = None) -> np.ndarray:
+        """The log of how much likelier a feature is in a toxic text, or 0; for the bias it is 1.
+
+        An example is taken out of the counts of its `own_label`. It then looks as an unseen text
+        would, and its rare words cannot give its label away.
+        """
+        clean, toxic = (
+            (self._holders[label, slots] - (label == own_label)) / max(size, 1) + self._prior
+            for label, size in enumerate(self._sizes)
+        )
+        return np.where(slots == len(self.features) - 1, 1.0, np.log(toxic / clean).clip(min=0))
+
+
+def _follow_leader(
+    examples: list[tuple[np.ndarray, np.ndarray, int]],
+    n_slots: int,
+    toxic_weight: float,
+    params: FtrlParams,
+) -> np.ndarray:
+    """Run FTRL-proximal over examples of slots, values and label. Returns each slot's weight."""
+    pulls, gradient_norms = np.zeros((2, n_slots))
+
+    def weights_at(slots: np.ndarray) -> np.ndarray:
+        pull = pulls[slots]
+        stiffness = (params.beta + gradient_norms[slots]) / params.alpha + params.l2
+        return (pull.clip(-params.l1, params.l1) - pull) / stiffness
+
+    for slots, values, toxic in examples * params.epochs:
+        weights = weights_at(slots)
         error = (_sigmoid((weights * values).sum()) - toxic) * (toxic_weight if toxic else 1.0)
         if abs(error) > _NEGLIGIBLE_ERROR:
-            gradient, before = error * values, gradient_norms[features]
+            gradient, before = error * values, gradient_norms[slots]
             after = np.sqrt(before * before + gradient * gradient)
-            pulls[features] += gradient - (after - before) / params.alpha * weights
-            gradient_norms[features] = after
-
-    kept = np.flatnonzero((pulls > params.l1) | (pulls < -params.l1))
-    return pa.table({"feature": kept, "weight": weights_at(kept).astype(np.float64)})
+            pulls[slots] += gradient - (after - before) / params.alpha * weights
+            gradient_norms[slots] = after
+    return weights_at(np.arange(n_slots))
 
 
 def _flattened(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:

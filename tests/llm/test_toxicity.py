@@ -7,7 +7,7 @@ from gradewood.llm import queries
 from gradewood.llm.toxicity import DEFAULT_THRESHOLD, FtrlParams, fit_toxicity
 from gradewood.session import literal_frame
 from gradewood.sources.catalog import read_table
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashes
 from tests.support import rows_of
 
 LABELS = "doc_id long, toxic int"
@@ -61,6 +61,22 @@ def test_order_repeats_and_odd_labels_do_not_change_the_model(spark, corpus, mod
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_a_large_group_of_labelled_copies_counts_once(spark, corpus, model):
+    texts, labels = corpus
+    ids = range(10_000, 10_800)
+    copies = literal_frame(spark, [(doc_id, example(0, 1)) for doc_id in ids], DOCUMENTS)
+    marks = literal_frame(spark, [(doc_id, 1) for doc_id in ids], LABELS)
+    again = fit_toxicity(texts.union(copies), labels.union(marks))
+    assert np.array_equal(again.weights, model.weights)
+
+
+@pytest.mark.parametrize("mark", [0, 1])
+def test_labels_of_one_class_reject_no_text(spark, corpus, mark):
+    texts, labels = corpus
+    model = fit_toxicity(texts, labels.where(f"toxic = {mark}"))
+    assert scores(model, documents(spark, [None, "grubnik"])) == [0.5, 0.5]
+
+
 def test_shards_are_averaged_and_the_sample_is_bounded(spark, corpus):
     probe = documents(spark, ["grubnik", "ba ko"])
     toxic, clean = scores(fit_toxicity(*corpus, FtrlParams(shard_chars=80_000)), probe)
