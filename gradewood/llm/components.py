@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradewood.llm.documents import hand_down
 from gradewood.sources.scratch import Scratch
 
 
@@ -16,23 +17,24 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     graph. That removes a constant share of the nodes, so even a long chain takes a logarithmic
     number of steps (Bögeholz et al., "In-database connected component analysis", 2020).
 
-    The result reads tables in `scratch`. A hub's edges are reduced before they are shuffled, and
-    each join is of a form whose large partitions adaptive execution can split.
+    The result reads tables in `scratch`. A hub's edges are reduced before they are grouped and
+    salted where they are joined, so no task gets them all.
     """
     steps = []
     edges = scratch.keep(_simple(edges))
     while not edges.isEmpty():
         groups = scratch.keep(_groups(edges, seed=len(steps)))
         steps.append(groups)
-        for end in ("a", "b"):
-            edges = edges.join(groups.toDF(end, "moved"), end).withColumn(end, F.col("moved"))
-            edges = edges.drop("moved")
+        for end, other in (("a", "b"), ("b", "a")):
+            edges = hand_down(edges, other, groups.toDF(end, "moved"), end)
+            edges = edges.select(F.col("moved").alias(end), other).distinct()
         edges = scratch.keep(_simple(edges))
 
     labels = steps.pop() if steps else edges.toDF("node", "component")
     for groups in reversed(steps):
-        merged = groups.join(labels.toDF("component", "later"), "component", "left")
-        labels = merged.select("node", F.coalesce("later", "component").alias("component"))
+        merged = hand_down(groups, "node", labels.toDF("component", "later"), "component", "left")
+        merged = merged.select("node", F.coalesce("later", "component").alias("component"))
+        labels = scratch.keep(merged)
     return labels
 
 

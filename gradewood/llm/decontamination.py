@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewood.llm.arrays import bind
-from gradewood.llm.documents import look_up_rare, row_key, words
+from gradewood.llm.documents import hand_down, look_up_rare, row_key, words
 from gradewood.sources.scratch import Scratch, materialize
 
 DEFAULT_SHINGLE_WORDS = 5
@@ -79,7 +79,7 @@ def _matches(documents: DataFrame, benchmark: DataFrame, share: float, width: in
         held = suspects.select("doc", spelled.alias("shingle"))
         held = look_up_rare(held, F.col("shingle"), items.select("shingle"), "left_semi").distinct()
         return materialize(
-            pairs.join(items, "item")
+            hand_down(pairs, "doc", items, "item")
             .join(held, ["doc", "shingle"])
             .groupBy("doc", "item", "n_shingles")
             .agg(F.count("*").alias("n_shared"))

@@ -7,6 +7,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradewood.operators.joins import salted_join
 from gradewood.session import can_broadcast
 
 # The 64-bit words of a sieve. This bounds its broadcast, however many keys it stands for.
@@ -34,6 +35,19 @@ def unused_name(*frames: DataFrame) -> str:
     return next(name for n in itertools.count() if (name := f"_work{n}") not in taken)
 
 
+def hand_down(
+    members: DataFrame, member: str, groups: DataFrame, group: str, how: str = "inner"
+) -> DataFrame:
+    """Join each member to its group's rows, when one group may hold most of the members.
+
+    `groups` is a written table. If it is too large to broadcast, a group is split by a salt taken
+    from the column `member`, which reads `members` twice.
+    """
+    if can_broadcast(groups):
+        return members.join(F.broadcast(groups), group, how)
+    return salted_join(members, F.xxhash64(member), groups, group, how)
+
+
 def look_up(rows: DataFrame, key: Column, table: DataFrame, how: str) -> DataFrame:
     """Join wide rows to a narrow, written table whose first column matches `key` and is left out.
 

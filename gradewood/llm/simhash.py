@@ -19,9 +19,14 @@ from pyspark.sql import functions as F
 
 from gradewood.llm.batches import small_batches
 from gradewood.llm.components import connected_components
-from gradewood.llm.documents import look_up, look_up_rare, row_key, unused_name, whole_text
-from gradewood.operators.joins import salted_join
-from gradewood.session import can_broadcast
+from gradewood.llm.documents import (
+    hand_down,
+    look_up,
+    look_up_rare,
+    row_key,
+    unused_name,
+    whole_text,
+)
 from gradewood.sources.scratch import Scratch, materialize
 
 DEFAULT_SHINGLE_WORDS = 3
@@ -104,16 +109,9 @@ def _grouped(documents: DataFrame, radius: int, shingle_words: int) -> DataFrame
         labelled = scratch.keep(labelled)
 
         firsts = labelled.groupBy("component").agg(F.min("lowest")["doc"].alias("first"))
-        firsts = _hand_down(labelled, "fingerprint", scratch.keep(firsts), "component")
+        firsts = hand_down(labelled, "fingerprint", scratch.keep(firsts), "component")
         firsts = scratch.keep(firsts.select("fingerprint", "first"))
-        return materialize(_hand_down(rows, "doc", firsts, "fingerprint"))
-
-
-def _hand_down(members: DataFrame, member: str, groups: DataFrame, group: str) -> DataFrame:
-    """Join each member to its group's row, when one group may hold most of the members."""
-    if can_broadcast(groups):
-        return members.join(F.broadcast(groups), group)
-    return salted_join(members, F.xxhash64(member), groups, group)
+        return materialize(hand_down(rows, "doc", firsts, "fingerprint"))
 
 
 def link_fingerprints(distinct: DataFrame, radius: int, scratch: Scratch) -> DataFrame:

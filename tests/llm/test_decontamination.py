@@ -58,6 +58,14 @@ def test_only_contaminated_rows_go_even_if_ids_repeat_or_are_null(spark, either_
     assert rows_of(kept) == rows_of(with_clashes(literal_frame(spark, clean, DOCUMENTS)))
 
 
+def test_an_item_that_leaked_into_most_documents_is_found_in_each(spark, either_join):
+    leak = prose(20, 1)
+    texts = [f"{prose(10, n + 2)} {leak if n % 4 else ''}" for n in range(400)]
+    items = literal_frame(spark, [(7, leak)], BENCHMARK)
+    found = find_contamination(documents(spark, texts), items)
+    assert rows_of(found, "doc_id", "item_id") == [(n, 7) for n in range(400) if n % 4]
+
+
 def test_an_empty_side_gives_no_pairs(spark):
     items = literal_frame(spark, [(1, prose(9, 1))], BENCHMARK)
     assert find_contamination(documents(spark, []), items).isEmpty()

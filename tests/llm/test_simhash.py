@@ -85,7 +85,7 @@ def test_masks_lengthen_with_the_corpus_and_always_catch_a_link():
             assert any(difference & mask == 0 for mask in masks)
 
 
-def test_a_long_chain_and_a_hub_are_one_component_each(spark):
+def test_a_long_chain_and_a_hub_are_one_component_each(spark, either_join):
     edges = [(n, n + 1) for n in range(150)] + [(999, n) for n in range(1000, 1300)] + [(500, 500)]
     with Scratch(spark) as scratch:
         labels = connected_components(literal_frame(spark, edges, "a long, b long"), scratch)
