@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -17,6 +18,7 @@ from gradewood.forest import Forest, ForestParams, collect_nodes
 from gradewood.functions.draws import DEFAULT_SEED
 from gradewood.functions.values import is_usable, quoted
 from gradewood.operators.features import feature_vector, unusable_rows
+from gradewood.operators.levels import HISTOGRAM_MB, grows_by_level, upper_levels
 from gradewood.operators.sampling import DEFAULT_FRACTION, exact_draw
 from gradewood.schema import WINE, SampleSchema
 from gradewood.session import run_together
@@ -84,8 +86,7 @@ class TrainingSet:
         params.check_size(self.n_fitted)
         log.info("fitting %s on %d rows", params, self.n_fitted)
         spark = self._instances.sparkSession
-        direct = self.grades[-1] <= MAX_DIRECT_GRADE
-        grades = list(range(self.grades[-1] + 1)) if direct else self.grades
+        grades = self._class_grades()
         class_index = F.array_position(F.lit(grades), F.col("grade")) - 1.0
         # With the class count in the metadata, MLlib skips a pass to find it.
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(grades))}}
@@ -94,7 +95,10 @@ class TrainingSet:
             array_to_vector("features").alias("features"),
         )
         model = RandomForestClassifier(
-            seed=self.seed, cacheNodeIds=params.max_depth > MAX_REWALKED_DEPTH, **params.to_mllib()
+            seed=self.seed,
+            cacheNodeIds=params.max_depth > MAX_REWALKED_DEPTH,
+            maxMemoryInMB=HISTOGRAM_MB,
+            **params.to_mllib(),
         ).fit(instances)
 
         by_grade = ", ".join(
@@ -107,13 +111,35 @@ class TrainingSet:
             nodes = read_mllib_nodes(spark, saved)
             nodes = collect_nodes(nodes.withColumn("class_counts", F.expr(f"array({by_grade})")))
         forest = Forest(model.uid, self.schema, params, nodes)
-        forest.mllib_model = model if direct else None
+        forest.mllib_model = model if grades[-1] <= MAX_DIRECT_GRADE else None
         return forest
 
     def fit_all(self, candidates: Sequence[ForestParams], parallelism: int = 4) -> list[Forest]:
-        """Grow a forest for each candidate, side by side."""
-        fits = [partial(self.fit, params) for params in candidates]
-        return run_together(self.rows.sparkSession, fits, parallelism)
+        """Grow a forest for each candidate, side by side; each is the one that `fit` gives.
+
+        The levels that several candidates have in common are grown only once.
+        """
+        sources = [self._grown_with(params, candidates) for params in candidates]
+        fits = {source: partial(self.fit, source) for source in sources}
+        grown = dict(zip(fits, run_together(self.rows.sparkSession, fits.values(), parallelism)))
+        return [
+            upper_levels(grown[source], params.max_depth)
+            for params, source in zip(candidates, sources)
+        ]
+
+    def _grown_with(self, params: ForestParams, others: Sequence[ForestParams]) -> ForestParams:
+        """The candidate whose fit grows all levels of `params`: a deeper one, or else itself."""
+        widths = len(self.schema.features), max(2, len(self._class_grades()))
+        for other in sorted(others, key=lambda other: other.max_depth):
+            alike = replace(params, max_depth=other.max_depth) == other
+            if alike and other.max_depth > params.max_depth and grows_by_level(params, *widths):
+                params = other
+        return params
+
+    def _class_grades(self) -> list[int]:
+        """The grade that each of MLlib's classes stands for."""
+        highest = self.grades[-1]
+        return list(range(highest + 1)) if highest <= MAX_DIRECT_GRADE else self.grades
 
     def _lay_out(self, key: Sequence[str]) -> DataFrame:
         """Give each row a place that depends on the data alone. An unusable row gets no grade.

@@ -1,11 +1,13 @@
 """Fitting, tuning and the experiments, judged by their laws and on held-out rows."""
 
 import math
+import random
 from contextlib import suppress
 from dataclasses import replace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from gradewood import WINE
@@ -52,6 +54,33 @@ def lead(predictions, column="prediction"):
     return lead_over_majority(rows_of(predictions, "quality", column))
 
 
+def noisy_table(spark, grades, size=600):
+    """Few distinct rows with random grades, so that some nodes tie, merge or cannot be split."""
+    draw, distinct = random.Random(5), learnable_samples(size // 4)
+    samples = [[*draw.choice(distinct)[:-1], draw.choice(grades)] for _ in range(size)]
+    return table_of(spark, samples)
+
+
+def assert_same_forest(forest, expected):
+    assert forest.params == expected.params
+    columns = expected.nodes.to_pydict()
+    columns["impurity"] = pytest.approx(columns["impurity"], abs=1e-12)
+    assert forest.nodes.to_pydict() == columns
+
+
+@pytest.fixture
+def grown(monkeypatch):
+    """The parameters of every fit that has passed over the rows."""
+    fits, fit = [], TrainingSet.fit
+
+    def recorded(self, params):
+        fits.append(params)
+        return fit(self, params)
+
+    monkeypatch.setattr(TrainingSet, "fit", recorded)
+    return fits
+
+
 def test_the_same_rows_and_seed_give_the_same_trees_in_any_layout(spark):
     samples = table_of(spark, learnable_samples(6000))
     shuffled = samples.repartition(5).sortWithinPartitions("alcohol")
@@ -101,6 +130,39 @@ def test_each_candidate_equals_a_direct_fit_with_its_own_parameters(spark):
         assert forest.fingerprint == train_forest(samples, SAMPLE_KEY, params=params).fingerprint
 
 
+@pytest.mark.parametrize("impurity, grades", [("gini", (4, 5, 6)), ("entropy", (3, 40, 97))])
+def test_common_levels_are_grown_once_and_equal_direct_fits(spark, grown, impurity, grades):
+    candidates = [replace(SMALL_FOREST, max_depth=d, impurity=impurity) for d in (1, 9, 6)]
+    with TrainingSet(noisy_table(spark, grades), SAMPLE_KEY, partitions=3) as prepared:
+        forests = prepared.fit_all(candidates)
+        assert grown == [candidates[1]]
+        for forest, params in zip(forests, candidates):
+            assert_same_forest(forest, prepared.fit(params))
+
+
+def test_levels_too_wide_for_one_pass_are_not_shared(spark, grown, monkeypatch):
+    for module in ("levels", "training"):
+        monkeypatch.setattr(f"gradewood.operators.{module}.HISTOGRAM_MB", 1)
+    candidates = [replace(SMALL_FOREST, num_trees=6, max_depth=depth) for depth in (2, 6, 7)]
+    with TrainingSet(noisy_table(spark, range(25)), SAMPLE_KEY) as prepared:
+        forests = prepared.fit_all(candidates)
+        assert sorted(params.max_depth for params in grown) == [6, 7]
+        for forest, params in zip(forests[:2], candidates):
+            assert_same_forest(forest, prepared.fit(params))
+
+
+def test_a_candidate_with_common_levels_is_published_like_a_direct_fit(spark, tmp_path):
+    candidates = [SMALL_FOREST, replace(SMALL_FOREST, max_depth=5)]
+    with TrainingSet(noisy_table(spark, (4, 5, 6)), SAMPLE_KEY) as prepared:
+        shallow, direct = prepared.fit_all(candidates)[0], prepared.fit(SMALL_FOREST)
+    store = ModelStore(spark, str(tmp_path))
+    store.publish(shallow)
+    assert_same_forest(store.load(), direct)
+    portable = RandomForestClassificationModel.load(store.portable_folder())
+    _, *trees = direct.mllib_model.toDebugString.splitlines()
+    assert portable.toDebugString.splitlines()[1:] == trees
+
+
 def test_a_forest_that_could_grow_too_large_is_refused_before_its_fit():
     deep = replace(SMALL_FOREST, max_depth=30)
     deep.check_size(n_rows=100_000)
