@@ -69,9 +69,13 @@ class ForestParams:
         given["numTrees"] = metadata["numTrees"]
         return cls(**{ours: given[name] for ours, name in _MLLIB_NAMES.items() if name in given})
 
+    def most_nodes(self, n_rows: int) -> int:
+        """How many nodes all trees together can reach on so many rows."""
+        return self.num_trees * (2 * min(2**self.max_depth, n_rows) - 1)
+
     def check_size(self, n_rows: int) -> None:
         """Refuse, ahead of the fit, a forest that could grow too large to be used."""
-        most = self.num_trees * (2 * min(2**self.max_depth, n_rows) - 1)
+        most = self.most_nodes(n_rows)
         if most > MAX_NODES:
             raise ModelError(f"{self} could grow {most:,} tree nodes; the limit is {MAX_NODES:,}")
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import cache, partial
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -33,6 +33,8 @@ MAX_ROWS_PER_PARTITION = 1_000_000
 MAX_REWALKED_DEPTH = 6
 # Up to this highest grade, MLlib takes the grades themselves as its classes.
 MAX_DIRECT_GRADE = 15
+# No larger forest is grown before it is asked for. This admits thirty full trees of depth 10.
+MAX_NODES_AHEAD = 65_536
 
 
 class TrainingSet:
@@ -127,6 +129,17 @@ class TrainingSet:
             for params, source in zip(candidates, sources)
         ]
 
+    def fit_in_turn(self, candidates: Sequence[ForestParams]) -> Iterator[Forest]:
+        """The forest that `fit` gives for each candidate, one by one, for a caller that may stop.
+
+        MLlib cannot go on from a finished forest, so each deeper one would begin at the roots
+        again. Instead, a fit runs on to the depth of later candidates as long as they are small.
+        """
+        small = [p for p in candidates if p.most_nodes(self.n_fitted) <= MAX_NODES_AHEAD]
+        fit_once = cache(self.fit)
+        for params in candidates:
+            yield upper_levels(fit_once(self._grown_with(params, small)), params.max_depth)
+
     def _grown_with(self, params: ForestParams, others: Sequence[ForestParams]) -> ForestParams:
         """The candidate whose fit grows all levels of `params`: a deeper one, or else itself."""
         widths = len(self.schema.features), max(2, len(self._class_grades()))

@@ -14,6 +14,7 @@ from gradewood import WINE
 from gradewood.errors import ModelError, NoTrainingDataError, RejectedDataError
 from gradewood.jobs import experiments, release, train, tune
 from gradewood.operators.features import usable_rows
+from gradewood.operators.metrics import compare_forests
 from gradewood.operators.scoring import predict_with_scores
 from gradewood.operators.training import (
     MAX_ROWS_PER_PARTITION,
@@ -40,6 +41,8 @@ from tests.support import (
     run_sql,
 )
 
+RANDOM_SUBSETS = replace(SMALL_FOREST, num_trees=6, feature_subset="sqrt")
+
 
 def table_of(spark, samples):
     rows = [(number, *sample) for number, sample in enumerate(samples)]
@@ -56,9 +59,9 @@ def lead(predictions, column="prediction"):
 
 def noisy_table(spark, grades, size=600):
     """Few distinct rows with random grades, so that some nodes tie, merge or cannot be split."""
-    draw, distinct = random.Random(5), learnable_samples(size // 4)
-    samples = [[*draw.choice(distinct)[:-1], draw.choice(grades)] for _ in range(size)]
-    return table_of(spark, samples)
+    draw = random.Random(5)
+    distinct = [[draw.random() for _ in WINE.features] for _ in range(size // 4)]
+    return table_of(spark, [[*draw.choice(distinct), draw.choice(grades)] for _ in range(size)])
 
 
 def assert_same_forest(forest, expected):
@@ -132,7 +135,7 @@ def test_each_candidate_equals_a_direct_fit_with_its_own_parameters(spark):
 
 @pytest.mark.parametrize("impurity, grades", [("gini", (4, 5, 6)), ("entropy", (3, 40, 97))])
 def test_common_levels_are_grown_once_and_equal_direct_fits(spark, grown, impurity, grades):
-    candidates = [replace(SMALL_FOREST, max_depth=d, impurity=impurity) for d in (1, 9, 6)]
+    candidates = [replace(RANDOM_SUBSETS, max_depth=d, impurity=impurity) for d in (1, 9, 6)]
     with TrainingSet(noisy_table(spark, grades), SAMPLE_KEY, partitions=3) as prepared:
         forests = prepared.fit_all(candidates)
         assert grown == [candidates[1]]
@@ -143,7 +146,7 @@ def test_common_levels_are_grown_once_and_equal_direct_fits(spark, grown, impuri
 def test_levels_too_wide_for_one_pass_are_not_shared(spark, grown, monkeypatch):
     for module in ("levels", "training"):
         monkeypatch.setattr(f"gradewood.operators.{module}.HISTOGRAM_MB", 1)
-    candidates = [replace(SMALL_FOREST, num_trees=6, max_depth=depth) for depth in (2, 6, 7)]
+    candidates = [replace(RANDOM_SUBSETS, max_depth=depth) for depth in (2, 6, 7)]
     with TrainingSet(noisy_table(spark, range(25)), SAMPLE_KEY) as prepared:
         forests = prepared.fit_all(candidates)
         assert sorted(params.max_depth for params in grown) == [6, 7]
@@ -306,6 +309,27 @@ def test_deepening_goes_on_while_it_gains(spark, sample_data, tmp_path):
     assert load_forest(spark, f"{tmp_path}/model").params.max_depth == best.max_depth
 
 
+def test_deepening_grows_no_level_twice_and_scores_like_direct_fits(spark, grown, tmp_path):
+    noisy, depths, params = noisy_table(spark, (4, 5, 6)), (2, 4, 8), RANDOM_SUBSETS
+    deepened = tune.deepen_until_plateau(
+        noisy, noisy, SAMPLE_KEY, str(tmp_path), depths=depths, min_gain=-1, params=params
+    )
+    assert grown == [replace(params, max_depth=8)]
+    with TrainingSet(noisy, SAMPLE_KEY) as prepared:
+        direct = [prepared.fit(replace(params, max_depth=depth)) for depth in depths]
+    scores = rows_of(compare_forests(noisy, direct), "candidate", "n_correct")
+    assert rows_of(deepened, "max_depth", "n_correct") == [(depths[i], n) for i, n in scores]
+
+
+def test_a_large_forest_is_not_grown_before_its_turn(spark, grown, monkeypatch):
+    monkeypatch.setattr("gradewood.operators.training.MAX_NODES_AHEAD", 21)
+    candidates = [replace(SMALL_FOREST, max_depth=depth) for depth in (1, 2, 3)]
+    with TrainingSet(noisy_table(spark, (4, 5, 6)), SAMPLE_KEY) as prepared:
+        turns = [(forest.params, grown[-1]) for forest in prepared.fit_in_turn(candidates)]
+    assert turns == list(zip(candidates, [candidates[1], *candidates[1:]]))
+    assert grown == candidates[1:]
+
+
 def test_a_fifth_is_held_out_and_graded_well(spark, sample_data):
     predictions = training.holdout_split_train_score(spark, sample_data)
     usable = usable_rows(read_table(spark, sample_data, "training_samples")).count()
