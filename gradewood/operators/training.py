@@ -21,7 +21,7 @@ from gradewood.operators.features import feature_vector, unusable_rows
 from gradewood.operators.levels import HISTOGRAM_MB, grows_by_level, upper_levels
 from gradewood.operators.sampling import DEFAULT_FRACTION, exact_draw
 from gradewood.schema import WINE, SampleSchema
-from gradewood.session import run_together
+from gradewood.session import cache_capacity, run_together
 from gradewood.sources.mllib import read_mllib_nodes
 from gradewood.sources.scratch import Scratch
 
@@ -31,6 +31,8 @@ MIN_ROWS_PER_PARTITION = 8_000
 MAX_ROWS_PER_PARTITION = 1_000_000
 # Beyond this depth it pays to remember each row's node rather than walk down again at each level.
 MAX_REWALKED_DEPTH = 6
+# About the bytes that the JVM's object headers add to such a remembered row.
+CACHED_ROW_OVERHEAD = 150
 # Up to this highest grade, MLlib takes the grades themselves as its classes.
 MAX_DIRECT_GRADE = 15
 # No larger forest is grown before it is asked for. This admits thirty full trees of depth 10.
@@ -98,7 +100,7 @@ class TrainingSet:
         )
         model = RandomForestClassifier(
             seed=self.seed,
-            cacheNodeIds=params.max_depth > MAX_REWALKED_DEPTH,
+            cacheNodeIds=self._remembers_nodes(params),
             maxMemoryInMB=HISTOGRAM_MB,
             **params.to_mllib(),
         ).fit(instances)
@@ -149,6 +151,17 @@ class TrainingSet:
                 params = other
         return params
 
+    def _remembers_nodes(self, params: ForestParams) -> bool:
+        """Whether MLlib should cache the node that each row has reached. The trees are the same.
+
+        Beside a row's bins and bootstrap counts, it then keeps the nodes of three levels. Once that
+        overflows memory, every level writes to disk and reads back, and walking down is faster.
+        """
+        if params.max_depth <= MAX_REWALKED_DEPTH:
+            return False
+        row_bytes = CACHED_ROW_OVERHEAD + 4 * (len(self.schema.features) + 4 * params.num_trees)
+        return self.n_fitted * row_bytes <= cache_capacity(self.rows.sparkSession)
+
     def _class_grades(self) -> list[int]:
         """The grade that each of MLlib's classes stands for."""
         highest = self.grades[-1]

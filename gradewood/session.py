@@ -66,6 +66,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def cache_capacity(spark: SparkSession) -> int:
+    """The bytes of memory that the application's processes now have for caching, free or not."""
+    status = spark.sparkContext._jsc.sc().getExecutorMemoryStatus().values().toIndexedSeq()
+    return sum(status.apply(process)._1() for process in range(status.size()))
+
+
 def can_broadcast(frame: DataFrame) -> bool:
     """True if a frame is within the session's limit for broadcast joins, and has few enough rows.
 

@@ -166,6 +166,16 @@ def test_a_candidate_with_common_levels_is_published_like_a_direct_fit(spark, tm
     assert portable.toDebugString.splitlines()[1:] == trees
 
 
+def test_a_deep_fit_remembers_nodes_only_while_they_fit_into_memory(spark, monkeypatch):
+    deep = replace(RANDOM_SUBSETS, max_depth=8)
+    with TrainingSet(noisy_table(spark, (4, 5, 6)), SAMPLE_KEY) as prepared:
+        roomy = prepared.fit(deep)
+        monkeypatch.setattr("gradewood.operators.training.cache_capacity", lambda _: 100_000)
+        tight = prepared.fit(deep)
+    assert [forest.mllib_model.getCacheNodeIds() for forest in (roomy, tight)] == [True, False]
+    assert_same_forest(tight, roomy)
+
+
 def test_a_forest_that_could_grow_too_large_is_refused_before_its_fit():
     deep = replace(SMALL_FOREST, max_depth=30)
     deep.check_size(n_rows=100_000)
