@@ -19,7 +19,7 @@ from gradewood.functions.draws import DEFAULT_SEED
 from gradewood.functions.values import is_usable, quoted
 from gradewood.operators.features import feature_vector, unusable_rows
 from gradewood.operators.levels import HISTOGRAM_MB, grows_by_level, upper_levels
-from gradewood.operators.sampling import DEFAULT_FRACTION, exact_draw
+from gradewood.operators.sampling import DEFAULT_FRACTION, Draw, exact_draw
 from gradewood.schema import WINE, SampleSchema
 from gradewood.session import cache_capacity, run_together
 from gradewood.sources.mllib import read_mllib_nodes
@@ -67,18 +67,19 @@ class TrainingSet:
         self.rows = draw.oversample()
         self.n_fitted = draw.n_rows + draw.n_drawn
         self.partitions = partitions or partition_count(self.n_fitted)
-        self._instances = self._lay_out([quoted(name) for name in key]).persist()
+        self._samples = self._lay_out(draw, [quoted(name) for name in key]).persist()
+        self._instances = replace(draw, rows=self._samples, is_drawn=F.col("is_drawn")).oversample()
         try:
             self.grades = self._checked_grades()
         except BaseException:
-            self._instances.unpersist()
+            self._samples.unpersist()
             raise
 
     def __enter__(self) -> TrainingSet:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._instances.unpersist()
+        self._samples.unpersist()
 
     def fit(self, params: ForestParams = ForestParams()) -> Forest:
         """Grow a forest. Several threads may fit on one set at once.
@@ -94,10 +95,7 @@ class TrainingSet:
         class_index = F.array_position(F.lit(grades), F.col("grade")) - 1.0
         # With the class count in the metadata, MLlib skips a pass to find it.
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(grades))}}
-        instances = self._instances.select(
-            class_index.alias("label", metadata=classes),
-            array_to_vector("features").alias("features"),
-        )
+        instances = self._instances.select(class_index.alias("label", metadata=classes), "features")
         model = RandomForestClassifier(
             seed=self.seed,
             cacheNodeIds=self._remembers_nodes(params),
@@ -167,21 +165,25 @@ class TrainingSet:
         highest = self.grades[-1]
         return list(range(highest + 1)) if highest <= MAX_DIRECT_GRADE else self.grades
 
-    def _lay_out(self, key: Sequence[str]) -> DataFrame:
-        """Give each row a place that depends on the data alone. An unusable row gets no grade.
+    def _lay_out(self, draw: Draw, key: Sequence[str]) -> DataFrame:
+        """Give each sample a place that depends on the data alone. An unusable one gets no grade.
 
         MLlib draws its bootstrap by partition and position, so a seed by itself repeats nothing.
+        A drawn sample's copy belongs right behind it, so it needs no shuffle, sort or cache. The
+        vectors are built here because every fit reads them three times.
         """
-        grade = F.when(is_usable(self.schema), F.col(quoted(self.schema.label)).try_cast("int"))
+        usable = is_usable(self.schema)
+        grade = F.when(usable, F.col(quoted(self.schema.label)).try_cast("int"))
+        vector = F.when(usable, array_to_vector(feature_vector(self.schema)))
         return (
-            self.rows.repartition(self.partitions, *key)
+            draw.rows.repartition(self.partitions, *key)
             .sortWithinPartitions(*key)
-            .select(grade.alias("grade"), feature_vector(self.schema).alias("features"))
+            .select(grade.alias("grade"), vector.alias("features"), draw.is_drawn.alias("is_drawn"))
         )
 
     def _checked_grades(self) -> list[int]:
         """The grades that occur, a hundred at most. The pass that finds them fills the cache."""
-        sizes = dict(self._instances.groupBy("grade").count().collect())
+        sizes = dict(self._samples.groupBy("grade").count().collect())
         if None in sizes:
             unusable = unusable_rows(self.rows.where("copy_no = 0"), self.schema).count()
             raise RejectedDataError(f"{unusable} training rows lack a feature or a grade")

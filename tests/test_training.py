@@ -7,7 +7,8 @@ from dataclasses import replace
 
 import pytest
 from pyspark import TaskContext
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from gradewood import WINE
@@ -106,6 +107,34 @@ def test_retried_tasks_give_the_same_trees(spark):
     assert calm.fingerprint == rough.fingerprint
 
 
+def test_a_drawn_sample_is_cached_once_and_as_a_finished_vector(spark, monkeypatch):
+    samples = noisy_table(spark, (4, 5, 6))
+    cached, persist = [], type(samples).persist
+
+    def recorded(frame):
+        cached.append(frame)
+        return persist(frame)
+
+    monkeypatch.setattr(type(samples), "persist", recorded)
+    with TrainingSet(samples, SAMPLE_KEY) as prepared:
+        (held,) = cached
+        assert (held.count(), prepared.rows.count(), prepared.n_fitted) == (600, 840, 840)
+        assert dict(held.dtypes)["features"] == "vector"
+    assert not held.is_cached
+
+
+@pytest.mark.parametrize("oversample", [0, 0.4, 1])
+def test_the_trees_equal_a_plain_fit_on_the_oversampled_rows(spark, oversample):
+    samples = noisy_table(spark, (4, 5, 6))
+    with TrainingSet(samples, SAMPLE_KEY, oversample=oversample, seed=7, partitions=3) as prepared:
+        forest = prepared.fit(RANDOM_SUBSETS)
+    rows = prepared.rows.repartition(3, *SAMPLE_KEY).sortWithinPartitions(*SAMPLE_KEY)
+    vectors = VectorAssembler(inputCols=list(WINE.features), outputCol="features").transform(rows)
+    plain = RandomForestClassifier(labelCol="quality", seed=7, **RANDOM_SUBSETS.to_mllib())
+    _, *trees = plain.fit(vectors).toDebugString.splitlines()
+    assert forest.mllib_model.toDebugString.splitlines()[1:] == trees
+
+
 @pytest.mark.parametrize("size", [1, 2])
 def test_a_tiny_table_gives_a_forest_that_votes(spark, size):
     samples = table_of(spark, [[*features(9.0 + n), 6] for n in range(size)])
@@ -191,6 +220,11 @@ def test_rows_are_checked_before_fitting(spark):
         train_forest(table_of(spark, dirty), SAMPLE_KEY)
 
 
+def test_a_null_feature_is_rejected_before_it_reaches_a_vector(spark):
+    with pytest.raises(RejectedDataError, match="1 training rows"):
+        train_forest(table_of(spark, [[*features(), 5], [*features(None), 5]]), SAMPLE_KEY)
+
+
 def test_partitions_stay_bounded_as_rows_grow():
     assert partition_count(1) == 1
     assert all(10**e / partition_count(10**e) <= MAX_ROWS_PER_PARTITION for e in range(13))
